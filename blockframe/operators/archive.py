@@ -117,3 +117,48 @@ def full_block_rows(archive: DataFrame) -> DataFrame:
         F.aggregate("tx", F.lit(0).cast("bigint"), lambda a, t: a + F.coalesce(F.size(F.filter(
             t["tx_out_list"], lambda o: o["address"].isNull() | o["address"].isin("false", ""))),
             F.lit(0))).alias("null_out_addr"))
+
+
+# Reference SQL (DuckDB, over a view ``block_archive``) for the flattening
+# above: usable documents, their transactions with list position, the copy of
+# each transaction from the highest archive id, and its outputs.
+ARCHIVE_OUTPUTS_CTE = """
+docs AS (
+  SELECT id, block_json FROM block_archive
+  WHERE json_valid(block_json)
+    AND json_extract_string(block_json, '$.block.block_id') IS NOT NULL
+    AND json_type(json_extract(block_json, '$.tx')) = 'ARRAY'
+), txs AS (
+  SELECT id, unnest(json_extract(block_json, '$.tx[*]')) AS t,
+         generate_subscripts(json_extract(block_json, '$.tx[*]'), 1) - 1 AS tx_pos
+  FROM docs
+), dtx AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY json_extract_string(t, '$.hash')
+                                 ORDER BY id DESC, tx_pos DESC) AS rn
+    FROM txs) WHERE rn = 1
+), all_outs AS (
+  SELECT id, json_extract_string(t, '$.hash') AS tx_id,
+         CAST(json_extract(t, '$.block_time') AS BIGINT) AS block_time,
+         unnest(json_extract(t, '$.tx_out_list[*]')) AS o,
+         generate_subscripts(json_extract(t, '$.tx_out_list[*]'), 1) - 1 AS vout
+  FROM txs
+), outs AS (
+  SELECT json_extract_string(t, '$.hash') AS tx_id,
+         CAST(json_extract(t, '$.block_time') AS BIGINT) AS block_time,
+         unnest(json_extract(t, '$.tx_out_list[*]')) AS o,
+         generate_subscripts(json_extract(t, '$.tx_out_list[*]'), 1) - 1 AS vout
+  FROM dtx
+), ins AS (
+  SELECT json_extract_string(t, '$.hash') AS tx_id,
+         unnest(json_extract(t, '$.tx_in_list[*]')) AS i,
+         generate_subscripts(json_extract(t, '$.tx_in_list[*]'), 1) - 1 AS vin
+  FROM dtx
+)"""
+
+TX_OUT_DETAIL_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+SELECT id AS height, tx_id || ':' || CAST(vout AS VARCHAR) AS id, tx_id, CAST(vout AS INT) AS vout,
+       CAST(json_extract(o, '$.value') AS BIGINT) AS amount,
+       NULLIF(NULLIF(json_extract_string(o, '$.address'), 'false'), '') AS receiver,
+       block_time AS "when"
+FROM all_outs"""

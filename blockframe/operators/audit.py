@@ -95,3 +95,41 @@ def interval_counts(rows: DataFrame) -> DataFrame:
         F.min("write_ms").alias("min_write_ms"), F.max("write_ms").alias("max_write_ms"),
     ).select(F.col("w.start").alias("window_start"), "blocks", "transactions", "failures",
              "min_write_ms", "max_write_ms")
+
+
+# Reference SQL (DuckDB, over views ``block_archive`` and ``ingest_log``).
+ARCHIVE_STATS_SQL = """
+SELECT count(*) AS rows, coalesce(max(id), -1) AS max_id, count(DISTINCT id) AS distinct_ids
+FROM block_archive"""
+
+MISSING_HEIGHTS_SQL = """
+SELECT h.range AS height
+FROM range(0, (SELECT coalesce(max(id), -1) + 1 FROM block_archive)) h
+WHERE h.range NOT IN (SELECT id FROM block_archive)"""
+
+ARCHIVE_AUDIT_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM block_archive WHERE id >= 0),
+nxt AS (SELECT id, lead(id) OVER (ORDER BY id) AS succ FROM ids),
+gaps AS (
+  SELECT id + 1 AS gap_start, succ - 1 AS gap_end FROM nxt WHERE succ > id + 1
+  UNION ALL
+  SELECT 0, min(id) - 1 FROM ids HAVING min(id) > 0
+)
+SELECT gap_start, gap_end, gap_end - gap_start + 1 AS gap_size,
+       (SELECT count(*) FROM block_archive) AS stored,
+       (SELECT count(DISTINCT id) FROM block_archive) AS distinct_ids,
+       (SELECT coalesce(max(id), -1) FROM block_archive) AS max_id
+FROM gaps"""
+
+INGEST_RATE_SQL = """
+WITH rows AS (SELECT DISTINCT ts, height, tx_number, write_ms FROM ingest_log)
+SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start,
+       count(write_ms) AS blocks,
+       CAST(coalesce(sum(CASE WHEN write_ms IS NOT NULL THEN tx_number END), 0) AS BIGINT) AS transactions,
+       count(*) - count(write_ms) AS failures,
+       min(write_ms) AS min_write_ms, max(write_ms) AS max_write_ms
+FROM rows GROUP BY 1"""
+
+KEYSET_PAGE_SQL = "SELECT id FROM block_archive WHERE id > -1 ORDER BY id LIMIT 1024"
+
+FIRST_ROWS_SQL = "SELECT id, block_json FROM block_archive ORDER BY id LIMIT 1"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.operators.archive import inputs, outputs
+from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, inputs, outputs
 
 
 def _outpoints(distinct_txs: DataFrame) -> DataFrame:
@@ -102,3 +102,30 @@ def transfers(distinct_txs: DataFrame) -> DataFrame:
         F.timestamp_seconds("block_time").alias("when"), "sender",
         F.col("address").alias("receiver"),
         (F.col("value").cast("decimal(20,0)") / F.lit(100000000)).cast("decimal(16,8)").alias("amount"))
+
+
+# Reference SQL (DuckDB, over a view ``block_archive``).
+ADDRESS_RECEIVED_TOTALS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, o2 AS (SELECT NULLIF(NULLIF(json_extract_string(o, '$.address'), 'false'), '') AS address,
+                CAST(json_extract(o, '$.value') AS BIGINT) AS value, block_time FROM outs)
+SELECT address, CAST(sum(value) AS BIGINT) AS received, count(*) AS outputs,
+       min(block_time) AS first_time, max(block_time) AS last_time
+FROM o2 WHERE address IS NOT NULL GROUP BY address"""
+
+UNSPENT_OUTPUTS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, refs AS (SELECT DISTINCT json_extract_string(i, '$.previous_tx_hash') AS tx_id,
+                           CAST(json_extract(i, '$.output_tx_id') AS BIGINT) AS vout FROM ins)
+SELECT o.tx_id, CAST(o.vout AS INT) AS vout, CAST(json_extract(o.o, '$.value') AS BIGINT) AS value,
+       NULLIF(NULLIF(json_extract_string(o.o, '$.address'), 'false'), '') AS address, o.block_time
+FROM outs o ANTI JOIN refs r ON r.tx_id = o.tx_id AND r.vout = o.vout"""
+
+RESOLVE_INPUTS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+SELECT i.tx_id, CAST(i.vin AS INT) AS vin,
+       json_extract_string(i.i, '$.previous_tx_hash') AS previous_tx_hash,
+       CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT) AS output_tx_id,
+       NULLIF(NULLIF(json_extract_string(i.i, '$.address'), 'false'), '') AS input_address,
+       CAST(json_extract(o.o, '$.value') AS BIGINT) AS spent_amount,
+       NULLIF(NULLIF(json_extract_string(o.o, '$.address'), 'false'), '') AS spent_address
+FROM ins i LEFT JOIN outs o
+  ON o.tx_id = json_extract_string(i.i, '$.previous_tx_hash')
+ AND o.vout = CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT)"""

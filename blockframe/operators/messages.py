@@ -177,3 +177,15 @@ def heavy_receivers(log: DataFrame, share: float = 0.01) -> DataFrame:
     counts = output_address_counts(log)
     total = counts.agg(F.sum("outputs")).first()[0] or 0
     return counts.where(F.col("outputs") > F.lit(share * total)).select("address", "outputs")
+
+
+# Reference SQL (DuckDB, over views ``message_log`` and ``saved_offsets``).
+LOG_PARTITION_LAG_SQL = """
+WITH pos AS (SELECT topic, "partition", "offset", min("timestamp") AS ts
+             FROM message_log GROUP BY ALL),
+saved AS (SELECT DISTINCT topic, "partition", "offset" AS saved FROM saved_offsets)
+SELECT p.topic, p."partition", any_value(s.saved) AS saved, max(p."offset") + 1 AS end_offset,
+       count(*) FILTER (WHERE s.saved IS NULL OR p."offset" >= s.saved) AS pending,
+       min(p.ts) FILTER (WHERE s.saved IS NULL OR p."offset" >= s.saved) AS oldest_pending
+FROM pos p LEFT JOIN saved s USING (topic, "partition")
+GROUP BY p.topic, p."partition\""""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockframe.operators.archive import outputs
+from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, outputs
 
 
 def top_receivers(txs: DataFrame, n: int = 10) -> DataFrame:
@@ -62,3 +62,35 @@ def archive_conflicts(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     both = stored.join(raw, "height")
     return both.where(~F.array_contains("raw_ids", F.col("archived_id"))).select(
         "height", "archived_id", "raw_ids", F.size("raw_ids").cast("int").alias("raw_count"))
+
+
+TOP_RECEIVERS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, totals AS (
+  SELECT json_extract_string(o, '$.address') AS receiver,
+         CAST(sum(CAST(json_extract(o, '$.value') AS BIGINT)) AS BIGINT) AS total,
+         count(*) AS outputs
+  FROM all_outs
+  WHERE json_extract_string(o, '$.address') NOT IN ('false', '')
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, receiver) AS INT) AS rank, receiver, total, outputs
+FROM totals ORDER BY total DESC, receiver LIMIT 10"""
+
+DAILY_CHAIN_ACTIVITY_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, per_doc AS (
+  SELECT d.id, CAST(to_timestamp(CAST(json_extract(d.block_json, '$.block.header.time') AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) AS day,
+         json_array_length(json_extract(d.block_json, '$.tx')) AS n_tx
+  FROM docs d
+), out_sums AS (
+  SELECT t.id, count(o.o) AS n_out,
+         coalesce(sum(CAST(json_extract(o.o, '$.value') AS BIGINT)), 0) AS value,
+         coalesce(sum(CASE WHEN t.tx_pos = 0 THEN CAST(json_extract(o.o, '$.value') AS BIGINT) END), 0) AS cb
+  FROM txs t LEFT JOIN (SELECT id, tx_pos, unnest(json_extract(t, '$.tx_out_list[*]')) AS o FROM txs) o
+    ON o.id = t.id AND o.tx_pos = t.tx_pos
+  GROUP BY t.id
+)
+SELECT p.day, count(*) AS blocks, CAST(sum(p.n_tx) AS BIGINT) AS transactions,
+       CAST(sum(coalesce(s.n_out, 0)) AS BIGINT) AS outputs, CAST(sum(coalesce(s.value, 0)) AS BIGINT) AS value,
+       CAST(sum(coalesce(s.cb, 0)) AS BIGINT) AS coinbase_value
+FROM per_doc p LEFT JOIN out_sums s ON s.id = p.id
+GROUP BY p.day"""

@@ -314,3 +314,56 @@ def tx_out_detail_upsert(spark: SparkSession, folder: str) -> DataFrame:
         storage.write_batch(rows, path, storage.batch_label(0, batch), F.col("height"),
                             drop=("height",))
     return storage.read_latest(spark, path, ["id"], ["id", "tx_id", "amount", "receiver", "when"])
+
+
+# ---------------------------------------------------------------- exports, messages, catalog
+def json_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export usable documents as text (twice, to show it replaces) and read the files back."""
+    from blockframe.sinks.files import json_file_export as export
+    root = storage.run_folder(spark, "json-export")
+    arc = _archive(spark, folder)
+    for _ in range(2):
+        rejected = export(arc, f"{root}/files")
+    rejected.write.mode("overwrite").parquet(f"{root}/not_exported")
+    lines = archive_src.json_file_scan(spark, f"{root}/files")
+    parsed = lines.select("height", "block_id",
+                          F.from_json("line", "tx array<string>").alias("d"))
+    return parsed.select(F.col("height").alias("id"), "block_id",
+                         F.size("d.tx").cast("int").alias("tx_count"))
+
+
+def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish archive documents to a new file log and return the messages appended."""
+    from blockframe.sinks.files import append_to_file_log, topic_messages as build
+    log_path = f"{storage.run_folder(spark, 'topic-messages')}/log"
+    out = append_to_file_log(build(_archive(spark, folder)), log_path, {"tx": 6, "block": 2})
+    return out.select("topic", F.col("key").cast("string").alias("msg_key"), "position", "height",
+                      F.col("value").cast("string").alias("value"))
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the chain namespace under a run folder, seed offsets, and describe its tables."""
+    from blockframe.sinks.catalog import create_tables as create
+    location = storage.run_folder(spark, "namespace")
+    namespace = "chain_" + location.rsplit("-", 1)[-1]
+    tables = create(spark, namespace, location).collect()
+    rows = [(t.tableName, spark.table(f"`{namespace}`.`{t.tableName}`").count()) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register block, tx, tx_out_detail (archive) and decoded views; count rows with SQL."""
+    from blockframe.sinks.catalog import register_views
+    arc = _archive(spark, folder)
+    txs = A.transactions(arc)
+    docs = A.valid_documents(arc)
+    views = register_views(spark, {
+        "archive_block": docs.select("id", "block_height", "block.*"),
+        "archive_tx": A.distinct_transactions(txs),
+        "archive_tx_out_detail": A.tx_out_detail(txs),
+        "decoded_block": blocks.block_summary(_decoded(spark, folder)),
+        "message_record": messages.parse_messages(_log(spark, folder)),
+    })
+    union = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}"
+                               for v in views)
+    return spark.sql(union)

@@ -37,3 +37,8 @@ def log_range_read(log: DataFrame, topic: str = "tx", partition: int = 0,
 def offsets_lookup(saved: DataFrame, topic: str = "tx") -> DataFrame:
     """Saved next positions of one topic (exact, case-sensitive match)."""
     return saved.where(F.col("topic") == topic).select("partition", "offset").dropDuplicates(["partition"])
+
+
+# Reference SQL (DuckDB, over a view ``saved_offsets``).
+OFFSETS_LOOKUP_SQL = """
+SELECT DISTINCT "partition", "offset" FROM saved_offsets WHERE topic = 'tx'"""

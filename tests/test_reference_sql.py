@@ -1,0 +1,64 @@
+"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import datetime
+import math
+import os
+
+import duckdb
+import pytest
+
+from blockframe.operators import archive, audit, ledger, messages
+from blockframe.plans import analysis, jobs
+from blockframe.sources import log
+
+CASES = {
+    "top_receivers": (jobs.top_receivers, analysis.TOP_RECEIVERS_SQL),
+    "tx_out_detail": (jobs.tx_out_detail, archive.TX_OUT_DETAIL_SQL),
+    "daily_chain_activity": (jobs.daily_chain_activity, analysis.DAILY_CHAIN_ACTIVITY_SQL),
+    "address_received_totals": (jobs.address_received_totals, ledger.ADDRESS_RECEIVED_TOTALS_SQL),
+    "unspent_outputs": (jobs.unspent_outputs, ledger.UNSPENT_OUTPUTS_SQL),
+    "resolve_inputs": (jobs.resolve_inputs, ledger.RESOLVE_INPUTS_SQL),
+    "archive_stats": (jobs.archive_stats, audit.ARCHIVE_STATS_SQL),
+    "missing_heights": (jobs.missing_heights, audit.MISSING_HEIGHTS_SQL),
+    "archive_audit": (jobs.archive_audit, audit.ARCHIVE_AUDIT_SQL),
+    "ingest_rate": (jobs.ingest_rate, audit.INGEST_RATE_SQL),
+    "keyset_page": (jobs.keyset_page, audit.KEYSET_PAGE_SQL),
+    "first_rows": (jobs.first_rows, audit.FIRST_ROWS_SQL),
+    "offsets_lookup": (jobs.offsets_lookup, log.OFFSETS_LOOKUP_SQL),
+    "log_partition_lag": (jobs.log_partition_lag, messages.LOG_PARTITION_LAG_SQL),
+}
+TABLES = ["raw_blocks", "block_archive", "message_log", "saved_offsets", "ingest_log"]
+
+
+def _norm(v):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, float):
+        return round(v, 6) if not math.isnan(v) else "nan"
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.sql(sql).fetchall()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, sf, name):
+    folder = os.path.join(data_dir, sf)
+    fn, sql = CASES[name]
+    got = _rows(fn(spark, folder).collect())
+    want = _rows(duck(folder, sql))
+    assert got == want

@@ -21,17 +21,19 @@ def raw_block_scan(raw: DataFrame, lo: int | None = None, hi: int | None = None)
 
 
 def hex_block_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Blocks stored as JSON-quoted hex text, one block per file, height in the file name.
+    """Blocks stored as JSON-quoted hex text, one block per file, the height in the file's path.
 
-    The file name's last run of digits is the height. Quotes, surrounding
+    Each file is read whole as bytes. The height is the ``height=<n>`` folder
+    of the file, else the last run of digits in its name. Quotes, surrounding
     white space and a trailing newline are ignored and hex case does not
     matter; text that is not even-length hex gives ``raw`` NULL.
     """
-    files = spark.read.option("wholetext", "true").text(path)
-    files = files.select(F.col("_metadata.file_name").alias("name"), "value")
-    body = F.regexp_replace(F.trim(F.col("value")), '^"|"$', "")
-    body = F.trim(body)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", F.col("content").cast("string").alias("text")))
+    body = F.trim(F.regexp_replace(F.trim(F.col("text")), '^"|"$', ""))
     is_hex = body.rlike("^([0-9a-fA-F]{2})*$")
-    height = F.regexp_extract("name", r"(\d+)(?!.*\d)", 1)
-    return files.select(F.when(height != "", height.cast("bigint")).alias("height"),
+    from_folder = F.regexp_extract("path", r"height=(\d+)", 1)
+    from_name = F.regexp_extract(F.regexp_extract("path", r"([^/]*)$", 1), r"(\d+)\D*$", 1)
+    height = F.when(from_folder != "", from_folder).when(from_name != "", from_name)
+    return files.select(height.cast("bigint").alias("height"),
                         F.when(is_hex, F.unhex(body)).alias("raw"))

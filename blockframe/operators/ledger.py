@@ -55,7 +55,7 @@ def address_balances(distinct_txs: DataFrame) -> DataFrame:
     flags = spent_flags(distinct_txs).where(F.col("address").isNotNull())
     agg = flags.groupBy("address").agg(
         F.sum("value").alias("received"),
-        F.coalesce(F.sum(F.when("spent", F.col("value"))), F.lit(0)).alias("spent"),
+        F.coalesce(F.sum(F.when(F.col("spent"), F.col("value"))), F.lit(0)).alias("spent"),
         F.count(F.when(~F.col("spent"), 1)).alias("unspent_count"))
     return agg.select("address", F.col("received").cast("bigint").alias("received"),
                       F.col("spent").cast("bigint").alias("spent"),

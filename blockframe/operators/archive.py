@@ -162,3 +162,51 @@ SELECT id AS height, tx_id || ':' || CAST(vout AS VARCHAR) AS id, tx_id, CAST(vo
        NULLIF(NULLIF(json_extract_string(o, '$.address'), 'false'), '') AS receiver,
        block_time AS "when"
 FROM all_outs"""
+
+OUTPUT_IDS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+SELECT tx_id || ':' || CAST(vout AS VARCHAR) AS id, tx_id, CAST(vout AS INT) AS vout FROM outs"""
+
+WIRE_RENAME_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+SELECT t.id, CAST(t.tx_pos AS INT) AS tx_pos, json_extract_string(t.t, '$.hash') AS tx_id,
+       CAST(json_extract(t.t, '$.version') AS INT) AS version_no,
+       CAST(json_extract(t.t, '$.nLockTime') AS BIGINT) AS lock_time,
+       json_extract_string(d.block_json, '$.block.header.prevHash') AS prev_hash,
+       json_extract_string(d.block_json, '$.block.header.merkleRoot') AS merkle_root
+FROM txs t JOIN docs d ON d.id = t.id"""
+
+HEADER_STRUCT_SQL = """struct_pack(
+         hash := json_extract_string(block_json, '$.block.header.hash'),
+         version := CAST(json_extract(block_json, '$.block.header.version') AS INT),
+         prev_hash := json_extract_string(block_json, '$.block.header.prevHash'),
+         merkle_root := json_extract_string(block_json, '$.block.header.merkleRoot'),
+         time := CAST(json_extract(block_json, '$.block.header.time') AS BIGINT),
+         bits := CAST(json_extract(block_json, '$.block.header.bits') AS BIGINT),
+         nonce := CAST(json_extract(block_json, '$.block.header.nonce') AS BIGINT))"""
+
+PARSE_FULL_BLOCKS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, counts AS (
+  SELECT id, sum(coalesce(json_array_length(json_extract(t, '$.tx_out_list')), 0)) AS n_out,
+         sum(coalesce(json_array_length(json_extract(t, '$.tx_in_list')), 0)) AS n_in,
+         sum(coalesce(len(list_filter(json_extract(t, '$.tx_out_list[*]'), lambda o:
+             json_extract_string(o, '$.address') IS NULL
+             OR json_extract_string(o, '$.address') IN ('false', ''))), 0)) AS null_out_addr
+  FROM txs GROUP BY id)
+SELECT d.id, coalesce(CAST(json_extract(block_json, '$.block.block_height') AS BIGINT), d.id) AS block_height,
+       json_extract_string(block_json, '$.block.block_id') AS block_id,
+       CAST(json_extract(block_json, '$.block.tx_number') AS INT) AS tx_number,
+       CAST(json_extract(block_json, '$.block.difficulty') AS DOUBLE) AS difficulty,
+       """ + HEADER_STRUCT_SQL + """ AS header,
+       CAST(json_array_length(json_extract(block_json, '$.tx')) AS INT) AS tx_count,
+       CAST(coalesce(c.n_out, 0) AS BIGINT) AS n_out, CAST(coalesce(c.n_in, 0) AS BIGINT) AS n_in,
+       CAST(coalesce(c.null_out_addr, 0) AS BIGINT) AS null_out_addr
+FROM docs d LEFT JOIN counts c ON c.id = d.id
+WHERE json_extract_string(block_json, '$.block.header.hash') IS NOT NULL"""
+
+ARCHIVE_SCAN_SQL = """
+SELECT id, block_json,
+       coalesce(json_valid(block_json)
+                AND json_extract_string(block_json, '$.block.block_id') IS NOT NULL
+                AND json_type(json_extract(block_json, '$.tx')) = 'ARRAY', false) AS valid
+FROM block_archive"""
+
+ARCHIVE_ID_SCAN_SQL = "SELECT id FROM block_archive"

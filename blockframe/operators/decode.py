@@ -203,3 +203,30 @@ def block_difficulty(raw: DataFrame) -> DataFrame:
     """Difficulty of each distinct (height, block hash) from its compact bits."""
     return block_headers(raw).select("height", F.col("hash").alias("block_id"), "bits",
                                      difficulty(F.col("bits")).alias("difficulty"))
+
+
+# Reference SQL (DuckDB, over a view ``raw_blocks``): header fields from the
+# first 80 bytes as hex text; byte order reversed pair by pair.
+BLOCK_HEADERS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT height, substr(lower(hex(raw)), 1, 160) AS h FROM raw_blocks WHERE octet_length(raw) >= 80
+), parts AS (
+  SELECT height, h,
+         array_to_string(list_reverse(regexp_extract_all(sha256(unhex(sha256(unhex(h)))), '..')), '') AS hash,
+         CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 1, 8), '..')), '')) AS BIGINT) AS v,
+         array_to_string(list_reverse(regexp_extract_all(substr(h, 9, 64), '..')), '') AS prev_hash,
+         array_to_string(list_reverse(regexp_extract_all(substr(h, 73, 64), '..')), '') AS merkle_root,
+         CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 137, 8), '..')), '')) AS BIGINT) AS time,
+         CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 145, 8), '..')), '')) AS BIGINT) AS bits,
+         CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 153, 8), '..')), '')) AS BIGINT) AS nonce
+  FROM rows
+)
+SELECT DISTINCT height, hash, CAST(CASE WHEN v >= 2147483648 THEN v - 4294967296 ELSE v END AS INT) AS version,
+       prev_hash, merkle_root, time, bits, nonce
+FROM parts"""
+
+BLOCK_DIFFICULTY_SQL = "WITH headers AS (" + BLOCK_HEADERS_SQL + """)
+SELECT height, hash AS block_id, bits,
+       CASE WHEN bits & 16777215 <> 0
+            THEN 65535.0 / CAST(bits & 16777215 AS DOUBLE) * pow(256.0, 29 - (bits >> 24)) END AS difficulty
+FROM headers"""

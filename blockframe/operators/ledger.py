@@ -129,3 +129,50 @@ SELECT i.tx_id, CAST(i.vin AS INT) AS vin,
 FROM ins i LEFT JOIN outs o
   ON o.tx_id = json_extract_string(i.i, '$.previous_tx_hash')
  AND o.vout = CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT)"""
+
+_RESOLVED = """
+, resolved AS (
+  SELECT i.tx_id, i.vin, o.tx_id IS NOT NULL AS found,
+         CAST(json_extract(o.o, '$.value') AS BIGINT) AS spent_amount,
+         NULLIF(NULLIF(json_extract_string(o.o, '$.address'), 'false'), '') AS spent_address
+  FROM ins i LEFT JOIN outs o
+    ON o.tx_id = json_extract_string(i.i, '$.previous_tx_hash')
+   AND o.vout = CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT)
+)"""
+
+TX_FEES_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + _RESOLVED + """
+, per_tx AS (SELECT tx_id, count(*) AS n_in, count(*) FILTER (WHERE found) AS n_found,
+                    CAST(sum(spent_amount) AS BIGINT) AS in_value FROM resolved GROUP BY tx_id)
+, out_value AS (
+  SELECT json_extract_string(t, '$.hash') AS tx_id,
+         CAST(coalesce(list_sum(list_transform(json_extract(t, '$.tx_out_list[*].value'),
+                                               lambda x: CAST(x AS BIGINT))), 0) AS BIGINT) AS out_value
+  FROM dtx)
+SELECT p.tx_id, p.in_value, o.out_value, p.in_value - o.out_value AS fee, CAST(p.n_in AS INT) AS n_in
+FROM per_tx p JOIN out_value o ON o.tx_id = p.tx_id WHERE p.n_in = p.n_found"""
+
+ADDRESS_BALANCES_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, refs AS (SELECT DISTINCT json_extract_string(i, '$.previous_tx_hash') AS tx_id,
+                           CAST(json_extract(i, '$.output_tx_id') AS BIGINT) AS vout FROM ins)
+, flagged AS (
+  SELECT NULLIF(NULLIF(json_extract_string(o.o, '$.address'), 'false'), '') AS address,
+         CAST(json_extract(o.o, '$.value') AS BIGINT) AS value, r.tx_id IS NOT NULL AS spent
+  FROM outs o LEFT JOIN refs r ON r.tx_id = o.tx_id AND r.vout = o.vout)
+SELECT address, CAST(sum(value) AS BIGINT) AS received,
+       CAST(coalesce(sum(value) FILTER (WHERE spent), 0) AS BIGINT) AS spent,
+       CAST(sum(value) - coalesce(sum(value) FILTER (WHERE spent), 0) AS BIGINT) AS balance,
+       count(*) FILTER (WHERE NOT spent) AS unspent_count
+FROM flagged WHERE address IS NOT NULL GROUP BY address"""
+
+TRANSFERS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + _RESOLVED + """
+, per_addr AS (SELECT tx_id, spent_address, sum(spent_amount) AS total FROM resolved
+               WHERE spent_address IS NOT NULL GROUP BY tx_id, spent_address)
+, sender AS (
+  SELECT tx_id, spent_address AS sender FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY total DESC, spent_address) AS rn
+    FROM per_addr) WHERE rn = 1)
+SELECT o.tx_id || ':' || CAST(o.vout AS VARCHAR) AS id, to_timestamp(o.block_time) AS "when",
+       s.sender, NULLIF(NULLIF(json_extract_string(o.o, '$.address'), 'false'), '') AS receiver,
+       CAST(CAST(json_extract(o.o, '$.value') AS DECIMAL(20, 0)) * CAST(0.00000001 AS DECIMAL(10, 8))
+            AS DECIMAL(16, 8)) AS amount
+FROM outs o LEFT JOIN sender s ON s.tx_id = o.tx_id"""

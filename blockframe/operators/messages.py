@@ -34,7 +34,8 @@ def classify(log: DataFrame) -> DataFrame:
     """Adds ``text``, ``tx`` and ``block`` (parsed by topic), ``reason`` and ``dialect``.
 
     ``reason`` is NULL for usable records, else 'null', 'not_json' or 'no_id'.
-    ``dialect`` is 'current' or 'legacy' for usable records.
+    ``dialect`` is 'current' or 'legacy' for usable records ('unknown' for a
+    block message with neither a height nor a difficulty in its header).
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     rows = log.withColumn("text", text)
@@ -46,11 +47,14 @@ def classify(log: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.col("text").isNull() | ~is_object, F.lit("not_json"))
               .when(msg_id.isNull(), F.lit("no_id")))
-    legacy = F.when(F.col("topic") == "tx", F.col("tx.tx_out_list").isNull()).otherwise(
+    is_tx = F.col("topic") == "tx"
+    current = F.when(is_tx, F.col("tx.tx_out_list").isNotNull()).otherwise(
+        F.col("block.block_height").isNotNull())
+    legacy = F.when(is_tx, F.col("tx.tx_out_list").isNull()).otherwise(
         F.col("block.block_height").isNull() & F.col("block.header.difficulty").isNotNull())
+    dialect = F.when(current, "current").when(legacy, "legacy").otherwise("unknown")
     return (rows.withColumn("reason", reason).withColumn("msg_id", msg_id)
-            .withColumn("dialect", F.when(F.col("reason").isNull(),
-                                          F.when(legacy, "legacy").otherwise("current"))))
+            .withColumn("dialect", F.when(F.col("reason").isNull(), dialect)))
 
 
 def quarantine(log: DataFrame) -> DataFrame:
@@ -189,3 +193,81 @@ SELECT p.topic, p."partition", any_value(s.saved) AS saved, max(p."offset") + 1
        min(p.ts) FILTER (WHERE s.saved IS NULL OR p."offset" >= s.saved) AS oldest_pending
 FROM pos p LEFT JOIN saved s USING (topic, "partition")
 GROUP BY p.topic, p."partition\""""
+
+# Reference SQL for the parsing above: one row per record position, its text,
+# reason (NULL when usable) and dialect.
+MESSAGE_RECORDS_CTE = """
+pos AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts,
+         any_value(key) AS key
+  FROM message_log GROUP BY topic, "partition", "offset"
+), txt AS (
+  SELECT *, try(decode(value)) AS text FROM pos
+), obj AS (
+  SELECT *, text IS NOT NULL AND json_valid(text) AND ltrim(text) LIKE '{%' AS is_obj FROM txt
+), rec AS (
+  SELECT *,
+    CASE WHEN is_obj THEN
+      CASE WHEN topic = 'tx' THEN json_extract_string(text, '$.hash')
+           ELSE json_extract_string(text, '$.block_id') END END AS msg_id
+  FROM obj
+), recs AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null' WHEN NOT is_obj THEN 'not_json'
+         WHEN msg_id IS NULL THEN 'no_id' END AS reason,
+    CASE WHEN is_obj AND msg_id IS NOT NULL THEN
+      CASE WHEN topic = 'tx' THEN
+             CASE WHEN json_extract(text, '$.tx_out_list') IS NOT NULL THEN 'current' ELSE 'legacy' END
+           WHEN json_extract(text, '$.block_height') IS NOT NULL THEN 'current'
+           WHEN json_extract(text, '$.header.difficulty') IS NOT NULL THEN 'legacy'
+           ELSE 'unknown' END END AS dialect
+  FROM rec
+)"""
+
+PARSE_MESSAGES_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
+SELECT topic, "partition", "offset", msg_id AS id, json_extract_string(text, '$.block_id') AS block_id,
+       CASE WHEN topic <> 'tx' THEN CAST(json_extract(text, '$.block_height') AS BIGINT) END AS height,
+       CASE WHEN topic = 'tx' THEN CAST(json_extract(text, '$.block_time') AS BIGINT)
+            ELSE CAST(json_extract(text, '$.header.time') AS BIGINT) END AS time,
+       CASE WHEN topic = 'tx' THEN CAST(json_array_length(json_extract(text, '$.tx_in_list')) AS INT) END AS n_in,
+       CASE WHEN topic = 'tx' THEN CAST(json_array_length(json_extract(text, '$.tx_out_list')) AS INT) END AS n_out
+FROM recs WHERE dialect = 'current'"""
+
+PARSE_LEGACY_MESSAGES_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
+SELECT topic, "partition", "offset", msg_id AS id,
+       CASE WHEN topic <> 'tx' THEN CAST(json_extract(text, '$.header.difficulty') AS DOUBLE) END AS difficulty,
+       CAST(NULL AS BIGINT) AS height, CAST(NULL AS BIGINT) AS block_time,
+       CASE WHEN topic = 'tx' THEN CAST(coalesce(json_array_length(json_extract(text, '$.inputs')), 0) AS INT) END AS n_in,
+       CASE WHEN topic = 'tx' THEN CAST(coalesce(json_array_length(json_extract(text, '$.outputs')), 0) AS INT) END AS n_out,
+       CASE WHEN topic = 'tx' THEN CAST(coalesce(list_sum(list_transform(
+              json_extract(text, '$.outputs[*].value'), lambda x: CAST(x AS BIGINT))), 0) AS BIGINT) END AS out_value
+FROM recs WHERE dialect = 'legacy'"""
+
+QUARANTINE_BAD_MESSAGES_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
+SELECT topic, "partition", "offset", reason,
+       CASE WHEN reason <> 'null' THEN CAST(octet_length(value) AS INT) END AS value_len
+FROM recs WHERE reason IS NOT NULL"""
+
+REPLAYED_MESSAGES_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
+, ok AS (SELECT msg_id AS tx_id, "partition", "offset", ts, value FROM recs
+         WHERE topic = 'tx' AND reason IS NULL)
+, first_part AS (
+  SELECT tx_id, "partition" AS p FROM (
+    SELECT tx_id, "partition", row_number() OVER (PARTITION BY tx_id ORDER BY ts, "offset", "partition") AS rn
+    FROM ok) WHERE rn = 1)
+, span AS (SELECT tx_id, "partition" AS p, min("offset") AS first_offset, max("offset") AS last_offset
+           FROM ok GROUP BY tx_id, "partition")
+, agg AS (SELECT tx_id, count(*) AS copies, count(DISTINCT value) = 1 AS same_value FROM ok
+          GROUP BY tx_id HAVING count(*) >= 2)
+SELECT a.tx_id, a.copies, s.first_offset, s.last_offset, a.same_value
+FROM agg a JOIN first_part f ON f.tx_id = a.tx_id JOIN span s ON s.tx_id = a.tx_id AND s.p = f.p"""
+
+APPROX_TOP_RECEIVERS_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
+, outs AS (
+  SELECT unnest(CASE WHEN dialect = 'legacy' THEN json_extract(text, '$.outputs[*].address')
+                     ELSE json_extract(text, '$.tx_out_list[*].address') END) AS a
+  FROM recs WHERE topic = 'tx' AND reason IS NULL)
+, counts AS (SELECT json_extract_string(a, '$') AS address, count(*) AS outputs FROM outs
+             WHERE json_extract_string(a, '$') NOT IN ('false', '') GROUP BY 1)
+SELECT address, outputs FROM counts
+WHERE outputs > 0.01 * (SELECT sum(outputs) FROM counts)"""

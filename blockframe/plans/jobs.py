@@ -367,3 +367,44 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     union = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}"
                                for v in views)
     return spark.sql(union)
+
+
+# Reference SQL (DuckDB, over a view ``block_archive``) for the upsert jobs:
+# the tables they leave behind.
+TX_UPSERT_SQL = "WITH " + A.ARCHIVE_OUTPUTS_CTE + """
+SELECT json_extract_string(t, '$.hash') AS tx_id, json_extract_string(t, '$.block_id') AS block_id,
+       CAST(json_extract(t, '$.block_time') AS BIGINT) AS block_time,
+       CAST(json_extract(t, '$.version') AS INT) AS version_no,
+       CAST(json_extract(t, '$.nLockTime') AS BIGINT) AS lock_time,
+       CAST(coalesce(json_array_length(json_extract(t, '$.tx_in_list')), 0) AS INT) AS n_in,
+       CAST(coalesce(json_array_length(json_extract(t, '$.tx_out_list')), 0) AS INT) AS n_out
+FROM dtx"""
+
+BLOCK_UPSERT_SQL = "WITH " + A.ARCHIVE_OUTPUTS_CTE + """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY json_extract_string(block_json, '$.block.block_id')
+                                 ORDER BY id DESC) AS rn FROM docs) WHERE rn = 1)
+SELECT json_extract_string(block_json, '$.block.block_id') AS block_id,
+       coalesce(CAST(json_extract(block_json, '$.block.block_height') AS BIGINT), id) AS block_height,
+       CAST(json_extract(block_json, '$.block.tx_number') AS INT) AS tx_number,
+       CAST(json_extract(block_json, '$.block.difficulty') AS DOUBLE) AS difficulty,
+       """ + A.HEADER_STRUCT_SQL + """ AS header
+FROM latest"""
+
+TX_OUT_DETAIL_UPSERT_SQL = "WITH " + A.ARCHIVE_OUTPUTS_CTE + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tx_id, vout ORDER BY id DESC) AS rn FROM all_outs)
+SELECT tx_id || ':' || CAST(vout AS VARCHAR) AS id, tx_id,
+       CAST(json_extract(o, '$.value') AS BIGINT) AS amount,
+       NULLIF(NULLIF(json_extract_string(o, '$.address'), 'false'), '') AS receiver,
+       block_time AS "when"
+FROM ranked WHERE rn = 1"""
+
+JSON_FILE_EXPORT_SQL = "WITH " + A.ARCHIVE_OUTPUTS_CTE + """
+SELECT coalesce(CAST(json_extract(block_json, '$.block.block_height') AS BIGINT), id) AS id,
+       json_extract_string(block_json, '$.block.block_id') AS block_id,
+       CAST(json_array_length(json_extract(block_json, '$.tx')) AS INT) AS tx_count
+FROM docs WHERE strpos(block_json, chr(10)) = 0 AND strpos(block_json, chr(13)) = 0"""
+
+RAW_BLOCK_SCAN_SQL = "SELECT height, raw, CAST(octet_length(raw) AS INT) AS size FROM raw_blocks"

@@ -30,8 +30,8 @@ def hex_block_scan(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select("path", F.col("content").cast("string").alias("text")))
-    body = F.trim(F.regexp_replace(F.trim(F.col("text")), '^"|"$', ""))
-    is_hex = body.rlike("^([0-9a-fA-F]{2})*$")
+    body = F.regexp_replace(F.col("text"), r'^\s*"?\s*|\s*"?\s*$', "")
+    is_hex = body.rlike(r"^([0-9a-fA-F]{2})*$")
     from_folder = F.regexp_extract("path", r"height=(\d+)", 1)
     from_name = F.regexp_extract(F.regexp_extract("path", r"([^/]*)$", 1), r"(\d+)\D*$", 1)
     height = F.when(from_folder != "", from_folder).when(from_name != "", from_name)

@@ -77,12 +77,13 @@ def first_rows(archive: DataFrame, n: int = 1) -> DataFrame:
 def ingest_rate(log: DataFrame, seconds: int = 10) -> DataFrame:
     """Per aligned interval of the writer's log: blocks, transactions, failures, latency range.
 
-    Exact repeated rows count once. The log is hash-partitioned once by
-    interval; both the de-duplication and the aggregation reuse that layout.
+    Exact repeated rows count once. Both steps combine map-side before they
+    shuffle, so a burst of writes in one interval never lands whole in one
+    task: the de-duplication shuffles by the full row, the counts by interval.
     """
     w = F.window("ts", f"{seconds} seconds")
     rows = log.select(w.alias("w"), "ts", "height", "tx_number", "write_ms")
-    rows = rows.repartition("w").dropDuplicates(["w", "ts", "height", "tx_number", "write_ms"])
+    rows = rows.dropDuplicates(["w", "ts", "height", "tx_number", "write_ms"])
     return interval_counts(rows)
 
 

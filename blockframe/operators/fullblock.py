@@ -10,7 +10,7 @@ the block never has to be exploded and grouped again.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,10 +81,12 @@ def full_blocks(blocks: DataFrame) -> DataFrame:
 def one_block_per_height(blocks: DataFrame) -> DataFrame:
     """Where a height has several decodable blocks, keep the smallest block hash.
 
-    Heights are spread evenly, so the window's shuffle by height is balanced.
+    ``min_by`` combines map-side, so only one block per height and task is
+    shuffled even when one height holds many competing rows.
     """
-    w = Window.partitionBy("height").orderBy("block_id")
-    return blocks.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    others = [c for c in blocks.columns if c != "height"]
+    kept = blocks.groupBy("height").agg(F.min_by(F.struct(*others), F.col("block_id")).alias("_b"))
+    return kept.select("height", *[F.col(f"_b.{c}").alias(c) for c in others])
 
 
 def blocks_to_json(full: DataFrame) -> DataFrame:

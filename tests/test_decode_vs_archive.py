@@ -69,3 +69,22 @@ def test_transactions_and_headers(spark, sf001, docs, common):
                         F.col("block.tx_number").alias("tx_number"), F.col("block.header").alias("header"))
     summary = jobs.block_summary(spark, sf001).select("block_id", "tx_number", "header")
     _same(summary.join(common, "block_id"), heads.join(common, "block_id"))
+
+
+def test_blocks_to_json_reproduces_archive_documents(spark, sf001, docs, common):
+    ours = A.valid_documents(jobs.blocks_to_json(spark, sf001), scripts=True)
+
+    def flat(d):
+        tx = d.select(F.col("block.block_id").alias("block_id"), F.col("block.tx_number").alias("n"),
+                      F.col("block.header").alias("h"), F.posexplode("tx").alias("pos", "t"))
+        return tx.select(
+            "block_id", "n", "h", "pos", F.col("t.tx_id").alias("tx_id"),
+            F.col("t.lock_time").alias("lock_time"), F.col("t.block_time").alias("block_time"),
+            F.transform("t.tx_out_list", lambda o: F.struct(
+                o["value"], o["script_pub_key"], _addr(o["address"]))).alias("outs"),
+            F.transform("t.tx_in_list", lambda i: F.struct(
+                i["previous_tx_hash"], i["output_tx_id"], i["script_sig"], i["sequence_no"],
+                _addr(i["address"]))).alias("ins"))
+
+    _same(flat(ours).join(common, "block_id"), flat(docs).join(common, "block_id"))
+    assert ours.where(F.col("block.block_height").isNull()).count() == 0

@@ -346,7 +346,7 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     from blockframe.sinks.catalog import create_tables as create
     location = storage.run_folder(spark, "namespace")
     namespace = "chain_" + location.rsplit("-", 1)[-1]
-    tables = create(spark, namespace, location).collect()
+    tables = create(spark, namespace, location).where("NOT isTemporary").collect()
     rows = [(t.tableName, spark.table(f"`{namespace}`.`{t.tableName}`").count()) for t in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -90,6 +90,11 @@ def block_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     return decode.block_difficulty(_raw(spark, folder))
 
 
+def decode_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ``FullBlock`` rows (block summary and nested transactions) of every decodable block."""
+    return fullblock.full_blocks(_decoded(spark, folder))
+
+
 def block_summary(spark: SparkSession, folder: str) -> DataFrame:
     return blocks.block_summary(_decoded(spark, folder))
 

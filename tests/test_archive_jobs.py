@@ -118,3 +118,14 @@ def test_keyed_table_replay_adds_nothing(spark):
         storage.write_batch(rows, path, storage.batch_label(0, 0), F.col("o"), drop=("o",))
     latest = sorted(tuple(r) for r in storage.read_latest(spark, path, ["key"], ["key", "v"]).collect())
     assert latest == [("j", 1), ("k", 2)]
+
+
+def test_archive_conflicts(spark):
+    from blockframe.plans.analysis import archive_conflicts
+    # made-up block ids: height 2 stores 'x' while the raw export holds 'b' and 'c' there
+    docs = spark.createDataFrame([(1, ("a",)), (2, ("x",)), (4, ("e",))],
+                                 "id bigint, block struct<block_id: string>")
+    decoded = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "b"), (2, "b"), (3, "d")],
+                                    "height bigint, block_id string")
+    got = [tuple(r) for r in archive_conflicts(docs, decoded).collect()]
+    assert got == [(2, "x", ["b", "c"], 2)]

@@ -347,13 +347,25 @@ def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the chain namespace under a run folder, seed offsets, and describe its tables."""
+    """Create the chain namespace under a run folder, load the archive and saved offsets into it.
+
+    Running the creation twice changes nothing: tables are created only if
+    absent, and only absent offsets and heights are added. Returns each
+    table's row count.
+    """
     from blockframe.sinks.catalog import create_tables as create
+    from blockframe.sinks.catalog import load_archive
     location = storage.run_folder(spark, "namespace")
     namespace = "chain_" + location.rsplit("-", 1)[-1]
-    tables = create(spark, namespace, location).where("NOT isTemporary").collect()
-    rows = [(t.tableName, spark.table(f"`{namespace}`.`{t.tableName}`").count()) for t in tables]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    for _ in range(2):
+        tables = create(spark, namespace, location, offsets=_saved(spark, folder)).collect()
+        load_archive(spark, namespace, _archive(spark, folder))
+    counts = [spark.table(f"`{namespace}`.`{t.tableName}`").agg(
+        F.lit(t.tableName).alias("table_name"), F.count("*").alias("row_count")) for t in tables]
+    union = counts[0]
+    for df in counts[1:]:
+        union = union.unionByName(df)
+    return union
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:

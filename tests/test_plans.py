@@ -32,3 +32,15 @@ def test_archive_jobs_have_no_python_stage(spark, sf001):
 
 def test_test_data_dir_is_set():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_flat_outputs_never_parse_scripts(spark, sf001):
+    for job in (jobs.tx_out_detail, jobs.top_receivers, jobs.resolve_inputs):
+        plan = _plan(job(spark, sf001))
+        assert "script_pub_key" not in plan and "script_sig" not in plan, job.__name__
+
+
+def test_decoded_headers_and_audits_stay_narrow(spark, sf001):
+    plan = _plan(jobs.block_summary(spark, sf001))
+    assert plan.count("MapInArrow") == 1
+    assert "ReadSchema: struct<id:bigint>" in _plan(jobs.archive_audit(spark, sf001))

@@ -124,7 +124,7 @@ FROM gaps"""
 
 INGEST_RATE_SQL = """
 WITH rows AS (SELECT DISTINCT ts, height, tx_number, write_ms FROM ingest_log)
-SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start,
+SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AT TIME ZONE 'UTC' AS window_start,
        count(write_ms) AS blocks,
        CAST(coalesce(sum(CASE WHEN write_ms IS NOT NULL THEN tx_number END), 0) AS BIGINT) AS transactions,
        count(*) - count(write_ms) AS failures,

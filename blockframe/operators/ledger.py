@@ -171,7 +171,7 @@ TRANSFERS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + _RESOLVED + """
   SELECT tx_id, spent_address AS sender FROM (
     SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY total DESC, spent_address) AS rn
     FROM per_addr) WHERE rn = 1)
-SELECT o.tx_id || ':' || CAST(o.vout AS VARCHAR) AS id, to_timestamp(o.block_time) AS "when",
+SELECT o.tx_id || ':' || CAST(o.vout AS VARCHAR) AS id, to_timestamp(o.block_time) AT TIME ZONE 'UTC' AS "when",
        s.sender, NULLIF(NULLIF(json_extract_string(o.o, '$.address'), 'false'), '') AS receiver,
        CAST(CAST(json_extract(o.o, '$.value') AS DECIMAL(20, 0)) * CAST(0.00000001 AS DECIMAL(10, 8))
             AS DECIMAL(16, 8)) AS amount

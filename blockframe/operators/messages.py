@@ -190,7 +190,7 @@ WITH pos AS (SELECT topic, "partition", "offset", min("timestamp") AS ts
 saved AS (SELECT DISTINCT topic, "partition", "offset" AS saved FROM saved_offsets)
 SELECT p.topic, p."partition", any_value(s.saved) AS saved, max(p."offset") + 1 AS end_offset,
        count(*) FILTER (WHERE s.saved IS NULL OR p."offset" >= s.saved) AS pending,
-       min(p.ts) FILTER (WHERE s.saved IS NULL OR p."offset" >= s.saved) AS oldest_pending
+       min(p.ts) FILTER (WHERE s.saved IS NULL OR p."offset" >= s.saved) AT TIME ZONE 'UTC' AS oldest_pending
 FROM pos p LEFT JOIN saved s USING (topic, "partition")
 GROUP BY p.topic, p."partition\""""
 

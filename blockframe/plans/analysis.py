@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, outputs
 
 
+def utc_day(epoch_seconds):
+    """UTC calendar day of an epoch-seconds column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
+
+
 def top_receivers(txs: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` addresses that received the most value over all listed outputs.
 
@@ -35,7 +40,7 @@ def daily_chain_activity(docs: DataFrame) -> DataFrame:
                            lambda a, o: a + F.coalesce(o["value"], F.lit(0)))
 
     per_doc = docs.select(
-        F.to_date(F.timestamp_seconds(F.col("block.header.time"))).alias("day"),
+        utc_day(F.col("block.header.time")).alias("day"),
         F.size("tx").alias("n_tx"),
         F.aggregate("tx", F.lit(0).cast("bigint"),
                     lambda a, t: a + F.coalesce(F.size(t["tx_out_list"]), F.lit(0))).alias("n_out"),
@@ -50,7 +55,7 @@ def daily_chain_activity(docs: DataFrame) -> DataFrame:
 def approx_distinct_receivers(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct receiving addresses per UTC day of block time (HyperLogLog++)."""
     outs = outputs(txs).where(F.col("address").isNotNull())
-    return outs.groupBy(F.to_date(F.timestamp_seconds("block_time")).alias("day")).agg(
+    return outs.groupBy(utc_day(F.col("block_time")).alias("day")).agg(
         F.approx_count_distinct("address", rsd).alias("receivers"))
 
 

@@ -129,3 +129,31 @@ def test_archive_conflicts(spark):
                                     "height bigint, block_id string")
     got = [tuple(r) for r in archive_conflicts(docs, decoded).collect()]
     assert got == [(2, "x", ["b", "c"], 2)]
+
+
+def test_approx_distinct_receivers_within_bound(spark, data_dir):
+    import os
+
+    from blockframe.plans import jobs
+    folder = os.path.join(data_dir, "sf0.1")
+    approx = {r.day: r.receivers for r in jobs.approx_distinct_receivers(spark, folder).collect()}
+    outs = A.outputs(A.transactions(jobs._archive(spark, folder))).where(F.col("address").isNotNull())
+    exact = {r.day: r.n for r in outs.groupBy(
+        F.date_from_unix_date(F.floor(F.col("block_time") / 86400).cast("int")).alias("day")).agg(
+        F.count_distinct("address").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    close = sum(1 for d in exact if abs(approx[d] - exact[d]) <= 0.05 * exact[d])
+    assert close >= 0.95 * len(exact)
+
+
+def test_heavy_receivers_threshold(spark, data_dir):
+    import os
+
+    from blockframe.operators import messages
+    from blockframe.plans import jobs
+    log = jobs._log(spark, os.path.join(data_dir, "sf0.1"))
+    counts = {r.address: r.outputs for r in messages.output_address_counts(log).collect()}
+    total = sum(counts.values())
+    heavy = {r.address: r.outputs for r in messages.heavy_receivers(log).collect()}
+    assert heavy == {a: n for a, n in counts.items() if n > 0.01 * total}
+    assert all(n >= 0.009 * total for n in heavy.values())

@@ -63,6 +63,24 @@ def archive_read(spark: SparkSession, path: str) -> DataFrame:
     return existing.select("id", "block_json")
 
 
+PRUNE_LIST_LIMIT = 10_000
+
+
+def _touched_buckets(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The stored rows in buckets that new documents fall in.
+
+    There is one bucket per ``width`` heights, so the distinct buckets of a
+    batch are few; when their count is within ``PRUNE_LIST_LIMIT`` they
+    become a partition filter and untouched buckets are never read.
+    Otherwise a semi-join on the bucket keeps the matching rows.
+    """
+    buckets = new.select("height_bucket").distinct()
+    if buckets.count() <= PRUNE_LIST_LIMIT:
+        values = [r[0] for r in buckets.collect()]
+        return old.where(F.col("height_bucket").isin(values))
+    return old.join(buckets, "height_bucket", "left_semi")
+
+
 def archive_upsert(spark: SparkSession, docs: DataFrame, path: str,
                    width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Replace or add documents by height; returns ``(id, replaced)`` of the changed heights.
@@ -77,8 +95,9 @@ def archive_upsert(spark: SparkSession, docs: DataFrame, path: str,
     if old is None:
         changed = new.withColumn("replaced", F.lit(False))
     else:
-        old = old.select("id", F.col("block_json").alias("old_json"), "height_bucket")
-        cmp = new.join(old.drop("height_bucket"), "id", "left")
+        old = _touched_buckets(new, old).select(
+            "id", F.col("block_json").alias("old_json"), "height_bucket")
+        cmp = new.join(old, ["height_bucket", "id"], "left")
         changed = (cmp.where(F.col("old_json").isNull() | (F.col("old_json") != F.col("block_json")))
                    .select("id", "block_json", "height_bucket",
                            F.col("old_json").isNotNull().alias("replaced")))
@@ -89,9 +108,7 @@ def archive_upsert(spark: SparkSession, docs: DataFrame, path: str,
         (changed.drop("replaced").repartition("height_bucket").sortWithinPartitions("id")
          .write.mode("append").partitionBy("height_bucket").parquet(path))
     else:
-        touched = changed.select("height_bucket").distinct()
-        kept = (old.join(touched, "height_bucket", "left_semi")
-                .join(changed.select("id"), "id", "left_anti")
+        kept = (_touched_buckets(changed, old).join(changed.select("id"), "id", "left_anti")
                 .select("id", F.col("old_json").alias("block_json"), "height_bucket"))
         merged = kept.unionByName(changed.drop("replaced"))
         (merged.repartition("height_bucket").sortWithinPartitions("id")

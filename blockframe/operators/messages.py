@@ -34,8 +34,9 @@ def classify(log: DataFrame) -> DataFrame:
     """Adds ``text``, ``tx`` and ``block`` (parsed by topic), ``reason`` and ``dialect``.
 
     ``reason`` is NULL for usable records, else 'null', 'not_json' or 'no_id'.
-    ``dialect`` is 'current' or 'legacy' for usable records ('unknown' for a
-    block message with neither a height nor a difficulty in its header).
+    ``dialect`` is 'current' or 'legacy' for JSON objects, usable or without
+    an id ('unknown' for a block message with neither a height nor a
+    difficulty in its header).
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     rows = log.withColumn("text", text)
@@ -53,8 +54,9 @@ def classify(log: DataFrame) -> DataFrame:
     legacy = F.when(is_tx, F.col("tx.tx_out_list").isNull()).otherwise(
         F.col("block.block_height").isNull() & F.col("block.header.difficulty").isNotNull())
     dialect = F.when(current, "current").when(legacy, "legacy").otherwise("unknown")
+    parsed = F.col("reason").isNull() | (F.col("reason") == "no_id")
     return (rows.withColumn("reason", reason).withColumn("msg_id", msg_id)
-            .withColumn("dialect", F.when(F.col("reason").isNull(), dialect)))
+            .withColumn("dialect", F.when(parsed, dialect)))
 
 
 def quarantine(log: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def quarantine(log: DataFrame) -> DataFrame:
 
 def parse_messages(log: DataFrame) -> DataFrame:
     """Current-dialect usable records as flat typed rows (bad and older ones excluded)."""
-    rows = classify(distinct_positions(log)).where(F.col("dialect") == "current")
+    rows = classify(distinct_positions(log)).where(
+        F.col("reason").isNull() & (F.col("dialect") == "current"))
     is_tx = F.col("topic") == "tx"
     return rows.select(
         *POSITION, F.col("msg_id").alias("id"),
@@ -79,7 +82,8 @@ def parse_messages(log: DataFrame) -> DataFrame:
 
 def parse_legacy_messages(log: DataFrame) -> DataFrame:
     """Older-dialect records normalized to the current fields; absent ones stay NULL."""
-    rows = classify(distinct_positions(log)).where(F.col("dialect") == "legacy")
+    rows = classify(distinct_positions(log)).where(
+        F.col("reason").isNull() & (F.col("dialect") == "legacy"))
     is_tx = F.col("topic") == "tx"
     outs = F.coalesce(F.col("tx.outputs"), F.array())
     return rows.select(
@@ -92,14 +96,17 @@ def parse_legacy_messages(log: DataFrame) -> DataFrame:
                                   lambda a, o: a + F.coalesce(o["value"], F.lit(0)))).alias("out_value"))
 
 
-def tx_records(log: DataFrame) -> DataFrame:
+def tx_records(log: DataFrame, require_id: bool = True) -> DataFrame:
     """Usable tx messages of either dialect as transaction records with their position.
 
     The older dialect's ``inputs`` / ``outputs`` stand in for the lists and
     its block_time is NULL. Placeholder addresses become NULL and ``vout``
-    is the position in the message's list.
+    is the position in the message's list. With ``require_id`` off, JSON
+    objects without a hash are kept too.
     """
-    rows = classify(log.where(F.col("topic") == "tx")).where(F.col("reason").isNull())
+    rows = classify(log.where(F.col("topic") == "tx"))
+    ok = F.col("reason").isNull()
+    rows = rows.where(ok if require_id else ok | (F.col("reason") == "no_id"))
     legacy = F.col("dialect") == "legacy"
     outs = F.coalesce(F.when(legacy, F.col("tx.outputs")).otherwise(F.col("tx.tx_out_list")), F.array())
     ins = F.coalesce(F.when(legacy, F.col("tx.inputs")).otherwise(F.col("tx.tx_in_list")), F.array())
@@ -166,7 +173,7 @@ def log_partition_lag(log: DataFrame, saved: DataFrame) -> DataFrame:
 
 def output_address_counts(log: DataFrame) -> DataFrame:
     """Per receiving address in tx messages (either dialect): number of outputs."""
-    txs = tx_records(distinct_positions(log))
+    txs = tx_records(distinct_positions(log), require_id=False)
     addrs = txs.select(F.explode("tx_out_list.address").alias("address"))
     return addrs.where(F.col("address").isNotNull()).groupBy("address").agg(
         F.count("*").alias("outputs"))
@@ -215,7 +222,7 @@ pos AS (
   SELECT *,
     CASE WHEN value IS NULL THEN 'null' WHEN NOT is_obj THEN 'not_json'
          WHEN msg_id IS NULL THEN 'no_id' END AS reason,
-    CASE WHEN is_obj AND msg_id IS NOT NULL THEN
+    CASE WHEN is_obj THEN
       CASE WHEN topic = 'tx' THEN
              CASE WHEN json_extract(text, '$.tx_out_list') IS NOT NULL THEN 'current' ELSE 'legacy' END
            WHEN json_extract(text, '$.block_height') IS NOT NULL THEN 'current'
@@ -231,7 +238,7 @@ SELECT topic, "partition", "offset", msg_id AS id, json_extract_string(text, '$.
             ELSE CAST(json_extract(text, '$.header.time') AS BIGINT) END AS time,
        CASE WHEN topic = 'tx' THEN CAST(json_array_length(json_extract(text, '$.tx_in_list')) AS INT) END AS n_in,
        CASE WHEN topic = 'tx' THEN CAST(json_array_length(json_extract(text, '$.tx_out_list')) AS INT) END AS n_out
-FROM recs WHERE dialect = 'current'"""
+FROM recs WHERE reason IS NULL AND dialect = 'current'"""
 
 PARSE_LEGACY_MESSAGES_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
 SELECT topic, "partition", "offset", msg_id AS id,
@@ -241,7 +248,7 @@ SELECT topic, "partition", "offset", msg_id AS id,
        CASE WHEN topic = 'tx' THEN CAST(coalesce(json_array_length(json_extract(text, '$.outputs')), 0) AS INT) END AS n_out,
        CASE WHEN topic = 'tx' THEN CAST(coalesce(list_sum(list_transform(
               json_extract(text, '$.outputs[*].value'), lambda x: CAST(x AS BIGINT))), 0) AS BIGINT) END AS out_value
-FROM recs WHERE dialect = 'legacy'"""
+FROM recs WHERE reason IS NULL AND dialect = 'legacy'"""
 
 QUARANTINE_BAD_MESSAGES_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
 SELECT topic, "partition", "offset", reason,
@@ -266,7 +273,7 @@ APPROX_TOP_RECEIVERS_SQL = "WITH " + MESSAGE_RECORDS_CTE + """
 , outs AS (
   SELECT unnest(CASE WHEN dialect = 'legacy' THEN json_extract(text, '$.outputs[*].address')
                      ELSE json_extract(text, '$.tx_out_list[*].address') END) AS a
-  FROM recs WHERE topic = 'tx' AND reason IS NULL)
+  FROM recs WHERE topic = 'tx' AND (reason IS NULL OR reason = 'no_id'))
 , counts AS (SELECT json_extract_string(a, '$') AS address, count(*) AS outputs FROM outs
              WHERE json_extract_string(a, '$') NOT IN ('false', '') GROUP BY 1)
 SELECT address, outputs FROM counts

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from blockframe.functions import bytes as B
 from blockframe.functions.difficulty import difficulty
 from blockframe.schemas import DECODED_BLOCK
+from blockframe.session import bound_arrow_batches
 
 _ZERO_HASH = "00" * 32
 
@@ -146,6 +147,7 @@ def decode_blocks(raw: DataFrame) -> DataFrame:
     can report or divert them; ``decodable()`` keeps the rest. Filter heights
     before calling: predicates do not pass through the Python stage.
     """
+    bound_arrow_batches(raw.sparkSession)
     return raw.select("height", "raw").mapInArrow(_decode_batches, DECODED_BLOCK)
 
 

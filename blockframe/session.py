@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     # Block rows are large (a block can be a megabyte and more), so Arrow
     # batches to Python are kept small in rows.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -70,3 +71,35 @@ def ship_package(spark: SparkSession) -> None:
             fh.write(data)
     sc.addPyFile(path)
     _shipped.add(sc.applicationId)
+
+
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches sent to Python at or under 64 MB.
+
+    Row counts alone do not bound memory when a row is a whole block, so the
+    byte limit is lowered to this value when the session allows more.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = _bytes(spark.conf.get(key, None))
+    if current is None or current > ARROW_BATCH_BYTES:
+        spark.conf.set(key, str(ARROW_BATCH_BYTES))
+
+
+def _bytes(text: str | None) -> int | None:
+    """A Spark byte size such as ``67108864b`` or ``64m`` in bytes; None if absent or unreadable."""
+    if not text:
+        return None
+    value = text.strip().lower()
+    scale = 1
+    for suffix, factor in (("kb", 1 << 10), ("mb", 1 << 20), ("gb", 1 << 30), ("k", 1 << 10),
+                           ("m", 1 << 20), ("g", 1 << 30), ("b", 1)):
+        if value.endswith(suffix):
+            value, scale = value[: -len(suffix)], factor
+            break
+    try:
+        return int(value) * scale
+    except ValueError:
+        return None

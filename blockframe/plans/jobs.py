@@ -285,33 +285,40 @@ def incremental_backfill(spark: SparkSession, folder: str, stop: int | None = No
 
 
 def tx_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes archived transactions into the keyed tx table (one batch per run) and reads it back."""
+    """Writes archived transactions into the keyed tx table as one batch and reads it back.
+
+    A later archive id (then a later list position) wins; writing the same
+    batch label again replaces the batch, so a rerun changes nothing.
+    """
     path = storage.run_folder(spark, "tx")
     txs = A.transactions(_archive(spark, folder))
     rows = txs.select("tx_id", "block_id", "block_time", "version_no", "lock_time",
                       F.size("tx_in_list").cast("int").alias("n_in"),
                       F.size("tx_out_list").cast("int").alias("n_out"), "id", "tx_pos")
-    for _ in range(2):
-        storage.write_batch(rows, path, storage.batch_label(0, 0),
-                            F.struct(F.col("id"), F.col("tx_pos")), drop=("id", "tx_pos"))
+    storage.write_batch(rows, path, storage.batch_label(0, 0),
+                        F.struct(F.col("id"), F.col("tx_pos")), drop=("id", "tx_pos"))
     return storage.read_latest(spark, path, ["tx_id"], ["tx_id", "block_id", "block_time",
                                                         "version_no", "lock_time", "n_in", "n_out"])
 
 
 def block_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each valid document's block summary into the keyed block table and reads it back."""
     path = storage.run_folder(spark, "block")
     docs = A.valid_documents(_archive(spark, folder))
     rows = docs.select(F.col("block.block_id").alias("block_id"), "block_height",
                        F.col("block.tx_number").alias("tx_number"),
                        F.col("block.difficulty").alias("difficulty"),
                        F.col("block.header").alias("header"), "id")
-    for _ in range(2):
-        storage.write_batch(rows, path, storage.batch_label(0, 0), F.col("id"), drop=("id",))
+    storage.write_batch(rows, path, storage.batch_label(0, 0), F.col("id"), drop=("id",))
     return storage.read_latest(spark, path, ["block_id"],
                                ["block_id", "block_height", "tx_number", "difficulty", "header"])
 
 
 def tx_out_detail_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the flat output rows twice, as a replay would, and reads the table back.
+
+    Ids are ``tx_id:vout``, so the replayed batch collapses onto the first.
+    """
     path = storage.run_folder(spark, "tx_out_detail")
     detail = A.tx_out_detail(A.transactions(_archive(spark, folder)))
     rows = detail.select("id", "tx_id", "amount", "receiver", "when", "height")

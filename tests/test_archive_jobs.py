@@ -157,3 +157,18 @@ def test_heavy_receivers_threshold(spark, data_dir):
     heavy = {r.address: r.outputs for r in messages.heavy_receivers(log).collect()}
     assert heavy == {a: n for a, n in counts.items() if n > 0.01 * total}
     assert all(n >= 0.009 * total for n in heavy.values())
+
+
+def test_tx_table_rewrite_changes_nothing(spark, sf001):
+    from blockframe.plans import jobs
+    txs = A.transactions(jobs._archive(spark, sf001))
+    rows = txs.select("tx_id", "block_id", "id", "tx_pos")
+    path = storage.run_folder(spark, "test-tx-table")
+    first = None
+    for _ in range(2):
+        storage.write_batch(rows, path, storage.batch_label(0, 0), F.struct("id", "tx_pos"),
+                            drop=("id", "tx_pos"))
+        table = sorted(tuple(r) for r in storage.read_latest(spark, path, ["tx_id"], ["tx_id", "block_id"]).collect())
+        first = first or table
+        assert table == first
+    assert len(first) == txs.select("tx_id").distinct().count()

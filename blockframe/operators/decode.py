@@ -160,7 +160,10 @@ def distinct_raw_rows(raw: DataFrame, broadcast_limit: int = 100_000) -> DataFra
 
     Only a digest per row is shuffled to find the repeats. The few surplus
     copies are then removed with an anti-join, broadcast when their measured
-    count is below ``broadcast_limit`` and a shuffle join otherwise.
+    count is below ``broadcast_limit`` and a shuffle join otherwise. Rows are
+    told apart by ``monotonically_increasing_id``, which is reproducible only
+    over a narrow plan (a scan, filters, broadcast joins): call this before
+    any shuffle.
     """
     keyed = raw.select("height", "raw", F.monotonically_increasing_id().alias("_row"))
     digests = keyed.select("height", F.sha2("raw", 256).alias("_digest"), "_row")

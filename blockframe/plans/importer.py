@@ -18,14 +18,24 @@ from pyspark.sql import functions as F
 from blockframe.operators.decode import decode_blocks, distinct_raw_rows
 from blockframe.operators.fullblock import blocks_to_json, full_blocks, import_summary, one_block_per_height
 from blockframe.sinks.storage import archive_append, archive_read
-from blockframe.sources.log import small_side
+
+
+STORED_IDS_BROADCAST_ROWS = 5_000_000
 
 
 def candidate_raw(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None) -> DataFrame:
-    """Raw rows at heights up to ``stop`` (inclusive) that are not stored yet."""
+    """Distinct raw rows at heights up to ``stop`` (inclusive) that are not stored yet.
+
+    Stored ids (one per height) are broadcast when their count allows, so the
+    block bytes are never shuffled and repeats are dropped after the
+    anti-join. Beyond that bound the repeats are dropped first, on the narrow
+    scan where row numbering is reproducible, and the anti-join shuffles.
+    """
     rows = raw if stop is None else raw.where(F.col("height") <= stop)
     ids = stored_ids.select(F.col("id").alias("height")).distinct()
-    return rows.join(small_side(ids, 5_000_000), "height", "left_anti")
+    if ids.count() <= STORED_IDS_BROADCAST_ROWS:
+        return distinct_raw_rows(rows.join(F.broadcast(ids), "height", "left_anti"))
+    return distinct_raw_rows(rows).join(ids, "height", "left_anti")
 
 
 def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, archive_path: str,
@@ -38,7 +48,7 @@ def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, ar
     stores nothing and returns no rows.
     """
     started = time.time()
-    decoded = decode_blocks(distinct_raw_rows(candidate_raw(raw, stored_ids, stop)))
+    decoded = decode_blocks(candidate_raw(raw, stored_ids, stop))
     decoded = decoded.checkpoint(eager=True)
     if rejects_path:
         (decoded.where(F.col("error").isNotNull()).select("height", "size", "error")

@@ -119,7 +119,7 @@ def full_block_rows(archive: DataFrame) -> DataFrame:
             F.lit(0))).alias("null_out_addr"))
 
 
-# Reference SQL (DuckDB, over a view ``block_archive``) for the flattening
+# Equivalent SQL (DuckDB, over a view ``block_archive``) for the flattening
 # above: usable documents, their transactions with list position, the copy of
 # each transaction from the highest archive id, and its outputs.
 ARCHIVE_OUTPUTS_CTE = """

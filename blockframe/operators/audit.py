@@ -98,7 +98,7 @@ def interval_counts(rows: DataFrame) -> DataFrame:
              "min_write_ms", "max_write_ms")
 
 
-# Reference SQL (DuckDB, over views ``block_archive`` and ``ingest_log``).
+# Equivalent SQL (DuckDB, over views ``block_archive`` and ``ingest_log``).
 ARCHIVE_STATS_SQL = """
 SELECT count(*) AS rows, coalesce(max(id), -1) AS max_id, count(DISTINCT id) AS distinct_ids
 FROM block_archive"""

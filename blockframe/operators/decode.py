@@ -210,7 +210,7 @@ def block_difficulty(raw: DataFrame) -> DataFrame:
                                      difficulty(F.col("bits")).alias("difficulty"))
 
 
-# Reference SQL (DuckDB, over a view ``raw_blocks``): header fields from the
+# Equivalent SQL (DuckDB, over a view ``raw_blocks``): header fields from the
 # first 80 bytes as hex text; byte order reversed pair by pair.
 BLOCK_HEADERS_SQL = """
 WITH rows AS (

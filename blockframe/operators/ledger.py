@@ -104,7 +104,7 @@ def transfers(distinct_txs: DataFrame) -> DataFrame:
         (F.col("value").cast("decimal(20,0)") / F.lit(100000000)).cast("decimal(16,8)").alias("amount"))
 
 
-# Reference SQL (DuckDB, over a view ``block_archive``).
+# Equivalent SQL (DuckDB, over a view ``block_archive``).
 ADDRESS_RECEIVED_TOTALS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
 , o2 AS (SELECT NULLIF(NULLIF(json_extract_string(o, '$.address'), 'false'), '') AS address,
                 CAST(json_extract(o, '$.value') AS BIGINT) AS value, block_time FROM outs)

@@ -190,7 +190,7 @@ def heavy_receivers(log: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("outputs") > F.lit(share * total)).select("address", "outputs")
 
 
-# Reference SQL (DuckDB, over views ``message_log`` and ``saved_offsets``).
+# Equivalent SQL (DuckDB, over views ``message_log`` and ``saved_offsets``).
 LOG_PARTITION_LAG_SQL = """
 WITH pos AS (SELECT topic, "partition", "offset", min("timestamp") AS ts
              FROM message_log GROUP BY ALL),
@@ -201,7 +201,7 @@ SELECT p.topic, p."partition", any_value(s.saved) AS saved, max(p."offset") + 1
 FROM pos p LEFT JOIN saved s USING (topic, "partition")
 GROUP BY p.topic, p."partition\""""
 
-# Reference SQL for the parsing above: one row per record position, its text,
+# Equivalent SQL for the parsing above: one row per record position, its text,
 # reason (NULL when usable) and dialect.
 MESSAGE_RECORDS_CTE = """
 pos AS (

@@ -393,7 +393,7 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(union)
 
 
-# Reference SQL (DuckDB, over a view ``block_archive``) for the upsert jobs:
+# Equivalent SQL (DuckDB, over a view ``block_archive``) for the upsert jobs:
 # the tables they leave behind.
 TX_UPSERT_SQL = "WITH " + A.ARCHIVE_OUTPUTS_CTE + """
 SELECT json_extract_string(t, '$.hash') AS tx_id, json_extract_string(t, '$.block_id') AS block_id,

@@ -39,6 +39,6 @@ def offsets_lookup(saved: DataFrame, topic: str = "tx") -> DataFrame:
     return saved.where(F.col("topic") == topic).select("partition", "offset").dropDuplicates(["partition"])
 
 
-# Reference SQL (DuckDB, over a view ``saved_offsets``).
+# Equivalent SQL (DuckDB, over a view ``saved_offsets``).
 OFFSETS_LOOKUP_SQL = """
 SELECT DISTINCT "partition", "offset" FROM saved_offsets WHERE topic = 'tx'"""

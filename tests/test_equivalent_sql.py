@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with equivalent SQL returns the same rows as DuckDB over the same tables."""
 
 import datetime
 import math
@@ -80,7 +80,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, sf, name):
+def test_matches_equivalent_sql(spark, data_dir, sf, name):
     folder = os.path.join(data_dir, sf)
     fn, sql = CASES[name]
     got = _rows(fn(spark, folder).collect())

@@ -1,4 +1,4 @@
-"""Brute-force checks of the jobs without reference SQL: chain choice, clusters, imports."""
+"""Brute-force checks of the jobs without equivalent SQL: chain choice, clusters, imports."""
 
 import os
 

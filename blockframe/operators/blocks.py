@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockframe.functions.difficulty import difficulty
-from blockframe.functions.script import input_address_col, output_address_col, script_text
+from blockframe.functions.script import (input_address_col, input_script_info, output_address_col,
+                                         output_script_info, script_text)
 
 _COINBASE_INDEX = 0xFFFFFFFF
 _ZERO_HASH = "0" * 64
@@ -74,19 +75,22 @@ def raw_inputs(blocks: DataFrame, include_coinbase: bool = False) -> DataFrame:
 
 
 def tx_outputs(blocks: DataFrame, network: str = "mainnet") -> DataFrame:
-    """Outputs whose script parses, with value, opcode text, address and original index."""
-    out = raw_outputs(blocks).withColumn("script_pub_key", script_text(F.col("script")))
-    return out.where(F.col("script_pub_key").isNotNull()).select(
-        "block_id", "tx_id", "vout", "value", "script_pub_key",
-        output_address_col(F.col("script"), network).alias("address"))
+    """Outputs whose script parses, with value, opcode text, address and original index.
+
+    Text and address come from one Python pass over each script.
+    """
+    out = raw_outputs(blocks).withColumn("info", output_script_info(F.col("script"), network))
+    return out.where(F.col("info.text").isNotNull()).select(
+        "block_id", "tx_id", "vout", "value", F.col("info.text").alias("script_pub_key"),
+        F.col("info.address").alias("address"))
 
 
 def tx_inputs(blocks: DataFrame, network: str = "mainnet") -> DataFrame:
     """Inputs of non-coinbase transactions whose script parses, with derived address."""
-    inp = raw_inputs(blocks).withColumn("script_sig", script_text(F.col("script")))
-    return inp.where(F.col("script_sig").isNotNull()).select(
+    inp = raw_inputs(blocks).withColumn("info", input_script_info(F.col("script"), network))
+    return inp.where(F.col("info.text").isNotNull()).select(
         "block_id", "tx_id", "vin", "previous_tx_hash", "output_tx_id", "sequence_no",
-        "script_sig", input_address_col(F.col("script"), network).alias("address"))
+        F.col("info.text").alias("script_sig"), F.col("info.address").alias("address"))
 
 
 def script_texts(blocks: DataFrame) -> DataFrame:

@@ -158,9 +158,10 @@ def decodable(decoded: DataFrame) -> DataFrame:
 def distinct_raw_rows(raw: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
     """Drop exact repeated ``(height, raw)`` rows without shuffling the block bytes.
 
-    Only a digest per row is shuffled to find the repeats. The few surplus
-    copies are then removed with an anti-join, broadcast when their measured
-    count is below ``broadcast_limit`` and a shuffle join otherwise. Rows are
+    Only a digest per row is shuffled to find the repeats. The ids of the
+    surplus copies are materialized once (collected and broadcast when their
+    measured count is within ``broadcast_limit``, else checkpointed and
+    shuffle-joined) and removed with an anti-join. Rows are
     told apart by ``monotonically_increasing_id``, which is reproducible only
     over a narrow plan (a scan, filters, broadcast joins): call this before
     any shuffle.
@@ -174,7 +175,11 @@ def distinct_raw_rows(raw: DataFrame, broadcast_limit: int = 100_000) -> DataFra
     n_surplus = surplus.count()
     if n_surplus == 0:
         return raw
-    side = F.broadcast(surplus) if n_surplus <= broadcast_limit else surplus
+    if n_surplus <= broadcast_limit:
+        ids = [r[0] for r in surplus.collect()]
+        side = F.broadcast(raw.sparkSession.createDataFrame([(i,) for i in ids], "_row bigint"))
+    else:
+        side = surplus.checkpoint(eager=True)
     return keyed.join(side, "_row", "left_anti").drop("_row")
 
 

@@ -45,9 +45,13 @@ def classify(log: DataFrame) -> DataFrame:
     block = F.when(F.col("topic") == "block", F.from_json("text", S.ANY_BLOCK_MESSAGE))
     rows = rows.withColumn("tx", tx).withColumn("block", block)
     msg_id = F.when(F.col("topic") == "tx", F.col("tx.hash")).otherwise(F.col("block.block_id"))
+    # A record whose id parsed is a JSON object; only the others are parsed a
+    # second time to tell text that is not JSON from an object without an id.
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(F.col("text").isNull() | ~is_object, F.lit("not_json"))
-              .when(msg_id.isNull(), F.lit("no_id")))
+              .when(F.col("text").isNull(), F.lit("not_json"))
+              .when(msg_id.isNotNull() & F.ltrim(F.col("text")).startswith("{"), F.lit(None))
+              .when(~is_object, F.lit("not_json"))
+              .otherwise(F.lit("no_id")))
     is_tx = F.col("topic") == "tx"
     current = F.when(is_tx, F.col("tx.tx_out_list").isNotNull()).otherwise(
         F.col("block.block_height").isNotNull())

@@ -145,3 +145,22 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
     latest = rows.groupBy(*key).agg(
         F.max_by(F.struct(*others), F.struct("_order", "_batch")).alias("r"))
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+def compact(spark: SparkSession, path: str, key: list[str], columns: list[str], out_path: str,
+            schema=None) -> DataFrame:
+    """Write the latest row per key of a keyed table as one batch of a new table.
+
+    Readers of the new table shuffle only the compacted rows plus whatever
+    is written after it. The old table is left in place; point readers and
+    writers at ``out_path`` once the write has finished.
+    """
+    rows = try_read(spark, path, schema)
+    if rows is None:
+        raise FileNotFoundError(path)
+    others = [c for c in columns if c not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others, "_order"), F.struct("_order", "_batch")).alias("r"))
+    flat = latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others], F.col("r._order").alias("_order"))
+    (flat.withColumn("_batch", F.lit("r000000-compacted"))
+     .repartition(*key).write.mode("overwrite").partitionBy("_batch").parquet(out_path))
+    return read_latest(spark, out_path, key, columns)

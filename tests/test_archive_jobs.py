@@ -172,3 +172,17 @@ def test_tx_table_rewrite_changes_nothing(spark, sf001):
         first = first or table
         assert table == first
     assert len(first) == txs.select("tx_id").distinct().count()
+
+
+def test_compaction_keeps_the_latest_rows(spark):
+    path = storage.run_folder(spark, "test-compact")
+    for batch, rows in enumerate([[("k", 1, 10), ("j", 1, 5)], [("k", 2, 20)], [("k", 0, 1)]]):
+        df = spark.createDataFrame(rows, "key string, v int, o int")
+        storage.write_batch(df, path, storage.batch_label(0, batch), F.col("o"), drop=("o",))
+    before = sorted(tuple(r) for r in storage.read_latest(spark, path, ["key"], ["key", "v"]).collect())
+    out = storage.run_folder(spark, "test-compacted")
+    after = sorted(tuple(r) for r in storage.compact(spark, path, ["key"], ["key", "v"], out).collect())
+    assert before == after == [("j", 1), ("k", 2)]
+    later = spark.createDataFrame([("k", 3, 15)], "key string, v int, o int")
+    storage.write_batch(later, out, storage.batch_label(1, 0), F.col("o"), drop=("o",))
+    assert dict(tuple(r) for r in storage.read_latest(spark, out, ["key"], ["key", "v"]).collect())["k"] == 2

@@ -69,10 +69,10 @@ def address_clusters(memberships: DataFrame) -> DataFrame:
     while True:
         tx_min = (edges.join(labels, "address").groupBy("tx_id")
                   .agg(F.min("label").alias("tx_label")))
-        spread = (edges.join(tx_min, "tx_id").groupBy("address")
-                  .agg(F.min("tx_label").alias("new_label")))
-        hop = labels.join(spread, "address", "left").select(
-            "address", F.least("label", F.coalesce("new_label", "label")).alias("label"))
+        # every address is in at least one transaction, and a transaction's
+        # minimum includes the address's own label, so this never rises
+        hop = (edges.join(tx_min, "tx_id").groupBy("address")
+               .agg(F.min("tx_label").alias("label")))
         parent = hop.select(F.col("address").alias("label"), F.col("label").alias("grand"))
         shortcut = hop.join(parent, "label", "left").select(
             "address", F.least("label", F.coalesce("grand", "label")).alias("label"))

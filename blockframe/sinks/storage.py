@@ -56,10 +56,20 @@ def archive_append(docs: DataFrame, path: str, width: int = DEFAULT_BUCKET_WIDTH
      .write.mode("append").partitionBy("height_bucket").parquet(path))
 
 
-def archive_read(spark: SparkSession, path: str) -> DataFrame:
+def archive_read(spark: SparkSession, path: str, lo: int | None = None, hi: int | None = None,
+                 width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Documents of the bucketed archive, optionally only heights ``lo..hi`` (inclusive).
+
+    A height range is also stated on ``height_bucket``, so only the folders
+    that can hold those heights are listed and read.
+    """
     existing = try_read(spark, path)
     if existing is None:
         return spark.createDataFrame([], "id bigint, block_json string")
+    if lo is not None:
+        existing = existing.where((F.col("height_bucket") >= lo // width) & (F.col("id") >= lo))
+    if hi is not None:
+        existing = existing.where((F.col("height_bucket") <= hi // width) & (F.col("id") <= hi))
     return existing.select("id", "block_json")
 
 

@@ -44,3 +44,15 @@ def test_decoded_headers_and_audits_stay_narrow(spark, sf001):
     plan = _plan(jobs.block_summary(spark, sf001))
     assert plan.count("MapInArrow") == 1
     assert "ReadSchema: struct<id:bigint>" in _plan(jobs.archive_audit(spark, sf001))
+
+
+def test_archive_range_prunes_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from blockframe.sinks import storage
+    path = storage.run_folder(spark, "test-range") + "/archive"
+    storage.archive_append(spark.range(0, 1000).select("id", F.lit("{}").alias("block_json")), path)
+    df = storage.archive_read(spark, path, 250, 260)
+    assert sorted(r.id for r in df.collect()) == list(range(250, 261))
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(height_bucket" in plan and "(height_bucket#" in plan

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blockframe.operators.decode import decode_blocks, distinct_raw_rows
@@ -58,12 +58,22 @@ def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, ar
     summary = import_summary(full)
     if full.isEmpty():
         return summary
-    archive_append(blocks_to_json(full), archive_path)
+    # blocks and transactions are counted while the documents are written,
+    # not by a separate pass
+    observed = Observation("archive_append")
+    counted = full.observe(observed, F.count(F.lit(1)).alias("blocks"),
+                           F.sum("block.tx_number").alias("transactions"))
+    archive_append(blocks_to_json(counted), archive_path)
     if log_path:
         elapsed_ms = int((time.time() - started) * 1000)
         (summary.select(F.current_timestamp().alias("ts"), "height", "tx_number",
                         F.lit(elapsed_ms).cast("bigint").alias("write_ms"))
          .write.mode("append").parquet(log_path))
+        totals = observed.get
+        spark.createDataFrame([(totals["blocks"], totals["transactions"])],
+                              "blocks bigint, transactions bigint").select(
+            F.current_timestamp().alias("ts"), "blocks", "transactions").write.mode("append").parquet(
+            f"{log_path}_totals")
     return summary
 
 

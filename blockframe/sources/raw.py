@@ -37,3 +37,18 @@ def hex_block_scan(spark: SparkSession, path: str) -> DataFrame:
     height = F.when(from_folder != "", from_folder).when(from_name != "", from_name)
     return files.select(height.cast("bigint").alias("height"),
                         F.when(is_hex, F.unhex(body)).alias("raw"))
+
+
+def block_file_scan(spark: SparkSession, path: str, lo: int | None = None,
+                    hi: int | None = None) -> DataFrame:
+    """Exported block files (raw bytes, one block per file) as ``(height, raw)`` rows.
+
+    The height is the ``height=<n>`` folder of a file, else the last run of
+    digits in its name; rows outside ``lo..hi`` are dropped.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    from_folder = F.regexp_extract("path", r"height=(\d+)", 1)
+    from_name = F.regexp_extract(F.regexp_extract("path", r"([^/]*)$", 1), r"(\d+)\D*$", 1)
+    height = F.when(from_folder != "", from_folder).when(from_name != "", from_name).cast("bigint")
+    rows = files.select(height.alias("height"), F.col("content").alias("raw"))
+    return raw_block_scan(rows, lo, hi).select("height", "raw")

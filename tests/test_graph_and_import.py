@@ -117,6 +117,8 @@ def test_chain_import_writes_once_and_respects_stop(spark, sf001):
     again = importer.import_blocks(spark, raw, importer.stored_ids(spark, base, arc), arc, stop=int(stop))
     assert again.count() == 0
     assert spark.read.parquet(f"{root}/log").count() == len(written)
+    totals = spark.read.parquet(f"{root}/log_totals").first()
+    assert (totals.blocks, totals.transactions) == (len(written), sum(n for _, _, n, *_ in written))
     docs = A.full_block_rows(storage.archive_read(spark, arc))
     assert sorted((r.id, r.block_id, r.tx_number) for r in docs.collect()) == \
         sorted((h, b, n) for h, b, n, *_ in written)

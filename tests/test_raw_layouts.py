@@ -79,3 +79,19 @@ def test_witness_is_left_out_of_the_id(spark):
     assert [(r.script_sig, r.address) for r in empty_script_input] == [("", None)]
     summary = blocks.block_summary(df).first()
     assert summary.header.nonce == 4294967295 and summary.difficulty == 1.0
+
+
+def test_block_files_scan_by_height(spark):
+    import os
+
+    from blockframe.sinks import storage
+    from blockframe.sources.raw import block_file_scan
+    root = storage.run_folder(spark, "test-block-files")
+    coinbase = _tx([(b"\0" * 32, 0xFFFFFFFF, b"\x03abc", 0xFFFFFFFF)], [(50, b"\x51")])
+    raw = _block([coinbase])
+    for h, body in [(7, raw), (8, raw), (9, raw[:50])]:
+        os.makedirs(f"{root}/height={h}", exist_ok=True)
+        with open(f"{root}/height={h}/block.bin", "wb") as fh:
+            fh.write(body)
+    got = sorted((r.height, bytes(r.raw)) for r in block_file_scan(spark, root, 8, 9).collect())
+    assert got == [(8, raw), (9, raw[:50])]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from blockframe import schemas as S
 from blockframe.functions.wire import document_schemas, model_to_wire, wire_to_model
-from blockframe.operators import archive as A
 from blockframe.operators import messages
 from blockframe.plans import jobs
 from blockframe.sinks import storage

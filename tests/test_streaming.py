@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from blockframe import schemas as S
 from blockframe.sinks import storage

@@ -23,7 +23,6 @@ from blockframe.functions.difficulty import difficulty
 from blockframe.schemas import DECODED_BLOCK
 from blockframe.session import bound_arrow_batches
 
-_ZERO_HASH = "00" * 32
 
 
 class TruncatedBlock(ValueError):

@@ -24,7 +24,6 @@ from blockframe.schemas import DECODED_BLOCK
 from blockframe.session import bound_arrow_batches
 
 
-
 class TruncatedBlock(ValueError):
     pass
 

@@ -186,3 +186,11 @@ def test_compaction_keeps_the_latest_rows(spark):
     later = spark.createDataFrame([("k", 3, 15)], "key string, v int, o int")
     storage.write_batch(later, out, storage.batch_label(1, 0), F.col("o"), drop=("o",))
     assert dict(tuple(r) for r in storage.read_latest(spark, out, ["key"], ["key", "v"]).collect())["k"] == 2
+
+
+def test_height_falls_back_to_id_and_unsigned_values_survive(spark):
+    rows = {r.id: r for r in A.full_block_rows(archive(spark)).collect()}
+    assert rows[1].block_height == 1 and rows[2].block_height == 2
+    assert rows[1].header.nonce == 4294967295 and rows[1].header.bits == 486604799
+    seqs = [r.sequence_no for r in A.inputs(A.transactions(archive(spark))).collect()]
+    assert seqs and set(seqs) == {4294967295}

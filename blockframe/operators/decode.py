@@ -170,11 +170,10 @@ def distinct_raw_rows(raw: DataFrame, broadcast_limit: int = 100_000) -> DataFra
                                                     F.count("*").alias("_n"))
     surplus = (digests.join(keep.where("_n > 1"), ["height", "_digest"])
                .where(F.col("_row") != F.col("_keep")).select("_row"))
-    n_surplus = surplus.count()
-    if n_surplus == 0:
+    ids = [r[0] for r in surplus.limit(broadcast_limit + 1).collect()]
+    if not ids:
         return raw
-    if n_surplus <= broadcast_limit:
-        ids = [r[0] for r in surplus.collect()]
+    if len(ids) <= broadcast_limit:
         side = F.broadcast(raw.sparkSession.createDataFrame([(i,) for i in ids], "_row bigint"))
     else:
         side = surplus.checkpoint(eager=True)

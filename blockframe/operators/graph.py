@@ -45,9 +45,11 @@ def main_chain(headers: DataFrame) -> DataFrame:
     depth = nodes.select("block_id", "height", F.col("acc").alias("depth"))
     tip = depth.orderBy(F.col("depth").desc(), F.col("height").desc(), F.col("block_id")).limit(1)
     on_main = tip.select("block_id")
+    # after level j the set holds the ancestors at distances [0, 2^(j+1)); each
+    # round adds the next, disjoint range, so no de-duplication is needed
     for level in levels:
         up = on_main.join(level, "block_id").select(F.col("jump").alias("block_id"))
-        on_main = _persist_round(on_main.unionByName(up).distinct())
+        on_main = _persist_round(on_main.unionByName(up))
     flagged = depth.join(on_main.withColumn("main", F.lit(True)), "block_id", "left")
     return flagged.select("block_id", "height", "depth",
                           F.coalesce(F.col("main"), F.lit(False)).alias("main"))

@@ -77,3 +77,16 @@ def test_ingest_rate_keeps_state_across_restarts(spark):
     got = {r.window_start.second: (r.blocks, r.transactions, r.failures, r.min_write_ms, r.max_write_ms)
            for r in ingest.read_ingest_rate(spark, f"{root}/tables").collect()}
     assert got == {0: (2, 5, 0, 5, 9), 10: (0, 0, 1, None, None)}
+
+
+def test_tail_keeps_every_record_as_text(spark):
+    root = storage.run_folder(spark, "test-tail")
+    # made-up records: a repeated position, a NULL value, bytes that are not UTF-8
+    rows = [("tx", 0, 0, _tx("t0", 1)), ("tx", 0, 0, _tx("t0", 1)), ("tx", 1, 0, None),
+            ("tx", 1, 1, b"ab\xffcd"), ("block", 0, 0, b"{}")]
+    _log(spark, f"{root}/log", rows, files=2)
+    stream = ingest.file_log(spark, f"{root}/log", max_files_per_trigger=1)
+    ingest.start_tail(stream, f"{root}/out", f"{root}/chk", trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{root}/out").collect())
+    assert len(got) == 4 and got[0][:2] == (0, 0) and got[1][:2] == (0, 0)
+    assert (1, 0, None) in got and (1, 1, "ab�cd") in got

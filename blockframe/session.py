@@ -52,7 +52,13 @@ def _package_zip() -> bytes:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``blockframe`` importable on Python workers, once per application."""
+    """Make ``blockframe`` importable on Python workers, once per application.
+
+    The package is zipped into the checkpoint folder and added with
+    ``addPyFile`` when that folder is a file system path. For remote storage
+    (``hdfs://``, ``s3a://`` and the like) nothing is shipped: the executors
+    are expected to have the package installed or passed with ``--py-files``.
+    """
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
@@ -61,7 +67,8 @@ def ship_package(spark: SparkSession) -> None:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     local = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local:
-        raise RuntimeError("install blockframe on the executors or pass it with --py-files")
+        _shipped.add(sc.applicationId)
+        return
     data = _package_zip()
     folder = os.path.join(local, "blockframe", "pkg")
     os.makedirs(folder, exist_ok=True)

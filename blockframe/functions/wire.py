@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,18 @@ def clean_lists(tx: Column) -> Column:
     return tx.withField("tx_out_list", outs).withField("tx_in_list", ins)
 
 
+def with_columns_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add expensive columns that are computed exactly once per row.
+
+    Filters on a projected column are normally pushed below the projection
+    with the column's expression substituted in, so a JSON parse would run
+    again in every filter. Producing the columns from a one-row generator
+    keeps later filters above them.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns], *[e.alias(n) for n, e in exprs.items()])
+    return df.select(F.inline(F.array(row)))
+
+
 def parse_document(block_json: Column, scripts: bool = False) -> Column:
     """Parse an archive document into a model-named ``FullBlock`` struct.
 

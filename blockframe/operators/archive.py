@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.functions.wire import clean_lists, document_reject_reason, document_valid, parse_document
+from blockframe.functions.wire import (clean_lists, document_reject_reason, document_valid, parse_document,
+                                       with_columns_once)
 
 
 def documents(archive: DataFrame, scripts: bool = False) -> DataFrame:
     """``(id, valid, block_height, block, tx)``; block_height falls back to the id."""
     doc = parse_document(F.col("block_json"), scripts)
-    parsed = archive.select("id", doc.alias("d"))
+    parsed = with_columns_once(archive.select("id", "block_json"), d=doc).drop("block_json")
     return parsed.select(
         "id", document_valid(F.col("d")).alias("valid"),
         F.coalesce(F.col("d.block.block_height"), F.col("id")).alias("block_height"),

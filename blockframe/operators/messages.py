@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockframe import schemas as S
-from blockframe.functions.wire import clean_address
+from blockframe.functions.wire import clean_address, with_columns_once
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -43,7 +43,7 @@ def classify(log: DataFrame) -> DataFrame:
     is_object = F.try_parse_json(F.col("text")).isNotNull() & F.ltrim(F.col("text")).startswith("{")
     tx = F.when(F.col("topic") == "tx", F.from_json("text", S.ANY_TX_MESSAGE))
     block = F.when(F.col("topic") == "block", F.from_json("text", S.ANY_BLOCK_MESSAGE))
-    rows = rows.withColumn("tx", tx).withColumn("block", block)
+    rows = with_columns_once(rows, tx=tx, block=block)
     msg_id = F.when(F.col("topic") == "tx", F.col("tx.hash")).otherwise(F.col("block.block_id"))
     # A record whose id parsed is a JSON object; only the others are parsed a
     # second time to tell text that is not JSON from an object without an id.

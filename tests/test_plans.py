@@ -56,3 +56,10 @@ def test_archive_range_prunes_buckets(spark):
     assert sorted(r.id for r in df.collect()) == list(range(250, 261))
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(height_bucket" in plan and "(height_bucket#" in plan
+
+
+def test_documents_and_messages_are_parsed_once(spark, sf001):
+    for job in (jobs.tx_out_detail, jobs.top_receivers, jobs.daily_chain_activity, jobs.parse_messages):
+        plan = _plan(job(spark, sf001))
+        assert plan.count("from_json(") <= 2, job.__name__
+        assert "Filter" not in plan.split("from_json(")[0].splitlines()[-1], job.__name__

@@ -32,8 +32,12 @@ def main_chain(headers: DataFrame) -> DataFrame:
         "block_id", "height", F.when(F.col("_has"), F.col("prev_hash")).alias("jump"),
         F.lit(1).cast("bigint").alias("acc"))
     nodes = _persist_round(nodes)
-    levels = [nodes.select("block_id", "jump").where(F.col("jump").isNotNull())]
-    while nodes.where(F.col("jump").isNotNull()).limit(1).count() > 0:
+    levels = []
+    while True:
+        level = nodes.select("block_id", "jump").where(F.col("jump").isNotNull())
+        if level.limit(1).count() == 0:
+            break
+        levels.append(level)
         ahead = nodes.select(F.col("block_id").alias("jump"), F.col("jump").alias("jump2"),
                              F.col("acc").alias("acc2"))
         step = nodes.join(ahead, "jump", "left")
@@ -41,7 +45,6 @@ def main_chain(headers: DataFrame) -> DataFrame:
             "block_id", "height",
             F.when(F.col("jump").isNotNull(), F.col("jump2")).alias("jump"),
             (F.col("acc") + F.coalesce(F.col("acc2"), F.lit(0))).alias("acc")))
-        levels.append(nodes.select("block_id", "jump").where(F.col("jump").isNotNull()))
     depth = nodes.select("block_id", "height", F.col("acc").alias("depth"))
     tip = depth.orderBy(F.col("depth").desc(), F.col("height").desc(), F.col("block_id")).limit(1)
     on_main = tip.select("block_id")

@@ -101,6 +101,7 @@ def test_rejected_documents_have_a_reason(spark):
 
 def test_archive_upsert_replaces_and_is_idempotent(spark):
     path = storage.run_folder(spark, "test-upsert") + "/archive"
+    # made-up documents: only their text and heights matter here
     storage.archive_append(spark.createDataFrame([(1, "a"), (2, "b"), (250, "c")],
                                                  "id bigint, block_json string"), path)
     new = spark.createDataFrame([(2, "B"), (3, "C")], "id bigint, block_json string")
@@ -113,6 +114,7 @@ def test_archive_upsert_replaces_and_is_idempotent(spark):
 
 def test_keyed_table_replay_adds_nothing(spark):
     path = storage.run_folder(spark, "test-keyed")
+    # made-up keys, values and orders
     rows = spark.createDataFrame([("k", 1, 10), ("k", 2, 20), ("j", 1, 5)], "key string, v int, o int")
     for _ in range(2):
         storage.write_batch(rows, path, storage.batch_label(0, 0), F.col("o"), drop=("o",))

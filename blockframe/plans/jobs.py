@@ -46,8 +46,11 @@ def _decoded(spark, folder):
     return decode.decoded_distinct_blocks(_raw(spark, folder))
 
 
-def _distinct_txs(spark, folder):
-    return A.distinct_transactions(A.transactions(_archive(spark, folder)))
+def _distinct_txs(spark, folder, shared=False):
+    """Transactions once per hash; ``shared`` writes them once for jobs that read them on
+    several join sides, so the de-duplicating sort is not repeated per side."""
+    txs = A.distinct_transactions(A.transactions(_archive(spark, folder)))
+    return txs.checkpoint(eager=True) if shared else txs
 
 
 # ---------------------------------------------------------------- scans
@@ -187,22 +190,22 @@ def approx_distinct_receivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.resolve_inputs(_distinct_txs(spark, folder))
+    return ledger.resolve_inputs(_distinct_txs(spark, folder, shared=True))
 
 
 def transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Fills the transfers table in a run folder and returns it."""
     path = storage.run_folder(spark, "transfers")
-    ledger.transfers(_distinct_txs(spark, folder)).write.parquet(path)
+    ledger.transfers(_distinct_txs(spark, folder, shared=True)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def unspent_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.unspent_outputs(_distinct_txs(spark, folder))
+    return ledger.unspent_outputs(_distinct_txs(spark, folder, shared=True))
 
 
 def address_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.address_balances(_distinct_txs(spark, folder))
+    return ledger.address_balances(_distinct_txs(spark, folder, shared=True))
 
 
 def address_received_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +213,7 @@ def address_received_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tx_fees(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.tx_fees(_distinct_txs(spark, folder))
+    return ledger.tx_fees(_distinct_txs(spark, folder, shared=True))
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:

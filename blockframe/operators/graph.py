@@ -58,35 +58,64 @@ def main_chain(headers: DataFrame) -> DataFrame:
                           F.coalesce(F.col("main"), F.lit(False)).alias("main"))
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of an undirected graph, as ``(node, component)``.
+
+    ``edges`` holds ``(a, b)``; the component is its smallest node. Edges with
+    a null end are ignored, self-links only name a node.
+
+    Each round contracts the graph: every node moves to the neighbour (or
+    itself) with the smallest hash, links are rewritten to the new nodes, and
+    links inside one node vanish. The hash differs per round, so the number of
+    nodes falls by a constant factor whatever their order or the graph's
+    diameter: rounds grow with the logarithm of the largest component. Every
+    join meets a table with one row per node, a shape skew handling splits.
+    """
+    return _components(edges)[0]
+
+
+def _components(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The components and how many rounds they took."""
+    pairs = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = _persist_round(pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct())
+    links = _persist_round(pairs.where("a != b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    moves = []
+    while not links.isEmpty():
+        rank = lambda c, salt=len(moves): F.struct(F.xxhash64(F.lit(salt), c).alias("h"), F.col(c).alias("n"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        best = both.groupBy("a").agg(F.min(rank("b")).alias("r"))
+        moved = _persist_round(best.select("a", F.least("r", rank("a"))["n"].alias("to")))
+        half = links.join(moved, "a").select(F.col("to").alias("a2"), F.col("b").alias("a"))
+        ends = half.join(moved, "a").select("a2", F.col("to").alias("b2")).where("a2 != b2")
+        links = _persist_round(ends.select(F.least("a2", "b2").alias("a"),
+                                           F.greatest("a2", "b2").alias("b")).distinct())
+        moves.append(moved)
+    if not moves:
+        return nodes.select(F.col("a").alias("node"), F.col("a").alias("component")), 0
+    # undo the contraction: a node's final place is the final place of where it moved
+    place = moves[-1]
+    for moved in reversed(moves[:-1]):
+        later = place.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        place = _persist_round(moved.join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to")))
+    smallest = _persist_round(place.groupBy("to").agg(F.min("a").alias("component")))
+    found = place.join(smallest, "to").select("a", "component")
+    return nodes.join(found, "a", "left").select(
+        F.col("a").alias("node"), F.coalesce("component", "a").alias("component")), len(moves)
+
+
 def address_clusters(memberships: DataFrame) -> DataFrame:
     """Connected components of addresses that share a transaction's inputs.
 
     ``memberships`` holds ``(tx_id, address)``: one row per input address of a
-    transaction. Rather than pairing addresses, each round lets every
-    transaction take the smallest label among its addresses and every address
-    the smallest label among its transactions, then shortcuts labels through
-    their own labels. Joins are on the address, where a hot address meets a
-    table with one row per address, a shape adaptive skew handling splits.
+    transaction. Rather than pairing addresses, each one is linked to the
+    smallest address of its transaction.
     """
-    edges = _persist_round(memberships.where(F.col("address").isNotNull()).distinct())
-    labels = _persist_round(edges.select("address").distinct()
-                            .withColumn("label", F.col("address")))
-    while True:
-        tx_min = (edges.join(labels, "address").groupBy("tx_id")
-                  .agg(F.min("label").alias("tx_label")))
-        # every address is in at least one transaction, and a transaction's
-        # minimum includes the address's own label, so this never rises
-        hop = (edges.join(tx_min, "tx_id").groupBy("address")
-               .agg(F.min("tx_label").alias("label")))
-        parent = hop.select(F.col("address").alias("label"), F.col("label").alias("grand"))
-        shortcut = hop.join(parent, "label", "left").select(
-            "address", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        shortcut = _persist_round(shortcut)
-        changed = shortcut.join(labels.withColumnRenamed("label", "old"), "address") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = shortcut
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select("address", F.col("label").alias("cluster"),
-                                              "cluster_size")
+    rows = _persist_round(memberships.where(F.col("address").isNotNull()).distinct())
+    first = rows.groupBy("tx_id").agg(F.min("address").alias("b"))
+    links = rows.join(first, "tx_id").select(
+        F.col("address").alias("a"), "b")
+    labels = _persist_round(connected_components(links))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("address"),
+                                                  F.col("component").alias("cluster"), "cluster_size")

@@ -3,8 +3,7 @@
 Decoding, script text, addresses and JSON display run in Python workers,
 which must be able to import ``blockframe``. On a cluster, install the
 package on the executors or pass it with ``--py-files``; ``ship_package``
-does the latter at run time when the checkpoint folder is a file system the
-driver can write to directly.
+does the latter at run time.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -54,28 +54,18 @@ def _package_zip() -> bytes:
 def ship_package(spark: SparkSession) -> None:
     """Make ``blockframe`` importable on Python workers, once per application.
 
-    The package is zipped into the checkpoint folder and added with
-    ``addPyFile`` when that folder is a file system path. For remote storage
-    (``hdfs://``, ``s3a://`` and the like) nothing is shipped: the executors
-    are expected to have the package installed or passed with ``--py-files``.
+    The package is zipped into the folder from which Spark's driver serves
+    added files, and executors fetch it from there whatever storage the
+    tables are on.
     """
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        _shipped.add(sc.applicationId)
-        return
     data = _package_zip()
-    folder = os.path.join(local, "blockframe", "pkg")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"blockframe-{hashlib.sha256(data).hexdigest()[:16]}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as fh:
-            fh.write(data)
+    name = f"blockframe-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    path = os.path.join(tempfile.mkdtemp(prefix="blockframe-pkg-"), name)
+    with open(path, "wb") as fh:
+        fh.write(data)
     sc.addPyFile(path)
     _shipped.add(sc.applicationId)
 

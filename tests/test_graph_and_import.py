@@ -1,6 +1,7 @@
 """Brute-force checks of the jobs without equivalent SQL: chain choice, clusters, imports."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -133,3 +134,14 @@ def test_block_rewards_pay_the_coinbase(spark, sf001):
         F.sum("value").alias("reward"), F.min_by("address", F.when(F.col("address").isNotNull(), F.col("vout")))
         .alias("payee"))
     assert rewards == {r.block_id: (r.reward, r.payee) for r in cb.collect()}
+
+
+def test_components_of_a_long_path_take_few_rounds(spark):
+    rng = random.Random(3)
+    order = list(range(4096))
+    rng.shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(5000, 5000), (None, 7), (6001, 6000)], "a long, b long")
+    found, rounds = graph._components(links)
+    got = {r.node: r.component for r in found.collect()}
+    assert got == {**{n: 0 for n in order}, 5000: 5000, 6000: 6000, 6001: 6000}
+    assert rounds <= 24

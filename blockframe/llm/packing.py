@@ -12,8 +12,10 @@ once its waste shows that it can't beat the incumbent.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,14 +26,32 @@ from pyspark.sql import functions as F
 from blockframe.session import bound_arrow_batches, ship_package
 from blockframe.sinks.storage import run_folder
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+
+
+PARTS = re.compile(rb"[a-z\x80-\xff]+|[^a-z\x80-\xff]+")
+
+
+def _parts(word: bytes) -> list[bytes]:
+    """Runs of letters and of other characters, between which the tokenizer always cuts.
+
+    Words with an apostrophe, special tokens or non-ASCII characters other than
+    letters stay whole, as the tokenizer has rules of its own for them.
+    """
+    if b"'" in word or b"<|" in word:
+        return [word]
+    parts = PARTS.findall(word)
+    if not word.isascii() and not all(p.isascii() or p.decode("utf-8", "replace").isalpha() for p in parts):
+        return [word]
+    return parts
 
 
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words across white space.
 
-    A word's ids don't depend on its neighbours, so each distinct word is
-    encoded once and texts are put together from the stored ids.
+    The ids of a word, or of its runs of letters, don't depend on what stands
+    beside them. So each distinct run is encoded once, and texts are put
+    together from the stored ids.
     """
 
     def __init__(self, path: str):
@@ -44,14 +64,23 @@ class WordEncoder:
         """Little-endian unsigned 32-bit ids of each UTF-8 text."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        split = [x.split() for x in texts]
-        new = list(set().union(*split) - self.known.keys())
+        # the tokenizer lower-cases anyway; only its special tokens are told apart by case
+        split = [(x if b"<|" in x else x.lower()).split() for x in texts]
+        parts = {w: _parts(w) for w in set().union(*split)}
+        new = list(set().union(*parts.values()) - self.known.keys())
         for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+            some = new[i:i + 10_000]
+            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, found))
+        known = self.known
+        ids = {w: known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for w, p in parts.items()}
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, end_id: int = 1) -> DataFrame:
@@ -67,7 +96,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, en
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches):
-        encoder = WordEncoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
             rows = []
             texts = [x or b"" for x in batch.column(1).to_pylist()]
@@ -136,7 +165,7 @@ def fillings(sizes: list[int], counts: dict[int, int], room: int, most: int = 3)
     return [found[w] for w in sorted(found)]
 
 
-def pack(sizes: list[int], capacity: int, effort: int = 20_000) -> list[list[int]]:
+def pack(sizes: list[int], capacity: int, effort: int = 4_000) -> list[list[int]]:
     """Sizes grouped into as few sequences as found; always complete.
 
     The search for something better than best-fit ends when the token count

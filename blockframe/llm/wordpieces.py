@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 SPACED = re.compile(r" *[^ \n]+| +|\n")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 class PieceModel:
@@ -46,6 +47,7 @@ class PieceModel:
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.text.append(piece.replace(MARK, " ").encode())
         self.longest = max(map(len, self.ids), default=1)
+        self.joined = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -91,8 +93,7 @@ class PieceModel:
         """Encode distinct words with at most one mark, sorted, sharing the steps of common prefixes."""
         last = [""]  # last[i]: final piece of the encoding of the first i characters
         previous = ""
-        for spaced in sorted(words):
-            word = spaced.replace(" ", MARK)
+        for word in sorted(words):
             same = len(os.path.commonprefix([previous, word]))
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
@@ -105,31 +106,45 @@ class PieceModel:
             while at:
                 pieces.append(last[at])
                 at -= len(last[at])
-            self.known[spaced] = self._piece_ids(pieces[::-1])
+            self.known[word] = self._piece_ids(pieces[::-1])
             previous = word
 
+    def _parts(self, word: str) -> list[str]:
+        """Cut a word between characters that no piece holds side by side: nothing merges across."""
+        joined, at, parts = self.joined, 0, []
+        for i in range(1, len(word)):
+            if word[i - 1:i + 1] not in joined:
+                parts.append(word[at:i])
+                at = i
+        parts.append(word[at:])
+        return parts
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if len(self.known) > CACHED_WORDS:
-            self.known, self.follows = {}, {}
+            self.known = {}
+        if len(self.follows) > CACHED_WORDS:
+            self.follows = {}
         split = [SPACED.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
-        new = set().union(*split) - self.known.keys()
-        runs = {w for w in new if w.startswith("  ")}  # their spaces merge last, so prefixes say little
+        parts = {w: self._parts(w.replace(" ", MARK)) for w in set().union(*split)}
+        new = set().union(*parts.values()) - self.known.keys()
+        runs = {w for w in new if w.startswith(MARK * 2)}  # their marks merge last, so prefixes say little
         self._learn(new - runs)
         for word in runs:
-            self.known[word] = self._piece_ids(self.merge(word.replace(" ", MARK)))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+            self.known[word] = self._piece_ids(self.merge(word))
+        known = self.known
+        ids = {w: known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for w, p in parts.items()}
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.text.__getitem__, ids.tolist()))
         return text.removeprefix(b" ").decode("utf-8", "replace")
 
 
-def _model(path: str | None, made: list[PieceModel]) -> PieceModel:
-    if not made:
-        made.append(PieceModel(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
-    return made[0]
+@lru_cache(maxsize=1)
+def _model(path: str | None) -> PieceModel:
+    """One model per worker process, so that later tasks know the words of earlier ones."""
+    return PieceModel(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 def encode(text: Column, model: str | None = None) -> Column:
@@ -138,11 +153,9 @@ def encode(text: Column, model: str | None = None) -> Column:
     ``model`` is the path of a pair-merging model on every executor
     (``piece_bpe_32k.model`` in ``$TOKENIZER_DIR`` by default).
     """
-    made: list[PieceModel] = []
-
     @F.pandas_udf("array<int>")
     def udf(texts: pd.Series) -> pd.Series:
-        found = _model(model, made).encode([t or "" for t in texts])
+        found = _model(model).encode([t or "" for t in texts])
         return pd.Series([np.frombuffer(x, dtype="<i4") for x in found], dtype=object)
 
     return udf(text)
@@ -150,10 +163,8 @@ def encode(text: Column, model: str | None = None) -> Column:
 
 def decode(ids: Column, model: str | None = None) -> Column:
     """The text of piece ids; a space mark in the original comes back as a space. Null stays null."""
-    made: list[PieceModel] = []
-
     @F.pandas_udf("string")
     def udf(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda x: None if x is None else _model(model, made).decode(x))
+        return rows.map(lambda x: None if x is None else _model(model).decode(x))
 
     return udf(ids)

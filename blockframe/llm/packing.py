@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from functools import lru_cache
@@ -65,15 +66,17 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         # the tokenizer lower-cases anyway; only its special tokens are told apart by case
-        split = [(x if b"<|" in x else x.lower()).split() for x in texts]
-        parts = {w: _parts(w) for w in set().union(*split)}
-        new = list(set().union(*parts.values()) - self.known.keys())
+        split = [[w if b"<|" in w else w.lower() for w in x.split()] if b"<|" in x else x.lower().split() for x in texts]
+        words = set().union(*split)
+        mixed = {w: _parts(w) for w in words if not w.isalpha()}
+        new = list(words.difference(mixed, self.known).union(*mixed.values()).difference(self.known))
         for i in range(0, len(new), 10_000):
             some = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, found))
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
+            self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(some, found))
         known = self.known
-        ids = {w: known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for w, p in parts.items()}
+        ids = {w: known[w] for w in words.difference(mixed)}
+        ids.update((w, b"".join([known[x] for x in p])) for w, p in mixed.items())
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 

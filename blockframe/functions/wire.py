@@ -12,6 +12,7 @@ that differ (``hash``/``tx_id``, ``version``/``version_no``,
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,13 +80,33 @@ def with_columns_once(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select(F.inline(F.array(row)))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def strict_json(text: Column, schema: T.DataType) -> Column:
+    """The one JSON value that ``text`` holds, as ``schema``; NULL if it holds none, several or more than that.
+
+    Spark's parser stops after the first value and by default takes single
+    quotes and ``NaN``. Parsed as the first of two list elements, trailing text
+    shows, and white space around the value does no harm.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(values) == 2, values[0])
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value of any kind; never NULL."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    return F.coalesce(F.size(values) == 2, F.lit(False))
+
+
 def parse_document(block_json: Column, scripts: bool = False) -> Column:
     """Parse an archive document into a model-named ``FullBlock`` struct.
 
-    Non-JSON text yields a struct of NULLs; use ``document_valid`` to tell.
+    Non-JSON text yields NULL; use ``document_valid`` to tell.
     """
     wire, model = document_schemas(scripts)
-    return wire_to_model(F.from_json(block_json, wire), model)
+    return wire_to_model(strict_json(block_json, wire), model)
 
 
 def document_valid(doc: Column) -> Column:
@@ -95,7 +116,7 @@ def document_valid(doc: Column) -> Column:
 
 def document_reject_reason(block_json: Column, doc: Column) -> Column:
     """Why a document is unusable, or NULL when it is fine."""
-    return (F.when(F.try_parse_json(block_json).isNull(), F.lit("not_json"))
+    return (F.when(~is_json(block_json), F.lit("not_json"))
             .when(doc["block"]["block_id"].isNull(), F.lit("no_block_id"))
             .when(doc["block"]["header"]["hash"].isNull(), F.lit("no_header_hash"))
             .when(doc["tx"].isNull(), F.lit("no_tx_list")))
@@ -115,7 +136,9 @@ def _pretty(text: str | None) -> str | None:
         value = json.loads(text)
     except ValueError:
         return None
-    return json.dumps(value, indent=2, separators=(",", " : "), ensure_ascii=False)
+    pretty = json.dumps(value, indent=2, separators=(",", " : "), ensure_ascii=False)
+    # half of a surrogate pair is no character, so it stays an escape
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", pretty)
 
 
 @F.arrow_udf(T.StringType())

@@ -80,6 +80,19 @@ class WordEncoder:
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
+def portions(texts: list, size: int = 8_000_000):
+    """Consecutive texts of about ``size`` characters together, to bound the memory that their words take."""
+    some, total = [], 0
+    for text in texts:
+        some.append(text)
+        total += len(text)
+        if total >= size:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
     """One encoder per worker process, so that later tasks know the words of earlier ones."""
@@ -103,7 +116,8 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, en
         for batch in batches:
             rows = []
             texts = [x or b"" for x in batch.column(1).to_pylist()]
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+            coded = (ids for some in portions(texts) for ids in encoder.encode(some))
+            for doc, ids in zip(batch.column(0).to_pylist(), coded):
                 ids += end
                 for i in range(0, len(ids), 4 * length):
                     part = ids[i:i + 4 * length]

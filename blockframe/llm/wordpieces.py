@@ -24,9 +24,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blockframe.llm.packing import portions
+
 MARK = "▁"
 SPACED = re.compile(r" *[^ \n]+| +|\n")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 
 
 class PieceModel:
@@ -97,7 +99,7 @@ class PieceModel:
             same = len(os.path.commonprefix([previous, word]))
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
                     piece = word[start:end]
                     if (end - start == 1 or piece in self.ids) and self._fits(last[start], piece):
                         last.append(piece)
@@ -111,6 +113,8 @@ class PieceModel:
 
     def _parts(self, word: str) -> list[str]:
         """Cut a word between characters that no piece holds side by side: nothing merges across."""
+        if word.isascii() and word.isalpha() or word[0] == MARK and word[1:].isalpha():
+            return [word]
         joined, at, parts = self.joined, 0, []
         for i in range(1, len(word)):
             if word[i - 1:i + 1] not in joined:
@@ -155,7 +159,7 @@ def encode(text: Column, model: str | None = None) -> Column:
     """
     @F.pandas_udf("array<int>")
     def udf(texts: pd.Series) -> pd.Series:
-        found = _model(model).encode([t or "" for t in texts])
+        found = [x for some in portions([t or "" for t in texts]) for x in _model(model).encode(some)]
         return pd.Series([np.frombuffer(x, dtype="<i4") for x in found], dtype=object)
 
     return udf(text)

@@ -22,6 +22,7 @@ from blockframe.functions import bytes as B
 from blockframe.functions.difficulty import difficulty
 from blockframe.schemas import DECODED_BLOCK
 from blockframe.session import bound_arrow_batches
+from blockframe.sinks.storage import run_folder
 
 
 class TruncatedBlock(ValueError):
@@ -153,13 +154,12 @@ def decodable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull())
 
 
-def distinct_raw_rows(raw: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+def distinct_raw_rows(raw: DataFrame) -> DataFrame:
     """Drop exact repeated ``(height, raw)`` rows without shuffling the block bytes.
 
     Only a digest per row is shuffled to find the repeats. The ids of the
-    surplus copies are materialized once (collected and broadcast when their
-    measured count is within ``broadcast_limit``, else checkpointed and
-    shuffle-joined) and removed with an anti-join. Rows are
+    surplus copies are written once, so that Spark knows their size when it
+    chooses how to remove them with an anti-join. Rows are
     told apart by ``monotonically_increasing_id``, which is reproducible only
     over a narrow plan (a scan, filters, broadcast joins): call this before
     any shuffle.
@@ -170,13 +170,9 @@ def distinct_raw_rows(raw: DataFrame, broadcast_limit: int = 100_000) -> DataFra
                                                     F.count("*").alias("_n"))
     surplus = (digests.join(keep.where("_n > 1"), ["height", "_digest"])
                .where(F.col("_row") != F.col("_keep")).select("_row"))
-    ids = [r[0] for r in surplus.limit(broadcast_limit + 1).collect()]
-    if not ids:
-        return raw
-    if len(ids) <= broadcast_limit:
-        side = F.broadcast(raw.sparkSession.createDataFrame([(i,) for i in ids], "_row bigint"))
-    else:
-        side = surplus.checkpoint(eager=True)
+    path = run_folder(raw.sparkSession, "surplus-rows")
+    surplus.write.parquet(path)
+    side = raw.sparkSession.read.schema("_row bigint").parquet(path)
     return keyed.join(side, "_row", "left_anti").drop("_row")
 
 

@@ -44,9 +44,10 @@ def spent_flags(distinct_txs: DataFrame) -> DataFrame:
 
 def unspent_outputs(distinct_txs: DataFrame) -> DataFrame:
     outs = outputs(distinct_txs)
-    refs = inputs(distinct_txs).select(F.col("previous_tx_hash").alias("tx_id"),
-                                       F.col("output_tx_id").cast("int").alias("vout"))
-    return (outs.join(refs, ["tx_id", "vout"], "left_anti")
+    refs = inputs(distinct_txs).select(F.col("previous_tx_hash").alias("ref_tx"),
+                                       F.col("output_tx_id").alias("ref_vout"))
+    return (outs.join(refs, (F.col("tx_id") == F.col("ref_tx"))
+                      & (F.col("vout").cast("bigint") == F.col("ref_vout")), "left_anti")
             .select("tx_id", "vout", "value", "address", "block_time"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockframe import schemas as S
-from blockframe.functions.wire import clean_address, with_columns_once
+from blockframe.functions.wire import clean_address, is_json, strict_json, with_columns_once
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -40,17 +40,17 @@ def classify(log: DataFrame) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     rows = log.withColumn("text", text)
-    is_object = F.try_parse_json(F.col("text")).isNotNull() & F.ltrim(F.col("text")).startswith("{")
-    tx = F.when(F.col("topic") == "tx", F.from_json("text", S.ANY_TX_MESSAGE))
-    block = F.when(F.col("topic") == "block", F.from_json("text", S.ANY_BLOCK_MESSAGE))
+    braced = F.col("text").rlike(r"^[ \t\r\n]*\{")
+    tx = F.when(F.col("topic") == "tx", strict_json(F.col("text"), S.ANY_TX_MESSAGE))
+    block = F.when(F.col("topic") == "block", strict_json(F.col("text"), S.ANY_BLOCK_MESSAGE))
     rows = with_columns_once(rows, tx=tx, block=block)
     msg_id = F.when(F.col("topic") == "tx", F.col("tx.hash")).otherwise(F.col("block.block_id"))
     # A record whose id parsed is a JSON object; only the others are parsed a
     # second time to tell text that is not JSON from an object without an id.
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.col("text").isNull(), F.lit("not_json"))
-              .when(msg_id.isNotNull() & F.ltrim(F.col("text")).startswith("{"), F.lit(None))
-              .when(~is_object, F.lit("not_json"))
+              .when(msg_id.isNotNull() & braced, F.lit(None))
+              .when(~(braced & is_json(F.col("text"))), F.lit("not_json"))
               .otherwise(F.lit("no_id")))
     is_tx = F.col("topic") == "tx"
     current = F.when(is_tx, F.col("tx.tx_out_list").isNotNull()).otherwise(
@@ -163,10 +163,9 @@ def replayed_messages(log: DataFrame) -> DataFrame:
 
 def log_partition_lag(log: DataFrame, saved: DataFrame) -> DataFrame:
     """Per topic partition in the log: saved position, end offset, pending records, oldest pending."""
-    from blockframe.sources.log import small_side
     positions = distinct_positions(log.select(*POSITION, "timestamp"))
     saved_one = saved.dropDuplicates(["topic", "partition"]).withColumnRenamed("offset", "saved")
-    joined = positions.join(small_side(saved_one), ["topic", "partition"], "left")
+    joined = positions.join(saved_one, ["topic", "partition"], "left")
     pending = F.col("saved").isNull() | (F.col("offset") >= F.col("saved"))
     return joined.groupBy("topic", "partition").agg(
         F.first("saved", ignorenulls=True).alias("saved"),

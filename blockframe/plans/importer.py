@@ -20,21 +20,14 @@ from blockframe.operators.fullblock import blocks_to_json, full_blocks, import_s
 from blockframe.sinks.storage import archive_append, archive_read
 
 
-STORED_IDS_BROADCAST_ROWS = 5_000_000
-
-
 def candidate_raw(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None) -> DataFrame:
     """Distinct raw rows at heights up to ``stop`` (inclusive) that are not stored yet.
 
-    Stored ids (one per height) are broadcast when their count allows, so the
-    block bytes are never shuffled and repeats are dropped after the
-    anti-join. Beyond that bound the repeats are dropped first, on the narrow
-    scan where row numbering is reproducible, and the anti-join shuffles.
+    Repeats are dropped first, on the narrow scan where row numbering is
+    reproducible. Spark chooses how to join the stored ids by their size.
     """
     rows = raw if stop is None else raw.where(F.col("height") <= stop)
     ids = stored_ids.select(F.col("id").alias("height")).distinct()
-    if ids.count() <= STORED_IDS_BROADCAST_ROWS:
-        return distinct_raw_rows(rows.join(F.broadcast(ids), "height", "left_anti"))
     return distinct_raw_rows(rows).join(ids, "height", "left_anti")
 
 

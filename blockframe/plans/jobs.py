@@ -301,7 +301,7 @@ def tx_upsert(spark: SparkSession, folder: str) -> DataFrame:
     storage.write_batch(rows, path, storage.batch_label(0, 0),
                         F.struct(F.col("id"), F.col("tx_pos")), drop=("id", "tx_pos"))
     return storage.read_latest(spark, path, ["tx_id"], ["tx_id", "block_id", "block_time",
-                                                        "version_no", "lock_time", "n_in", "n_out"])
+                                                        "version_no", "lock_time", "n_in", "n_out"], empty=rows.schema)
 
 
 def block_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +314,7 @@ def block_upsert(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("block.header").alias("header"), "id")
     storage.write_batch(rows, path, storage.batch_label(0, 0), F.col("id"), drop=("id",))
     return storage.read_latest(spark, path, ["block_id"],
-                               ["block_id", "block_height", "tx_number", "difficulty", "header"])
+                               ["block_id", "block_height", "tx_number", "difficulty", "header"], empty=rows.schema)
 
 
 def tx_out_detail_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +328,7 @@ def tx_out_detail_upsert(spark: SparkSession, folder: str) -> DataFrame:
     for batch in range(2):
         storage.write_batch(rows, path, storage.batch_label(0, batch), F.col("height"),
                             drop=("height",))
-    return storage.read_latest(spark, path, ["id"], ["id", "tx_id", "amount", "receiver", "when"])
+    return storage.read_latest(spark, path, ["id"], ["id", "tx_id", "amount", "receiver", "when"], empty=rows.schema)
 
 
 # ---------------------------------------------------------------- exports, messages, catalog

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 DEFAULT_BUCKET_WIDTH = 100
@@ -146,10 +147,15 @@ def write_batch(rows: DataFrame, path: str, label: str, order: Column,
 
 
 def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
-                schema=None) -> DataFrame:
-    """Latest row per key across all batches, by ``(_order, _batch)``."""
+                schema=None, empty: StructType | None = None) -> DataFrame:
+    """Latest row per key across all batches, by ``(_order, _batch)``.
+
+    ``empty`` names the columns of a table to which no row has been written yet.
+    """
     rows = try_read(spark, path, schema)
     if rows is None:
+        if empty is not None:
+            return spark.createDataFrame([], empty).select(*key, *[c for c in columns if c not in key])
         raise FileNotFoundError(path)
     others = [c for c in columns if c not in key]
     latest = rows.groupBy(*key).agg(

@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 
 from blockframe.operators.messages import utf8_text
 
-# Saved positions have one row per topic partition; a topic has a handful of
-# partitions, so this bound is generous. Beyond it the join shuffles instead.
-SMALL_TABLE_ROWS = 100_000
-
-
-def small_side(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small."""
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def log_range_read(log: DataFrame, topic: str = "tx", partition: int = 0,
                    start: int | None = None, until: int | None = None) -> DataFrame:

@@ -153,9 +153,10 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     spread = spread.repartition("block", F.shiftrightunsigned("key", BITS - width))
 
     def join(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        held = list(batches)
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         block = table["block"].to_numpy()
         keys = table["key"].to_numpy().view(np.uint64)
         rep = table["rep"].to_numpy()

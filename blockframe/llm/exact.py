@@ -39,9 +39,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     heads = rows.select(*first).groupBy("size", "run").count().where("count > 1")
     heads.select("size", "run", F.monotonically_increasing_id().alias("part")).write.parquet(f"{root}/heads")
     heads = spark.read.parquet(f"{root}/heads")
-    # documents that are alone after the first run are done; of the others the rest of the text is kept
+    # Documents that are alone after the first run are done; of the others the rest of the text is kept.
+    # The table of groups grows with the input, so it is merged, never broadcast, whatever its size here.
     split = rows.select("doc_id", F.sha2("t", 256).alias("text_sha256"), *first,
-                        F.expr(f"substring(t, {width + 1})").alias("rest")).join(heads, ["size", "run"], "left")
+                        F.expr(f"substring(t, {width + 1})").alias("rest")).join(heads.hint("merge"), ["size", "run"], "left")
     (split.select("doc_id", "text_sha256", "part", F.when(F.col("part").isNotNull(), F.col("rest")).alias("rest"),
                   F.monotonically_increasing_id().alias("row")).write.parquet(f"{root}/0"))
     stored = spark.read.parquet(f"{root}/0")

@@ -91,12 +91,13 @@ def strict_json(text: Column, schema: T.DataType) -> Column:
     shows, and white space around the value does no harm.
     """
     values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.size(values) == 2, values[0])
+    # through a one-element list, so that the parse stands in the plan once
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 2, v[0]))[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind; never NULL."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    values = F.variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",{}]"))), "$", "array<variant>")
     return F.coalesce(F.size(values) == 2, F.lit(False))
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockframe import schemas as S
+from blockframe.operators.archive import valid_documents
+from blockframe.operators.fullblock import import_summary
 from blockframe.plans import importer
+from blockframe.sinks.storage import archive_read
 
 
 def raw_block_files(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -17,19 +20,23 @@ def raw_block_files(spark: SparkSession, path: str, max_files_per_trigger: int =
 
 
 def start_follow(spark: SparkSession, stream: DataFrame, base_archive: DataFrame | None,
-                 archive_path: str, checkpoint: str, summary_path: str,
+                 archive_path: str, checkpoint: str, rejects_path: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Archive each arriving height not stored yet, one import per micro-batch.
 
     Stored ids are re-read every trigger, so a height stored initially or by
     an earlier trigger is never rewritten. A replayed batch finds its heights
-    already stored and writes nothing again.
+    already stored and writes nothing again. What was archived is read from
+    the archive itself (``followed_blocks``), so no stop can leave it out.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ids = importer.stored_ids(spark, base_archive, archive_path)
-        out = importer.import_blocks(spark, batch, ids, archive_path,
-                                     rejects_path=f"{summary_path}_rejects")
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(summary_path)
+        importer.import_blocks(spark, batch, ids, archive_path, rejects_path=rejects_path)
 
     return (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def followed_blocks(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Summary of every block that the stream has archived, as the import returns it."""
+    return import_summary(valid_documents(archive_read(spark, archive_path)).withColumnRenamed("id", "height"))

@@ -2,6 +2,7 @@
 
 import json
 
+from pyspark.sql import functions as F
 
 from blockframe import schemas as S
 from blockframe.sinks import storage
@@ -90,3 +91,20 @@ def test_tail_keeps_every_record_as_text(spark):
     got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{root}/out").collect())
     assert len(got) == 4 and got[0][:2] == (0, 0) and got[1][:2] == (0, 0)
     assert (1, 0, None) in got and (1, 1, "ab�cd") in got
+
+
+def test_blocks_archived_before_a_stop_are_in_the_result(spark, sf001):
+    from blockframe.plans import importer, jobs
+    from blockframe.sinks import storage
+    from blockframe.streaming import blocks
+    root = storage.run_folder(spark, "test-follow")
+    raw, base = jobs._raw(spark, sf001), jobs._archive(spark, sf001)
+    raw.write.parquet(f"{root}/raw")
+    # as if the stream had stopped right after the archive was written, before its own commit
+    low = raw.agg(F.percentile("height", 0.5)).first()[0]
+    importer.import_blocks(spark, raw.where(F.col("height") <= low), base.select("id"), f"{root}/archive")
+    assert blocks.followed_blocks(spark, f"{root}/archive").count() > 0
+    stream = blocks.raw_block_files(spark, f"{root}/raw")
+    blocks.start_follow(spark, stream, base, f"{root}/archive", f"{root}/chk", f"{root}/rejects").awaitTermination()
+    got = sorted(tuple(r) for r in blocks.followed_blocks(spark, f"{root}/archive").collect())
+    assert got == sorted(tuple(r) for r in jobs.chain_import(spark, sf001).collect())

@@ -16,6 +16,7 @@ import re
 import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -80,7 +81,7 @@ class WordEncoder:
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
-def portions(texts: list, size: int = 8_000_000):
+def portions(texts: Iterable, size: int = 8_000_000):
     """Consecutive texts of about ``size`` characters together, to bound the memory that their words take."""
     some, total = [], 0
     for text in texts:

@@ -61,10 +61,8 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether decoding gives the text back."""
     ship_package(spark)
     bound_arrow_batches(spark)
-    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("ids", wordpieces.encode(F.col("text")))
-    same = wordpieces.decode(F.col("ids")) == F.replace("text", F.lit(wordpieces.MARK), F.lit(" "))
-    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", same.alias("round_trip"))
+    coded = _table(spark, folder, "documents").select("doc_id", wordpieces.encode(F.col("text")).alias("c"))
+    return coded.select("doc_id", F.size("c.ids").alias("n_pieces"), "c.ids", "c.round_trip")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

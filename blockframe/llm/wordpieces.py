@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -151,16 +152,32 @@ def _model(path: str | None) -> PieceModel:
     return PieceModel(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+PORTION = 1_000_000  # characters whose words are held at once
+
+
+def _coded(texts: pa.Array, model: PieceModel) -> tuple[pa.Array, pa.Array]:
+    """The ids of each text, and whether they decode to it."""
+    data, sizes, same = [], [0], []
+    for some in portions((t.as_py() or "" for t in texts), PORTION):
+        for text, ids in zip(some, model.encode(some)):
+            data.append(ids)
+            sizes.append(len(ids) // 4)
+            same.append(model.decode(np.frombuffer(ids, dtype="<i4")) == text.replace(MARK, " "))
+    values = pa.array(np.frombuffer(b"".join(data), dtype="<i4"), pa.int32())
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values), pa.array(same, pa.bool_())
+
+
 def encode(text: Column, model: str | None = None) -> Column:
-    """Piece ids of each whole text as ``array<int>``; null and empty texts have none.
+    """Piece ids of each whole text and a check: ``struct<ids: array<int>, round_trip: boolean>``.
 
-    ``model`` is the path of a pair-merging model on every executor
-    (``piece_bpe_32k.model`` in ``$TOKENIZER_DIR`` by default).
+    ``round_trip`` tells whether decoding the ids gives the text back, with
+    space marks as spaces. Null and empty texts have no ids. ``model`` is the
+    path of a pair-merging model on every executor (``piece_bpe_32k.model`` in
+    ``$TOKENIZER_DIR`` by default).
     """
-    @F.pandas_udf("array<int>")
-    def udf(texts: pd.Series) -> pd.Series:
-        found = [x for some in portions([t or "" for t in texts]) for x in _model(model).encode(some)]
-        return pd.Series([np.frombuffer(x, dtype="<i4") for x in found], dtype=object)
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+    def udf(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_coded(texts, _model(model)), ["ids", "round_trip"])
 
     return udf(text)
 

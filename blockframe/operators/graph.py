@@ -104,8 +104,8 @@ def _components(edges: DataFrame) -> tuple[DataFrame, int]:
         F.col("a").alias("node"), F.coalesce("component", "a").alias("component")), len(moves)
 
 
-def address_clusters(memberships: DataFrame) -> DataFrame:
-    """Connected components of addresses that share a transaction's inputs.
+def address_owners(memberships: DataFrame) -> DataFrame:
+    """``(node, component)``: addresses that share a transaction's inputs are connected.
 
     ``memberships`` holds ``(tx_id, address)``: one row per input address of a
     transaction. Rather than pairing addresses, each one is linked to the
@@ -115,7 +115,12 @@ def address_clusters(memberships: DataFrame) -> DataFrame:
     first = rows.groupBy("tx_id").agg(F.min("address").alias("b"))
     links = rows.join(first, "tx_id").select(
         F.col("address").alias("a"), "b")
-    labels = _persist_round(connected_components(links))
+    return connected_components(links)
+
+
+def address_clusters(memberships: DataFrame) -> DataFrame:
+    """Every address of ``memberships`` with its cluster and the cluster's size."""
+    labels = _persist_round(address_owners(memberships))
     sizes = labels.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return labels.join(sizes, "component").select(F.col("node").alias("address"),
                                                   F.col("component").alias("cluster"), "cluster_size")

@@ -73,17 +73,22 @@ def address_received_totals(distinct_txs: DataFrame) -> DataFrame:
 
 def tx_fees(distinct_txs: DataFrame) -> DataFrame:
     """Fee of each transaction whose inputs all resolve to stored outputs."""
+    return fees(distinct_txs).drop("block_time")
+
+
+def fees(distinct_txs: DataFrame) -> DataFrame:
+    """The same with the transaction's block time."""
     resolved = resolve_inputs(distinct_txs)
     per_tx = resolved.groupBy("tx_id").agg(
         F.count("*").cast("int").alias("n_in"),
         F.count("spent_amount").cast("int").alias("n_resolved"),
         F.sum("spent_amount").cast("bigint").alias("in_value"))
     out_value = distinct_txs.select(
-        "tx_id", F.aggregate(F.col("tx_out_list"), F.lit(0).cast("bigint"),
+        "tx_id", "block_time", F.aggregate(F.col("tx_out_list"), F.lit(0).cast("bigint"),
                              lambda a, o: a + F.coalesce(o["value"], F.lit(0))).alias("out_value"))
     full = per_tx.where(F.col("n_in") == F.col("n_resolved")).join(out_value, "tx_id")
     return full.select("tx_id", "in_value", "out_value",
-                       (F.col("in_value") - F.col("out_value")).alias("fee"), "n_in")
+                       (F.col("in_value") - F.col("out_value")).alias("fee"), "n_in", "block_time")
 
 
 def transfers(distinct_txs: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ FROM ins i LEFT JOIN outs o
   ON o.tx_id = json_extract_string(i.i, '$.previous_tx_hash')
  AND o.vout = CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT)"""
 
-_RESOLVED = """
+RESOLVED_CTE = """
 , resolved AS (
   SELECT i.tx_id, i.vin, o.tx_id IS NOT NULL AS found,
          CAST(json_extract(o.o, '$.value') AS BIGINT) AS spent_amount,
@@ -141,7 +146,7 @@ _RESOLVED = """
    AND o.vout = CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT)
 )"""
 
-TX_FEES_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + _RESOLVED + """
+TX_FEES_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + RESOLVED_CTE + """
 , per_tx AS (SELECT tx_id, count(*) AS n_in, count(*) FILTER (WHERE found) AS n_found,
                     CAST(sum(spent_amount) AS BIGINT) AS in_value FROM resolved GROUP BY tx_id)
 , out_value AS (
@@ -165,7 +170,7 @@ SELECT address, CAST(sum(value) AS BIGINT) AS received,
        count(*) FILTER (WHERE NOT spent) AS unspent_count
 FROM flagged WHERE address IS NOT NULL GROUP BY address"""
 
-TRANSFERS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + _RESOLVED + """
+TRANSFERS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + RESOLVED_CTE + """
 , per_addr AS (SELECT tx_id, spent_address, sum(spent_amount) AS total FROM resolved
                WHERE spent_address IS NOT NULL GROUP BY tx_id, spent_address)
 , sender AS (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockframe.operators import archive as A
-from blockframe.operators import audit, blocks, decode, fullblock, graph, ledger, messages
+from blockframe.operators import audit, blocks, decode, flows, fullblock, graph, ledger, messages
 from blockframe.plans import analysis, importer
 from blockframe.sinks import storage
 from blockframe.sources import archive as archive_src
@@ -221,6 +221,22 @@ def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.address_clusters(ins)
 
 
+def fee_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.fee_rate_by_day(_distinct_txs(spark, folder, shared=True))
+
+
+def chain_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.balance_history(_distinct_txs(spark, folder, shared=True))
+
+
+def entity_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.entity_payments(_distinct_txs(spark, folder, shared=True))
+
+
+def trace_coins(spark: SparkSession, folder: str, address: str | None = None) -> DataFrame:
+    return flows.trace_coins(_distinct_txs(spark, folder, shared=True), address)
+
+
 # ---------------------------------------------------------------- archive audit
 def archive_stats(spark: SparkSession, folder: str) -> DataFrame:
     return audit.archive_stats(_archive(spark, folder).select("id"))

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from blockframe.operators import archive, audit, decode, ledger, messages
+from blockframe.operators import archive, audit, decode, flows, ledger, messages
 from blockframe.plans import analysis, jobs
 from blockframe.sources import log
 
@@ -33,6 +33,8 @@ CASES = {
     "approx_top_receivers": (jobs.approx_top_receivers, messages.APPROX_TOP_RECEIVERS_SQL),
     "tx_fees": (jobs.tx_fees, ledger.TX_FEES_SQL),
     "address_balances": (jobs.address_balances, ledger.ADDRESS_BALANCES_SQL),
+    "fee_rate_by_day": (jobs.fee_rate_by_day, flows.FEE_RATE_BY_DAY_SQL),
+    "chain_balance_history": (jobs.chain_balance_history, flows.BALANCE_HISTORY_SQL),
     "transfers": (jobs.transfers, ledger.TRANSFERS_SQL),
     "output_ids": (jobs.output_ids, archive.OUTPUT_IDS_SQL),
     "wire_rename": (jobs.wire_rename, archive.WIRE_RENAME_SQL),

@@ -38,11 +38,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; any other fault is raised."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 # ---------------------------------------------------------------- archive

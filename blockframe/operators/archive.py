@@ -39,13 +39,15 @@ def rejected_documents(archive: DataFrame) -> DataFrame:
     return archive.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def transactions(archive: DataFrame, scripts: bool = False) -> DataFrame:
+def transactions(archive: DataFrame, scripts: bool = False, unnamed_blocks: bool = False) -> DataFrame:
     """One row per (document id, tx position) of every valid document.
 
+    ``unnamed_blocks`` also takes those of JSON documents without a ``block_id``.
+
     Columns: id, tx_pos, block_height, plus the transaction record's fields
     with placeholder addresses nulled and ``vout`` filled from position.
     """
-    docs = valid_documents(archive, scripts)
+    docs = documents(archive, scripts) if unnamed_blocks else valid_documents(archive, scripts)
     tx = docs.select("id", "block_height", F.posexplode("tx").alias("tx_pos", "t"))
     return tx.select("id", F.col("tx_pos").cast("int").alias("tx_pos"), "block_height",
                      clean_lists(F.col("t")).alias("t")).select("id", "tx_pos", "block_height", "t.*")

@@ -58,6 +58,22 @@ def main_chain(headers: DataFrame) -> DataFrame:
                           F.coalesce(F.col("main"), F.lit(False)).alias("main"))
 
 
+def followed(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every ``node`` on the paths that lead from ``starts(node)`` along ``links(node, next)``.
+
+    A node has one link at most, and paths neither meet nor form rings. Each
+    round doubles how far links reach, so their number grows with the logarithm
+    of the longest path.
+    """
+    reached = _persist_round(starts.select("node"))
+    jumps = _persist_round(links.select("node", "next"))
+    while not jumps.isEmpty():
+        reached = _persist_round(reached.unionByName(reached.join(jumps, "node").select(F.col("next").alias("node"))))
+        ahead = jumps.select(F.col("node").alias("next"), F.col("next").alias("after"))
+        jumps = _persist_round(jumps.join(ahead, "next").select("node", F.col("after").alias("next")))
+    return reached
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph, as ``(node, component)``.
 

@@ -69,8 +69,12 @@ def archive_conflicts(docs: DataFrame, blocks: DataFrame) -> DataFrame:
         "height", "archived_id", "raw_ids", F.size("raw_ids").cast("int").alias("raw_count"))
 
 
-TOP_RECEIVERS_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
-, totals AS (
+TOP_RECEIVERS_SQL = """
+WITH txs AS (
+  SELECT unnest(json_extract(block_json, '$.tx[*]')) AS t FROM block_archive WHERE json_valid(block_json)
+), all_outs AS (
+  SELECT unnest(json_extract(t, '$.tx_out_list[*]')) AS o FROM txs
+), totals AS (
   SELECT json_extract_string(o, '$.address') AS receiver,
          CAST(sum(CAST(json_extract(o, '$.value') AS BIGINT)) AS BIGINT) AS total,
          count(*) AS outputs

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blockframe.operators.decode import decode_blocks, distinct_raw_rows
 from blockframe.operators.fullblock import blocks_to_json, full_blocks, import_summary, one_block_per_height
-from blockframe.sinks.storage import archive_append, archive_read
+from blockframe.sinks.storage import archive_append, archive_read, with_bucket
 
 
 def candidate_raw(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None) -> DataFrame:
@@ -31,6 +31,38 @@ def candidate_raw(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None
     return distinct_raw_rows(rows).join(ids, "height", "left_anti")
 
 
+def missing_blocks(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None,
+                   rejects_path: str | None = None) -> DataFrame:
+    """The typed block to store at each missing height; undecodable rows are added to the rejects."""
+    decoded = decode_blocks(candidate_raw(raw, stored_ids, stop)).checkpoint(eager=True)
+    if rejects_path:
+        (decoded.where(F.col("error").isNotNull()).select("height", "size", "error")
+         .write.mode("append").parquet(rejects_path))
+    return full_blocks(one_block_per_height(decoded.where(F.col("error").isNull()))).checkpoint(eager=True)
+
+
+def sync_archive(spark: SparkSession, raw: DataFrame, table: str, run: int, stop: int | None = None,
+                 rejects_path: str | None = None) -> DataFrame:
+    """Bring a lasting archive table up to date with an export; returns its write log.
+
+    ``table`` names a table made by ``catalog.create_archive``. Only heights it
+    lacks are decoded and added, so each run resumes from what is stored.
+    ``<table>_log`` gets a row per height: ``run, height, block_id, tx_number,
+    ts`` (end of the write) and ``write_ms`` (how long that write took). If a
+    run stops after its write but before the log, the heights stay stored.
+    """
+    full = missing_blocks(raw, spark.table(table).select("id"), stop, rejects_path)
+    if not full.isEmpty():
+        rows = with_bucket(blocks_to_json(full)).repartition("height_bucket").sortWithinPartitions("id")
+        started = time.monotonic()
+        rows.write.insertInto(table)
+        write_ms = int((time.monotonic() - started) * 1000)
+        full.select(F.lit(run).alias("run"), "height", "block.block_id", "block.tx_number",
+                    F.current_timestamp().alias("ts"), F.lit(write_ms).cast("bigint").alias("write_ms")
+                    ).write.insertInto(f"{table}_log")
+    return spark.table(f"{table}_log")
+
+
 def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, archive_path: str,
                   stop: int | None = None, rejects_path: str | None = None,
                   log_path: str | None = None) -> DataFrame:
@@ -40,14 +72,7 @@ def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, ar
     back from what was written in this run; a rerun over the same inputs
     stores nothing and returns no rows.
     """
-    started = time.time()
-    decoded = decode_blocks(candidate_raw(raw, stored_ids, stop))
-    decoded = decoded.checkpoint(eager=True)
-    if rejects_path:
-        (decoded.where(F.col("error").isNotNull()).select("height", "size", "error")
-         .write.mode("append").parquet(rejects_path))
-    full = full_blocks(one_block_per_height(decoded.where(F.col("error").isNull())))
-    full = full.checkpoint(eager=True)
+    full = missing_blocks(raw, stored_ids, stop, rejects_path)
     summary = import_summary(full)
     if full.isEmpty():
         return summary
@@ -56,9 +81,10 @@ def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, ar
     observed = Observation("archive_append")
     counted = full.observe(observed, F.count(F.lit(1)).alias("blocks"),
                            F.sum("block.tx_number").alias("transactions"))
+    started = time.monotonic()
     archive_append(blocks_to_json(counted), archive_path)
     if log_path:
-        elapsed_ms = int((time.time() - started) * 1000)
+        elapsed_ms = int((time.monotonic() - started) * 1000)
         (summary.select(F.current_timestamp().alias("ts"), "height", "tx_number",
                         F.lit(elapsed_ms).cast("bigint").alias("write_ms"))
          .write.mode("append").parquet(log_path))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockframe.operators import archive as A
-from blockframe.operators import audit, blocks, decode, flows, fullblock, graph, ledger, messages
+from blockframe.operators import audit, blocks, decode, flows, fullblock, graph, integrity, ledger, messages
 from blockframe.plans import analysis, importer
 from blockframe.sinks import storage
 from blockframe.sources import archive as archive_src
@@ -178,7 +178,7 @@ def prettify_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_receivers(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.top_receivers(A.transactions(_archive(spark, folder)))
+    return analysis.top_receivers(A.transactions(_archive(spark, folder), unnamed_blocks=True))
 
 
 def daily_chain_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +250,11 @@ def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.archive_audit(_archive(spark, folder).select("id"))
 
 
+def archive_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived block checked against its own hashes."""
+    return integrity.archive_integrity(_archive(spark, folder))
+
+
 def ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ingest_rate(read_table(spark, folder, "ingest_log"))
 

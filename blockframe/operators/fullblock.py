@@ -99,7 +99,7 @@ def import_summary(full: DataFrame) -> DataFrame:
     """Per stored block: height, block_id, tx_number, outputs kept and their total value."""
     n_out = F.aggregate("tx", F.lit(0).cast("bigint"), lambda a, t: a + F.size(t["tx_out_list"]))
     value = F.aggregate("tx", F.lit(0).cast("bigint"), lambda a, t: a + F.aggregate(
-        t["tx_out_list"], F.lit(0).cast("bigint"), lambda b, o: b + o["value"]))
+        t["tx_out_list"], F.lit(0).cast("bigint"), lambda b, o: b + F.coalesce(o["value"], F.lit(0))))
     return full.select("height", F.col("block.block_id").alias("block_id"),
                        F.col("block.tx_number").alias("tx_number"),
                        n_out.alias("n_outputs"), value.alias("total_value"))

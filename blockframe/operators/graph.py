@@ -58,6 +58,28 @@ def main_chain(headers: DataFrame) -> DataFrame:
                           F.coalesce(F.col("main"), F.lit(False)).alias("main"))
 
 
+def rooted(links: DataFrame) -> DataFrame:
+    """``(node, root, depth)`` in the forest ``links(node, parent)``; each node is listed once.
+
+    A node without a listed parent, or that is its own, is a root of depth 0.
+    Each round doubles how far the nodes still on their way have looked up, and
+    those that have arrived take no part in later joins.
+    """
+    known = links.select(F.col("node").alias("parent"), F.lit(True).alias("inner"))
+    inner = F.coalesce(F.col("inner") & (F.col("node") != F.col("parent")), F.lit(False))
+    state = _persist_round(links.join(known, "parent", "left").select(
+        "node", F.when(inner, F.col("parent")).otherwise(F.col("node")).alias("root"),
+        inner.cast("bigint").alias("depth"), inner.alias("on_way")))
+    while not (moving := state.where("on_way")).isEmpty():
+        above = state.select(F.col("node").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
+                             F.col("on_way").alias("further"))
+        moved = moving.join(above, "root").select(
+            "node", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("further").alias("on_way"))
+        state = _persist_round(state.where("not on_way").unionByName(moved))
+    return state.drop("on_way")
+
+
 def followed(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node`` on the paths that lead from ``starts(node)`` along ``links(node, next)``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blockframe.operators import archive as A
 from blockframe.operators import audit, blocks, decode, flows, fullblock, graph, integrity, ledger, messages
-from blockframe.plans import analysis, importer
+from blockframe.plans import analysis, importer, log_import
 from blockframe.sinks import storage
 from blockframe.sources import archive as archive_src
 from blockframe.sources import log as log_src
@@ -300,6 +300,13 @@ def chain_import(spark: SparkSession, folder: str, stop: int | None = None) -> D
     return out
 
 
+def archive_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the blocks the archive lacks from topic messages, into a new archive folder."""
+    root = storage.run_folder(spark, "archive-from-log")
+    ids = importer.stored_ids(spark, _archive(spark, folder), f"{root}/archive")
+    return log_import.archive_from_log(spark, _log(spark, folder), ids, f"{root}/archive", f"{root}/problems")
+
+
 def incremental_backfill(spark: SparkSession, folder: str, stop: int | None = None) -> DataFrame:
     """Backfill up to ``stop`` (default: the highest raw height)."""
     raw = _raw(spark, folder)

@@ -290,10 +290,14 @@ def approx_top_receivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- imports and upserts
-def chain_import(spark: SparkSession, folder: str, stop: int | None = None) -> DataFrame:
-    """Import the heights the archive lacks into a new archive folder; returns what was stored."""
+def chain_import(spark: SparkSession, folder: str, stop: int | None = None, root: str | None = None) -> DataFrame:
+    """Import the heights the archive lacks; returns what was stored.
+
+    New documents, rejects and the write log go below ``root``, a new folder by
+    default. Given the same ``root`` again, the job resumes from what it holds.
+    """
     base = _archive(spark, folder)
-    root = storage.run_folder(spark, "chain-import")
+    root = root or storage.run_folder(spark, "chain-import")
     arc = f"{root}/archive"
     out = importer.import_blocks(spark, _raw(spark, folder), importer.stored_ids(spark, base, arc),
                                  arc, stop, rejects_path=f"{root}/rejects", log_path=f"{root}/ingest_log")
@@ -307,12 +311,13 @@ def archive_from_log(spark: SparkSession, folder: str) -> DataFrame:
     return log_import.archive_from_log(spark, _log(spark, folder), ids, f"{root}/archive", f"{root}/problems")
 
 
-def incremental_backfill(spark: SparkSession, folder: str, stop: int | None = None) -> DataFrame:
+def incremental_backfill(spark: SparkSession, folder: str, stop: int | None = None,
+                         root: str | None = None) -> DataFrame:
     """Backfill up to ``stop`` (default: the highest raw height)."""
     raw = _raw(spark, folder)
     if stop is None:
         stop = raw.agg(F.max("height")).first()[0]
-    return chain_import(spark, folder, stop).select("height", "block_id", "tx_number")
+    return chain_import(spark, folder, stop, root).select("height", "block_id", "tx_number")
 
 
 def tx_upsert(spark: SparkSession, folder: str) -> DataFrame:

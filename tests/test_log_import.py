@@ -5,7 +5,7 @@ import json
 
 from blockframe.operators.archive import transactions
 from blockframe.operators.graph import rooted
-from blockframe.plans import log_import
+from blockframe.plans import jobs, log_import
 from blockframe.schemas import MESSAGE_LOG
 from blockframe.sinks import storage
 
@@ -21,6 +21,22 @@ def tx(name, of, value, old=False):
     return "tx", {"hash": name, "block_id": of, "outputs" if old else "tx_out_list": [{"value": value}, {"value": 1}]}
 
 
+def test_import_job_resumes_in_its_folder(spark, sf001):
+    root = storage.run_folder(spark, "resumed-import")
+    highest = jobs.raw_block_scan(spark, sf001).selectExpr("max(height)").first()[0]
+    first = jobs.incremental_backfill(spark, sf001, highest - 3, root).collect()
+    rest = jobs.chain_import(spark, sf001, root=root).collect()
+    assert first and rest and max(r.height for r in first) < min(r.height for r in rest)
+    assert jobs.chain_import(spark, sf001, root=root).count() == 0
+
+
+def test_top_receivers_count_documents_without_a_block_id(spark):
+    document = '{"block": {}, "tx": [{"hash": "t", "tx_out_list": [{"value": 7, "address": "A"}]}]}'
+    folder = storage.run_folder(spark, "top-test")
+    spark.createDataFrame([(1, document), (2, "{")], "id long, block_json string").write.parquet(folder + "/block_archive.parquet")
+    assert [tuple(r) for r in jobs.top_receivers(spark, folder).collect()] == [(1, "A", 7, 1)]
+
+
 def test_forest_depths(spark):
     chain = [(str(i), str(i - 1)) for i in range(1, 70)] + [("a", "5"), ("self", "self"), ("lone", None)]
     found = {r.node: (r.root, r.depth) for r in rooted(spark.createDataFrame(chain, "node string, parent string")).collect()}

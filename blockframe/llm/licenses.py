@@ -2,9 +2,10 @@
 
 The automaton holds every run of words of all licence templates. A file's
 words are streamed through it once, which gives, at each word, the longest run
-ending there that some template contains. Long runs are then chained: runs
-that follow each other in the file and in a template add up to a span, and a
-span that covers enough of the template labels the file.
+ending there that some template contains. A run is noted wherever some template
+that holds it, or its last words, may go on differently from the file. Noted
+runs are then chained: runs that follow each other in the file and in a template
+add up to a span, and a span that covers enough of the template labels the file.
 """
 
 from __future__ import annotations
@@ -56,9 +57,10 @@ def words(data: bytes) -> list[bytes]:
 
 
 class LicenseAutomaton:
-    """Suffix automaton over the words of all templates and phrases."""
+    """Suffix automaton over the words of all templates and phrases, for runs of at least ``min_run`` words."""
 
-    def __init__(self, phrases: dict[str, str], templates: list[tuple[str, str]]):
+    def __init__(self, phrases: dict[str, str], templates: list[tuple[str, str]], min_run: int = 3):
+        self.min_run = min_run
         self.phrases = [(words(p.encode()), label) for p, label in phrases.items()]
         self.templates = [(words(t.encode()), label) for label, t in templates]
         self.ids: dict[bytes, int] = {}
@@ -74,8 +76,15 @@ class LicenseAutomaton:
             last = self._extend(last, -1 - t, ends)  # no file holds this, so runs end with their template
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__, reverse=True):
             ends[self.link[state]].extend(ends[state])
-        ends[0] = []
-        self.ends = ends
+        # per state: where its words, or as many of the last ones as a template holds, end in templates
+        self.ends: list[list[tuple[int, int, int]]] = [[] for _ in ends]  # template, words of it up to here, words held
+        self.forks = [False] * len(ends)  # whether these places go on differently
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
+            if self.length[state] >= min_run:
+                up, here = self.link[state], set(ends[state])
+                self.ends[state] = [(*place, self.length[state]) for place in sorted(here)]
+                self.ends[state] += [place for place in self.ends[up] if place[:2] not in here]
+                self.forks[state] = self.forks[up] or len(self.next[state]) > 1
         self.marks: list[tuple[int, ...]] = [()] * len(self.link)
         for p, (text, _) in enumerate(self.phrases):
             state = 0
@@ -110,10 +119,10 @@ class LicenseAutomaton:
             self.link[new] = old
         return new
 
-    def scan(self, data: bytes | None, min_run: int, min_cover: float) -> tuple:
+    def scan(self, data: bytes | None, min_cover: float) -> tuple:
         """``(n_words, n_base, first_word, last_word, base_labels, labels, score)`` of one file."""
         text = words(data or b"")
-        get, following, link, length = self.ids.get, self.next, self.link, self.length
+        get, following, link, length, min_run = self.ids.get, self.next, self.link, self.length, self.min_run
         known = [(i, w) for i, w in enumerate(map(get, text)) if w is not None]
         places: list[tuple[int, int]] = []
         runs: list[tuple[int, int, int]] = []  # end in the file, words, state
@@ -124,7 +133,7 @@ class LicenseAutomaton:
                 if size >= min_run:
                     runs.append((before + 1, size, state))
                 state = size = 0
-            elif size >= min_run and word not in following[state]:
+            elif size >= min_run and (self.forks[state] or word not in following[state]):
                 runs.append((i, size, state))
             while state and word not in following[state]:
                 state = link[state]
@@ -150,11 +159,11 @@ class LicenseAutomaton:
         best: dict[int, float] = {}
         for end, size, state in runs:
             taken: dict[int, tuple[int, int, int]] = {}
-            for template, upto in self.ends[state]:
+            for template, upto, held in self.ends[state]:
                 done, at, covered = chains.get(template, (0, -1, 0))
-                total = len(self.templates[template][0])
-                follows = at >= 0 and end - size - at <= total and upto > done
-                new = min(size, upto - done, end - at) if follows else size
+                total, held = len(self.templates[template][0]), min(size, held)
+                follows = at >= 0 and end - held - at <= total and upto > done
+                new = min(held, upto - done, end - at) if follows else held
                 option = (covered * follows + new, -upto, end)
                 if template not in taken or option > taken[template]:
                     taken[template] = option
@@ -183,8 +192,8 @@ def scan(text: Column, phrases: dict[str, str] = PHRASES, templates: list[tuple[
     @F.pandas_udf(kind)
     def udf(texts: pd.Series) -> pd.DataFrame:
         if not made:
-            made.append(LicenseAutomaton(phrases, templates))
-        found = pd.DataFrame([made[0].scan(x, min_run, min_cover) for x in texts], columns=names)
+            made.append(LicenseAutomaton(phrases, templates, min_run))
+        found = pd.DataFrame([made[0].scan(x, min_cover) for x in texts], columns=names)
         return found.astype({"first_word": "Int64", "last_word": "Int64"})
 
     return udf(text.cast("binary"))

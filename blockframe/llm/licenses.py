@@ -155,21 +155,21 @@ class LicenseAutomaton:
 
     def _cover(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
         """Largest share of each template that one chain of runs covers."""
-        chains: dict[int, tuple[int, int, int]] = {}  # template: words of it used up, end in the file, covered
+        chains: dict[int, list[tuple[int, int, int]]] = {}  # template: words of it used up, end in the file, covered
         best: dict[int, float] = {}
         for end, size, state in runs:
-            taken: dict[int, tuple[int, int, int]] = {}
+            made = []
             for template, upto, held in self.ends[state]:
-                done, at, covered = chains.get(template, (0, -1, 0))
                 total, held = len(self.templates[template][0]), min(size, held)
-                follows = at >= 0 and end - held - at <= total and upto > done
-                new = min(held, upto - done, end - at) if follows else held
-                option = (covered * follows + new, -upto, end)
-                if template not in taken or option > taken[template]:
-                    taken[template] = option
-                best[template] = max(best.get(template, 0.0), option[0] / total)
-            for template, (covered, upto, at) in taken.items():
-                chains[template] = (-upto, at, covered)
+                covered = max((covered + min(held, upto - done, end - at) for done, at, covered in chains.get(template, ())
+                               if end - held - at <= total and upto > done), default=0)
+                made.append((template, upto, max(covered, held)))
+                best[template] = max(best.get(template, 0.0), made[-1][2] / total)
+            for template, upto, covered in made:
+                # a chain goes on until it is too far back, or a later one covers as much with no more words used up
+                reach = end - 2 * len(self.templates[template][0])
+                chains[template] = [c for c in chains.get(template, ()) if c[1] >= reach and (c[0] < upto or c[2] > covered)]
+                chains[template].append((upto, end, covered))
         return best
 
 

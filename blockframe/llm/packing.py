@@ -149,16 +149,53 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def fullest(sizes: list[int], counts: dict[int, int], room: int) -> tuple[int, ...]:
+    """Pieces, however many, that leave the least of ``room``; large ones go first.
+
+    Bit ``n`` of ``sums`` tells whether the pieces seen so far can add up to ``n``.
+    """
+    sums, seen = 1, []
+    within = (2 << room) - 1
+    for at in range(bisect_right(sizes, room) - 1, -1, -1):
+        size = sizes[at]
+        for _ in range(min(counts[size], room // size)):
+            more = (sums | sums << size) & within
+            if more == sums:
+                break
+            seen.append((size, sums))
+            sums = more
+        if sums >> room:
+            break
+    total, chosen = sums.bit_length() - 1, []
+    for size, before in reversed(seen):
+        if not before >> total & 1:
+            chosen.append(size)
+            total -= size
+    return tuple(reversed(chosen))
+
+
 def fillings(sizes: list[int], counts: dict[int, int], room: int, most: int = 3) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` from the sorted distinct ``sizes``, least waste first.
 
     A filling is dominated if a single larger piece that still fits could take
     the place of one of its pieces, so after all but the last piece the largest
-    that fits is the only choice. Up to ``most`` pieces are combined at once;
-    what room is left after them is filled the same way.
+    that fits is the only choice. Up to ``most`` pieces are combined at once, and
+    what room is left after them is filled as far as it can be. The fullest of any
+    number of pieces is added if none of these fillings is full, and is the only
+    one if it is full and so many pieces can't be.
     """
+    best = fullest(sizes, counts, room) if sizes and sizes[-1] * most < room else ()
+    if sum(best) == room:
+        return [best]
     found: dict[int, tuple[int, ...]] = {}
 
+    def close(chosen: tuple[int, ...], left: int) -> None:
+        if left >= sizes[0]:
+            rest = counts | {s: counts[s] - chosen.count(s) for s in chosen}
+            more = fullest(sizes, rest, left)
+            chosen, left = chosen + more, left - sum(more)
+        found.setdefault(left, chosen)
+
     def extend(chosen: tuple[int, ...], left: int, top: int) -> None:
         at = bisect_right(sizes, min(left, top)) - 1
         while at >= 0 and counts[sizes[at]] <= chosen.count(sizes[at]):
@@ -168,7 +205,7 @@ def fillings(sizes: list[int], counts: dict[int, int], room: int, most: int = 3)
             return
         last = chosen + (sizes[at],)
         if len(last) == most or left == sizes[at]:
-            found.setdefault(left - sizes[at], last)
+            close(last, left - sizes[at])
         else:
             extend(last, left - sizes[at], sizes[at])
         if 0 in found or len(chosen) + 1 >= most:
@@ -180,16 +217,22 @@ def fillings(sizes: list[int], counts: dict[int, int], room: int, most: int = 3)
                 return
 
     extend((), room, room)
+    if 0 not in found and sizes and sizes[0] <= room:
+        best = best or fullest(sizes, counts, room)
+        found.setdefault(room - sum(best), best)
     return [found[w] for w in sorted(found)]
 
 
-def pack(sizes: list[int], capacity: int, effort: int = 4_000) -> list[list[int]]:
+def pack(sizes: list[int], capacity: int, effort: int | None = None) -> list[list[int]]:
     """Sizes grouped into as few sequences as found; always complete.
 
     The search for something better than best-fit ends when the token count
-    shows that nothing is, or after ``effort`` branches.
+    shows that nothing is, or after ``effort`` branches: by default four for each
+    sequence, 4,000 at least.
     """
     best = best_fit(sizes, capacity)
+    if effort is None:
+        effort = max(4_000, 4 * len(best))
     total = sum(sizes)
     least = -(-total // capacity)
     tried = 0

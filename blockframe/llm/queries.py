@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockframe.llm import exact, licenses, lines, neighbours, packing, pages, quality, simhash, warc, wordpieces
+from blockframe.llm import (exact, infill, licenses, lines, minhash, neighbours, packing, pages, quality, simhash, warc,
+                            wordpieces)
 from blockframe.session import bound_arrow_batches, ship_package
 from blockframe.sinks.storage import run_folder
 
@@ -78,3 +79,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.main_text(_table(spark, folder, "pages"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def similar_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), words_per_shingle=3, percent=85)

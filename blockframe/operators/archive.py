@@ -6,7 +6,7 @@ kept by ``documents`` with ``valid = false`` and dropped by the rest.
 
 Transaction ids can occur in several documents (competing blocks carry the
 same transactions). ``distinct_transactions`` keeps the copy from the
-highest archive id, with one shuffle keyed by the uniformly distributed hash.
+highest archive id; only hashes and positions are shuffled to find repeats.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blockframe.functions.wire import (clean_lists, document_reject_reason, document_valid, parse_document,
                                        with_columns_once)
+from blockframe.operators.latest import keep_latest
 
 
 def documents(archive: DataFrame, scripts: bool = False) -> DataFrame:
@@ -54,11 +55,8 @@ def transactions(archive: DataFrame, scripts: bool = False, unnamed_blocks: bool
 
 
 def distinct_transactions(txs: DataFrame) -> DataFrame:
-    """One row per ``tx_id``: the copy from the highest (id, tx_pos)."""
-    others = [c for c in txs.columns if c != "tx_id"]
-    latest = txs.groupBy("tx_id").agg(
-        F.max_by(F.struct(*others), F.struct("id", "tx_pos")).alias("t"))
-    return latest.select("tx_id", *[F.col(f"t.{c}").alias(c) for c in others])
+    """One row per ``tx_id``: the copy from the highest (id, tx_pos). Input and output lists are not shuffled for it."""
+    return keep_latest(txs, ["tx_id"], F.struct("id", "tx_pos"))
 
 
 def outputs(txs: DataFrame) -> DataFrame:

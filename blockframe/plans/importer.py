@@ -34,7 +34,12 @@ def candidate_raw(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None
 def missing_blocks(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None,
                    rejects_path: str | None = None) -> DataFrame:
     """The typed block to store at each missing height; undecodable rows are added to the rejects."""
-    decoded = decode_blocks(candidate_raw(raw, stored_ids, stop)).checkpoint(eager=True)
+    return smallest_blocks(candidate_raw(raw, stored_ids, stop), rejects_path)
+
+
+def smallest_blocks(candidates: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """The typed block with the smallest hash at each height of ``candidates(height, raw)``."""
+    decoded = decode_blocks(candidates).checkpoint(eager=True)
     if rejects_path:
         (decoded.where(F.col("error").isNotNull()).select("height", "size", "error")
          .write.mode("append").parquet(rejects_path))

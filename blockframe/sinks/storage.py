@@ -6,11 +6,13 @@ Two layouts, both for a single writer:
   width``. Heights known to be new are appended. Replacing heights rewrites
   only the buckets they fall in, with dynamic partition overwrite, and only
   when a document actually changed.
-* **Keyed tables** (``tx``, ``block``, ``tx_out_detail``, ``offsets``) keep
-  every write in its own ``_batch`` partition. Writing a batch again
-  overwrites that partition, so a replay adds nothing. Readers keep the
+* **Keyed tables** (``tx``, ``block``, ``tx_out_detail``, ``offsets``) take
+  each batch in one of ``SLOTS`` partitions. Writing a batch again overwrites
+  its partition, so a replay adds nothing. Before the slots are used again,
+  ``make_room`` folds them into one partition with the latest row per key, so
+  their number stays bounded however long a stream runs. Readers keep the
   latest row per key by an ``_order`` value (a later archive id or log
-  position wins), so keys shuffle once per read, evenly, by hash.
+  position wins) and shuffle only recent rows and those they replace.
 """
 
 from __future__ import annotations
@@ -132,54 +134,125 @@ def archive_upsert(spark: SparkSession, docs: DataFrame, path: str,
 
 
 # ---------------------------------------------------------------- keyed tables
+SLOTS = 64
+
+
 def batch_label(run: int, batch: int) -> str:
     """Sortable label of one write: runs rise with each new stream checkpoint."""
     return f"r{run:06d}-b{batch:012d}"
 
 
+def _batch_number(label: str) -> int | None:
+    """The batch that ``batch_label`` made ``label`` for; None for labels of other kinds."""
+    number = label.partition("-b")[2]
+    return int(number) if number.isdigit() else None
+
+
 def write_batch(rows: DataFrame, path: str, label: str, order: Column,
-                drop: tuple[str, ...] = ()) -> None:
-    """Write one batch into its own partition; writing the same label again replaces it.
+                drop: tuple[str, ...] = (), slots: int = SLOTS) -> None:
+    """Write one batch into its partition; writing the same label again replaces it.
 
     ``order`` ranks versions of a key (higher wins on read); ``drop`` names
-    helper columns it was computed from.
+    helper columns it was computed from. Batches ``slots`` apart share a
+    partition: writers of more than ``slots`` batches call ``make_room`` first.
     """
-    (rows.withColumn("_order", order).drop(*drop).withColumn("_batch", F.lit(label))
+    number = _batch_number(label)
+    slot = label if number is None else f"slot-{number % slots:04d}"
+    (rows.withColumn("_order", order).drop(*drop).withColumn("_label", F.lit(label)).withColumn("_batch", F.lit(slot))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_batch").parquet(path))
 
 
+def _last_fold(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number of the table's last complete fold and the label up to which it holds everything."""
+    folds = try_read(spark, f"{path}-folds", "n int, until string, copy int")
+    last = folds and folds.orderBy(F.col("n").desc()).first()
+    return (last.n, last.until) if last else (-1, "")
+
+
+def _parts(spark: SparkSession, path: str, schema=None) -> tuple[DataFrame, DataFrame | None] | None:
+    """The table's rows written since its last fold, and those of the fold; None if nothing was written."""
+    rows = try_read(spark, path, schema)
+    if rows is None:
+        return None
+    n, until = _last_fold(spark, path)
+    recent = rows.where(~F.col("_batch").startswith("folded-"))
+    if n < 0:
+        return recent, None
+    return recent.where(F.col("_label") >= until), rows.where(F.col("_batch") == f"folded-{n % 2}")
+
+
+def _latest(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Latest row per key by ``(_order, _label)``, which are kept."""
+    others = [*[c for c in columns if c not in key], "_order", "_label"]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct("_order", "_label")).alias("r"))
+    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+def _current(parts: tuple[DataFrame, DataFrame | None], key: list[str], columns: list[str]) -> DataFrame:
+    """Latest row per key of recent and folded rows; folded rows without a newer version are not shuffled by hash."""
+    recent, folded = parts
+    if folded is None:
+        return _latest(recent, key, columns)
+    cols = list(dict.fromkeys([*key, *columns, "_order", "_label"]))
+    recent, folded = recent.select(*cols), folded.select(*cols)
+    touched = recent.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    match = F.lit(True)
+    for i, k in enumerate(key):
+        match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    newer = _latest(recent.unionByName(folded.join(touched, match, "left_semi")), key, columns)
+    return folded.join(touched, match, "left_anti").select(*newer.columns).unionByName(newer)
+
+
+def make_room(spark: SparkSession, path: str, key: list[str], label: str, slots: int = SLOTS) -> None:
+    """Fold the table before ``label`` is written, if that begins a new round of slots or a new run.
+
+    The latest row per key of all earlier batches goes to one partition. Two
+    such partitions take turns, and a fold counts once its label is written,
+    after its rows: a stop at any point leaves the last complete fold and the
+    batches since in place, and the fold is made again.
+    """
+    number = _batch_number(label)
+    if number is None or number % slots:
+        return
+    parts = _parts(spark, path)
+    n, until = _last_fold(spark, path)
+    if parts is None or until >= label or parts[0].where(F.col("_label") < label).isEmpty():
+        return
+    recent, folded = parts
+    columns = [c for c in recent.columns if c not in ("_order", "_label", "_batch")]
+    rows = _current((recent.where(F.col("_label") < label), folded), key, columns)
+    (rows.repartition(*key).withColumn("_batch", F.lit(f"folded-{(n + 1) % 2}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
+    (spark.createDataFrame([(n + 1, label, (n + 1) % 2)], "n int, until string, copy int").coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("copy").parquet(f"{path}-folds"))
+
+
 def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
                 schema=None, empty: StructType | None = None) -> DataFrame:
-    """Latest row per key across all batches, by ``(_order, _batch)``.
+    """Latest row per key across all batches.
 
     ``empty`` names the columns of a table to which no row has been written yet.
     """
-    rows = try_read(spark, path, schema)
-    if rows is None:
+    parts = _parts(spark, path, schema)
+    if parts is None:
         if empty is not None:
             return spark.createDataFrame([], empty).select(*key, *[c for c in columns if c not in key])
         raise FileNotFoundError(path)
-    others = [c for c in columns if c not in key]
-    latest = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.struct("_order", "_batch")).alias("r"))
-    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others])
+    return _current(parts, key, columns).drop("_order", "_label")
 
 
 def compact(spark: SparkSession, path: str, key: list[str], columns: list[str], out_path: str,
             schema=None) -> DataFrame:
     """Write the latest row per key of a keyed table as one batch of a new table.
 
-    Readers of the new table shuffle only the compacted rows plus whatever
-    is written after it. The old table is left in place; point readers and
-    writers at ``out_path`` once the write has finished.
+    The old table is left in place; point readers and writers at ``out_path``
+    once the write has finished.
     """
-    rows = try_read(spark, path, schema)
-    if rows is None:
+    parts = _parts(spark, path, schema)
+    if parts is None:
         raise FileNotFoundError(path)
-    others = [c for c in columns if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others, "_order"), F.struct("_order", "_batch")).alias("r"))
-    flat = latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others], F.col("r._order").alias("_order"))
-    (flat.withColumn("_batch", F.lit("r000000-compacted"))
+    label = "r000000-compacted"
+    (_current(parts, key, columns).withColumn("_label", F.lit(label)).withColumn("_batch", F.lit(label))
      .repartition(*key).write.mode("overwrite").partitionBy("_batch").parquet(out_path))
     return read_latest(spark, out_path, key, columns)

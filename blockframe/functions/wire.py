@@ -130,11 +130,15 @@ def to_document_json(block: Column, tx: Column) -> Column:
     return F.to_json(F.struct(wire_block.alias("block"), wire_tx.alias("tx")))
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _pretty(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_constant=_refuse)
     except ValueError:
         return None
     pretty = json.dumps(value, indent=2, separators=(",", " : "), ensure_ascii=False)

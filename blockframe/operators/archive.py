@@ -11,6 +11,8 @@ highest archive id; only hashes and positions are shuffled to find repeats.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,17 @@ def distinct_transactions(txs: DataFrame) -> DataFrame:
     return keep_latest(txs, ["tx_id"], F.struct("id", "tx_pos"))
 
 
-def outputs(txs: DataFrame) -> DataFrame:
+class Ledger(NamedTuple):
+    """Inputs and outputs of transactions as tables of their own, in place of nested lists."""
+
+    inputs: DataFrame
+    outputs: DataFrame
+
+
+def outputs(txs: DataFrame | Ledger) -> DataFrame:
     """One row per tx_out_list entry: id, tx_pos, tx_id, vout, value, address, block_time."""
+    if isinstance(txs, Ledger):
+        return txs.outputs
     flat = txs.select("id", "tx_pos", "tx_id", "block_time",
                       F.explode("tx_out_list").alias("o"))
     return flat.select("id", "tx_pos", "tx_id", F.col("o.vout").alias("vout"),
@@ -68,14 +79,16 @@ def outputs(txs: DataFrame) -> DataFrame:
                        "block_time")
 
 
-def inputs(txs: DataFrame) -> DataFrame:
+def inputs(txs: DataFrame | Ledger) -> DataFrame:
     """One row per tx_in_list entry with its list position ``vin``."""
-    flat = txs.select("id", "tx_pos", "tx_id", F.posexplode("tx_in_list").alias("vin", "i"))
+    if isinstance(txs, Ledger):
+        return txs.inputs
+    flat = txs.select("id", "tx_pos", "tx_id", "block_time", F.posexplode("tx_in_list").alias("vin", "i"))
     return flat.select("id", "tx_pos", "tx_id", F.col("vin").cast("int").alias("vin"),
                        F.col("i.previous_tx_hash").alias("previous_tx_hash"),
                        F.col("i.output_tx_id").alias("output_tx_id"),
                        F.col("i.sequence_no").alias("sequence_no"),
-                       F.col("i.address").alias("address"))
+                       F.col("i.address").alias("address"), "block_time")
 
 
 def tx_out_detail(txs: DataFrame) -> DataFrame:

@@ -25,11 +25,16 @@ def is_coinbase(tx):
             & (first["prev_index"] == F.lit(_COINBASE_INDEX)))
 
 
+def tx_number(blocks: DataFrame):
+    """Transactions per block, of blocks decoded in full or only counted."""
+    return F.col("tx_number") if "tx_number" in blocks.columns else F.size("tx").cast("int")
+
+
 def block_summary(blocks: DataFrame) -> DataFrame:
     """One row per block: id, height, transaction count, difficulty and header."""
     return blocks.select(
         "block_id", F.col("height").alias("block_height"),
-        F.size("tx").cast("int").alias("tx_number"),
+        tx_number(blocks).alias("tx_number"),
         difficulty(F.col("header.bits")).alias("difficulty"), "header")
 
 
@@ -94,15 +99,16 @@ def tx_inputs(blocks: DataFrame, network: str = "mainnet") -> DataFrame:
 
 
 def script_texts(blocks: DataFrame) -> DataFrame:
-    """Every input and output script, coinbase included, as hex and opcode text."""
-    outs = raw_outputs(blocks).select("block_id", "tx_id", F.lit("out").alias("side"),
-                                      F.col("vout").alias("idx"), "script")
-    ins = raw_inputs(blocks, include_coinbase=True).select(
-        "block_id", "tx_id", F.lit("in").alias("side"), F.col("vin").alias("idx"), "script")
-    both = outs.unionByName(ins)
-    return both.select("block_id", "tx_id", "side", "idx",
-                       F.lower(F.hex("script")).alias("script_hex"),
-                       script_text(F.col("script")).alias("text"))
+    """Every input and output script, coinbase included, as hex and opcode text; blocks are decoded once for both."""
+    def side(name, items):
+        return F.transform(items, lambda x, i: F.struct(F.lit(name).alias("side"), i.alias("idx"), x["script"].alias("script")))
+
+    tx = blocks.select("block_id", F.explode("tx").alias("t"))
+    both = tx.select("block_id", F.col("t.tx_id").alias("tx_id"),
+                     F.explode(F.concat(side("out", F.col("t.outputs")), side("in", F.col("t.inputs")))).alias("s"))
+    return both.select("block_id", "tx_id", "s.side", "s.idx",
+                       F.lower(F.hex("s.script")).alias("script_hex"),
+                       script_text(F.col("s.script")).alias("text"))
 
 
 def output_addresses(blocks: DataFrame, network: str = "mainnet") -> DataFrame:
@@ -136,10 +142,10 @@ def block_rewards(blocks: DataFrame, network: str = "mainnet") -> DataFrame:
 def ingest_totals(decoded_all: DataFrame) -> DataFrame:
     """Distinct decodable blocks, their transactions, and distinct undecodable rows.
 
-    Takes ``decode_blocks(distinct_raw_rows(raw))`` with undecodable rows kept.
+    Takes ``decode_blocks(distinct_raw_rows(raw))`` with undecodable rows kept, in full or ``counts_only``.
     """
     ok = F.col("error").isNull()
     return decoded_all.agg(
         F.count(F.when(ok, 1)).alias("blocks"),
-        F.coalesce(F.sum(F.when(ok, F.size("tx"))), F.lit(0)).cast("bigint").alias("transactions"),
+        F.coalesce(F.sum(F.when(ok, tx_number(decoded_all))), F.lit(0)).cast("bigint").alias("transactions"),
         F.count(F.when(~ok, 1)).alias("undecodable"))

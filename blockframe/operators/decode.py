@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from blockframe.functions import bytes as B
 from blockframe.functions.difficulty import difficulty
@@ -50,6 +52,11 @@ class _Reader:
         self.pos += n
         return out
 
+    def skip(self, n: int) -> None:
+        if self.pos + n > self.end:
+            raise TruncatedBlock(f"needs {n} bytes at offset {self.pos}, {self.end - self.pos} left")
+        self.pos += n
+
     def uint(self, n: int) -> int:
         return int.from_bytes(self.take(n), "little")
 
@@ -92,10 +99,34 @@ def decode_transaction(r: _Reader) -> dict:
             "segwit": segwit, "inputs": inputs, "outputs": outputs}
 
 
-def decode_block(height: int, raw: bytes) -> dict:
-    """One decoded block; ``error`` says why a row could not be decoded completely."""
-    row = {"height": height, "size": len(raw), "block_id": None, "header": None, "tx": None,
-           "error": None}
+def skip_transaction(r: _Reader) -> None:
+    """Step over one transaction, keeping nothing of it; truncation is found as in ``decode_transaction``."""
+    r.skip(4)
+    segwit = r.buf[r.pos:r.pos + 2] == b"\x00\x01" if r.pos + 2 <= r.end else False
+    if segwit:
+        r.skip(2)
+    n_in = r.varint()
+    for _ in range(n_in):
+        r.skip(36)
+        r.skip(r.varint())
+        r.skip(4)
+    for _ in range(r.varint()):
+        r.skip(8)
+        r.skip(r.varint())
+    if segwit:
+        for _ in range(n_in):
+            for _ in range(r.varint()):
+                r.skip(r.varint())
+    r.skip(4)
+
+
+def decode_block(height: int, raw: bytes, counts_only: bool = False) -> dict:
+    """One decoded block; ``error`` says why a row could not be decoded completely.
+
+    With ``counts_only``, ``tx_number`` stands in for the transactions.
+    """
+    row = {"height": height, "size": len(raw), "block_id": None, "header": None,
+           "tx_number" if counts_only else "tx": None, "error": None}
     try:
         r = _Reader(raw)
         head = r.take(80)
@@ -108,46 +139,45 @@ def decode_block(height: int, raw: bytes) -> dict:
             "bits": int.from_bytes(head[72:76], "little"),
             "nonce": int.from_bytes(head[76:80], "little"),
         }
-        txs = [decode_transaction(r) for _ in range(r.varint())]
+        number = r.varint()
+        txs = [skip_transaction(r) if counts_only else decode_transaction(r) for _ in range(number)]
         if r.pos != r.end:
             raise TruncatedBlock(f"{r.end - r.pos} bytes left after the last transaction")
-        row["tx"] = txs
+        row["tx_number" if counts_only else "tx"] = number if counts_only else txs
     except (TruncatedBlock, KeyError) as exc:
         row["error"] = f"undecodable: {exc}"
     return row
 
 
-_ARROW_SCHEMA = None
-
+#: Decoded blocks without their transactions.
+COUNTED_BLOCK = StructType([StructField("tx_number", IntegerType()) if f.name == "tx" else f for f in DECODED_BLOCK.fields])
 
-def _arrow_schema() -> pa.Schema:
-    global _ARROW_SCHEMA
-    if _ARROW_SCHEMA is None:
-        from pyspark.sql.pandas.types import to_arrow_schema
-        _ARROW_SCHEMA = to_arrow_schema(DECODED_BLOCK)
-    return _ARROW_SCHEMA
 
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = _arrow_schema()
+def _decode_batches(batches: Iterator[pa.RecordBatch], counts_only: bool) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(COUNTED_BLOCK if counts_only else DECODED_BLOCK)
     for batch in batches:
         heights = batch.column("height").to_pylist()
         raws = batch.column("raw").to_pylist()
-        rows = [decode_block(h, r) if r is not None else
+        rows = [decode_block(h, r, counts_only) if r is not None else
                 {"height": h, "size": None, "error": "undecodable: NULL bytes"}
                 for h, r in zip(heights, raws)]
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
-def decode_blocks(raw: DataFrame) -> DataFrame:
+def decode_blocks(raw: DataFrame, counts_only: bool = False) -> DataFrame:
     """Decode ``(height, raw)`` rows into ``DECODED_BLOCK`` rows, one per input row.
 
+    Jobs that need no more than headers and the number of transactions ask for
+    ``counts_only``: blocks are then read to their end, so that truncated ones
+    are found, but no transaction, script or hash is built (``COUNTED_BLOCK``).
+
     Undecodable rows are kept with ``error`` set and ``tx`` NULL, so a caller
     can report or divert them; ``decodable()`` keeps the rest. Filter heights
     before calling: predicates do not pass through the Python stage.
     """
     bound_arrow_batches(raw.sparkSession)
-    return raw.select("height", "raw").mapInArrow(_decode_batches, DECODED_BLOCK)
+    return raw.select("height", "raw").mapInArrow(
+        lambda batches: _decode_batches(batches, counts_only), COUNTED_BLOCK if counts_only else DECODED_BLOCK)
 
 
 def decodable(decoded: DataFrame) -> DataFrame:
@@ -176,9 +206,9 @@ def distinct_raw_rows(raw: DataFrame) -> DataFrame:
     return keyed.join(side, "_row", "left_anti").drop("_row")
 
 
-def decoded_distinct_blocks(raw: DataFrame) -> DataFrame:
+def decoded_distinct_blocks(raw: DataFrame, counts_only: bool = False) -> DataFrame:
     """Decodable blocks, exact repeats once, competing blocks all kept."""
-    return decodable(decode_blocks(distinct_raw_rows(raw)))
+    return decodable(decode_blocks(distinct_raw_rows(raw), counts_only))
 
 
 def block_headers(raw: DataFrame) -> DataFrame:

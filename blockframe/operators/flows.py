@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, inputs, outputs
+from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, Ledger, inputs, outputs
 from blockframe.operators.graph import address_owners
 from blockframe.operators.ledger import RESOLVED_CTE, fees, spent_flags
 
@@ -21,7 +21,7 @@ def utc_day(epoch_seconds):
     return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
 
 
-def fee_rate_by_day(distinct_txs: DataFrame) -> DataFrame:
+def fee_rate_by_day(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Per UTC day: transactions whose inputs all resolve, their fees, and the average fee.
 
     Transactions without a block time are left out.
@@ -32,15 +32,39 @@ def fee_rate_by_day(distinct_txs: DataFrame) -> DataFrame:
     return per_day.select("*", (F.col("fees") / F.col("transactions")).alias("fee_per_tx"))
 
 
-def balance_history(distinct_txs: DataFrame) -> DataFrame:
+def first_spends(distinct_txs: DataFrame | Ledger) -> DataFrame:
+    """``(ref_tx, ref_vout, spent_time)``: each spent output once, with the earliest block time of its spenders."""
+    return inputs(distinct_txs).groupBy(F.col("previous_tx_hash").alias("ref_tx"), F.col("output_tx_id").alias("ref_vout")).agg(
+        F.min("block_time").alias("spent_time"))
+
+
+def coin_days_destroyed(distinct_txs: DataFrame | Ledger) -> DataFrame:
+    """Per UTC day: outputs spent, their value, and how long that value had lain idle.
+
+    An output's age is the time between its own block and the first that spends
+    it, in days; a coin day is one coin (100,000,000 satoshis) idle for a day.
+    Old savings on the move so stand out from coins that change hands daily.
+    Spends of unknown outputs and those without a block time are left out.
+    """
+    outs = outputs(distinct_txs).where(F.col("block_time").isNotNull())
+    spent = outs.join(first_spends(distinct_txs).where(F.col("spent_time").isNotNull()),
+                      (F.col("tx_id") == F.col("ref_tx")) & (F.col("vout").cast("bigint") == F.col("ref_vout")))
+    value = F.coalesce("value", F.lit(0)).cast("bigint")
+    idle = spent.select(utc_day(F.col("spent_time")).alias("day"), value.alias("value"),
+                        ((F.col("spent_time") - F.col("block_time")) / 86400).alias("age"))
+    per_day = idle.groupBy("day").agg(F.count("*").alias("outputs"), F.sum("value").alias("value"),
+                                      F.sum(F.col("value") * F.col("age")).alias("idle"))
+    return per_day.select("day", "outputs", "value", (F.col("idle") / 100_000_000).alias("coin_days"),
+                          F.when(F.col("value") != 0, F.col("idle") / F.col("value")).alias("mean_age"))
+
+
+def balance_history(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Per address and UTC day with a movement: value received, value spent and the balance since the start.
 
     A spent output leaves its address once, on the day of the earliest
     spending transaction. Movements without a block time are left out.
     """
-    spends = distinct_txs.select("block_time", F.explode("tx_in_list").alias("i")).groupBy(
-        F.col("i.previous_tx_hash").alias("ref_tx"), F.col("i.output_tx_id").alias("ref_vout")).agg(
-        F.min("block_time").alias("spent_time"))
+    spends = first_spends(distinct_txs)
     outs = outputs(distinct_txs).where(F.col("address").isNotNull())
     joined = outs.join(spends, (F.col("tx_id") == F.col("ref_tx"))
                        & (F.col("vout").cast("bigint") == F.col("ref_vout")), "left")
@@ -54,7 +78,7 @@ def balance_history(distinct_txs: DataFrame) -> DataFrame:
     return per_day.select("*", F.sum(F.col("received") - F.col("spent")).over(so_far).alias("balance"))
 
 
-def entity_payments(distinct_txs: DataFrame) -> DataFrame:
+def entity_payments(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Payments and value between owners; addresses spent together belong to one owner.
 
     An owner is named by its smallest address. Outputs back to the payer are
@@ -73,7 +97,7 @@ def entity_payments(distinct_txs: DataFrame) -> DataFrame:
                                                 F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount"))
 
 
-def richest_receiver(distinct_txs: DataFrame) -> str | None:
+def richest_receiver(distinct_txs: DataFrame | Ledger) -> str | None:
     """The address with the largest total output value; the smallest of several."""
     totals = outputs(distinct_txs).where(F.col("address").isNotNull()).groupBy("address").agg(
         F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
@@ -81,7 +105,7 @@ def richest_receiver(distinct_txs: DataFrame) -> str | None:
     return top and top.address
 
 
-def trace_coins(distinct_txs: DataFrame, address: str | None = None) -> DataFrame:
+def trace_coins(distinct_txs: DataFrame | Ledger, address: str | None = None) -> DataFrame:
     """Every output that coins of ``address`` can have reached, with the fewest transactions to get there.
 
     The default is the address that received most. Outputs to the address have
@@ -110,6 +134,24 @@ def trace_coins(distinct_txs: DataFrame, address: str | None = None) -> DataFram
 
 
 # Equivalent SQL (DuckDB, over a view ``block_archive``).
+COIN_DAYS_DESTROYED_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, times AS (SELECT json_extract_string(t, '$.hash') AS tx_id,
+                   CAST(json_extract(t, '$.block_time') AS BIGINT) AS block_time FROM dtx)
+, spends AS (
+  SELECT json_extract_string(i.i, '$.previous_tx_hash') AS tx_id,
+         CAST(json_extract(i.i, '$.output_tx_id') AS BIGINT) AS vout, min(t.block_time) AS spent_time
+  FROM ins i JOIN times t ON t.tx_id = i.tx_id GROUP BY 1, 2)
+, idle AS (
+  SELECT CAST(to_timestamp(s.spent_time) AT TIME ZONE 'UTC' AS DATE) AS day,
+         coalesce(CAST(json_extract(o.o, '$.value') AS BIGINT), 0) AS value,
+         (s.spent_time - o.block_time) / 86400.0 AS age
+  FROM outs o JOIN spends s ON s.tx_id = o.tx_id AND s.vout = o.vout
+  WHERE s.spent_time IS NOT NULL AND o.block_time IS NOT NULL)
+SELECT day, count(*) AS outputs, CAST(sum(value) AS BIGINT) AS value,
+       CAST(sum(value * age) / 100000000 AS DOUBLE) AS coin_days,
+       CASE WHEN sum(value) <> 0 THEN CAST(sum(value * age) / sum(value) AS DOUBLE) END AS mean_age
+FROM idle GROUP BY day"""
+
 FEE_RATE_BY_DAY_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + RESOLVED_CTE + """
 , paid AS (SELECT tx_id, sum(spent_amount) AS in_value FROM resolved GROUP BY tx_id HAVING bool_and(found))
 , made AS (SELECT tx_id, sum(CAST(json_extract(o, '$.value') AS BIGINT)) AS out_value FROM outs GROUP BY tx_id)

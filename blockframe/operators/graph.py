@@ -62,6 +62,7 @@ def rooted(links: DataFrame) -> DataFrame:
     """``(node, root, depth)`` in the forest ``links(node, parent)``; each node is listed once.
 
     A node without a listed parent, or that is its own, is a root of depth 0.
+    Nodes whose parents lead into a ring have no root: ``root`` and ``depth`` are NULL.
     Each round doubles how far the nodes still on their way have looked up, and
     those that have arrived take no part in later joins.
     """
@@ -70,7 +71,13 @@ def rooted(links: DataFrame) -> DataFrame:
     state = _persist_round(links.join(known, "parent", "left").select(
         "node", F.when(inner, F.col("parent")).otherwise(F.col("node")).alias("root"),
         inner.cast("bigint").alias("depth"), inner.alias("on_way")))
+    nodes, reach = state.count(), 1
     while not (moving := state.where("on_way")).isEmpty():
+        if reach > nodes:  # further up than there are nodes
+            lost = moving.select("node", F.lit(None).cast(state.schema["root"].dataType).alias("root"),
+                                 F.lit(None).cast("bigint").alias("depth"), "on_way")
+            return state.where("not on_way").unionByName(lost).drop("on_way")
+        reach *= 2
         above = state.select(F.col("node").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
                              F.col("on_way").alias("further"))
         moved = moving.join(above, "root").select(

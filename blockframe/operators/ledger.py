@@ -8,29 +8,65 @@ map-side partial aggregation absorbs a hot address before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, inputs, outputs
+from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, Ledger, inputs, outputs
 
 
-def _outpoints(distinct_txs: DataFrame) -> DataFrame:
+def store_ledger(distinct_txs: DataFrame, table: str, location: str, buckets: int | None = None) -> Ledger:
+    """Write every input and output once, as catalog table ``table`` at ``location``, and return them.
+
+    Outputs are bucketed by the place they have (hash and index), inputs by
+    the place they spend. Both halves of a spent output so lie in the same
+    bucket, and the joins of this module need no shuffle, however often they
+    run. ``buckets`` defaults to the session's shuffle partitions.
+    """
+    spark = distinct_txs.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entry = lambda side, x, hash_, index, pos, value: F.struct(
+        F.lit(side).alias("side"), hash_.alias("point_tx"), index.cast("bigint").alias("point_index"),
+        pos.cast("int").alias("pos"), value.cast("bigint").alias("number"), x["address"].alias("address"))
+    outs = F.transform("tx_out_list", lambda o: entry("out", o, F.col("tx_id"), o["vout"], o["vout"], o["value"]))
+    ins = F.transform("tx_in_list", lambda x, i: entry("in", x, x["previous_tx_hash"], x["output_tx_id"], i, x["sequence_no"]))
+    rows = distinct_txs.select("tx_id", "block_time", F.explode(F.concat(outs, ins)).alias("e")).select("tx_id", "block_time", "e.*")
+    (rows.repartition(buckets, "point_tx", "point_index").write.partitionBy("side")
+     .bucketBy(buckets, "point_tx", "point_index").option("path", location).saveAsTable(table))
+    return open_ledger(spark, table)
+
+
+def open_ledger(spark: SparkSession, table: str) -> Ledger:
+    """The inputs and outputs that ``store_ledger`` wrote."""
+    rows = spark.table(table)
+    ins = rows.where("side = 'in'").select(
+        "tx_id", F.col("pos").alias("vin"), F.col("point_tx").alias("previous_tx_hash"),
+        F.col("point_index").alias("output_tx_id"), F.col("number").alias("sequence_no"), "address", "block_time")
+    outs = rows.where("side = 'out'").select(
+        F.col("point_tx").alias("tx_id"), F.col("point_index").alias("vout"), F.col("number").alias("value"), "address", "block_time")
+    return Ledger(ins, outs)
+
+
+def _outpoints(distinct_txs: DataFrame | Ledger) -> DataFrame:
     return outputs(distinct_txs).select(
         F.col("tx_id").alias("out_tx_id"), F.col("vout").cast("bigint").alias("out_vout"),
         F.col("value").alias("spent_amount"), F.col("address").alias("spent_address"))
 
 
-def resolve_inputs(distinct_txs: DataFrame) -> DataFrame:
+def resolve_inputs(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Every input with the amount and address of the output it spends (NULL if not stored)."""
+    return _resolved(distinct_txs).drop("block_time")
+
+
+def _resolved(distinct_txs: DataFrame | Ledger) -> DataFrame:
     ins = inputs(distinct_txs)
     outs = _outpoints(distinct_txs)
     joined = ins.join(outs, (F.col("previous_tx_hash") == F.col("out_tx_id"))
                       & (F.col("output_tx_id") == F.col("out_vout")), "left")
     return joined.select("tx_id", "vin", "previous_tx_hash", "output_tx_id",
-                         F.col("address").alias("input_address"), "spent_amount", "spent_address")
+                         F.col("address").alias("input_address"), "spent_amount", "spent_address", "block_time")
 
 
-def spent_flags(distinct_txs: DataFrame) -> DataFrame:
+def spent_flags(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Every distinct output with ``spent``: whether any input references it."""
     outs = outputs(distinct_txs)
     refs = (inputs(distinct_txs).select(F.col("previous_tx_hash").alias("ref_tx"),
@@ -38,20 +74,20 @@ def spent_flags(distinct_txs: DataFrame) -> DataFrame:
             .distinct())
     joined = outs.join(refs, (F.col("tx_id") == F.col("ref_tx"))
                        & (F.col("vout").cast("bigint") == F.col("ref_vout")), "left")
-    return joined.select("tx_id", "vout", "value", "address", "block_time",
+    return joined.select("tx_id", F.col("vout").cast("int").alias("vout"), "value", "address", "block_time",
                          F.col("ref_vout").isNotNull().alias("spent"))
 
 
-def unspent_outputs(distinct_txs: DataFrame) -> DataFrame:
+def unspent_outputs(distinct_txs: DataFrame | Ledger) -> DataFrame:
     outs = outputs(distinct_txs)
     refs = inputs(distinct_txs).select(F.col("previous_tx_hash").alias("ref_tx"),
                                        F.col("output_tx_id").alias("ref_vout"))
     return (outs.join(refs, (F.col("tx_id") == F.col("ref_tx"))
                       & (F.col("vout").cast("bigint") == F.col("ref_vout")), "left_anti")
-            .select("tx_id", "vout", "value", "address", "block_time"))
+            .select("tx_id", F.col("vout").cast("int").alias("vout"), "value", "address", "block_time"))
 
 
-def address_balances(distinct_txs: DataFrame) -> DataFrame:
+def address_balances(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Per output address: received, spent, balance of unspent outputs, unspent count."""
     flags = spent_flags(distinct_txs).where(F.col("address").isNotNull())
     agg = flags.groupBy("address").agg(
@@ -64,34 +100,33 @@ def address_balances(distinct_txs: DataFrame) -> DataFrame:
                       "unspent_count")
 
 
-def address_received_totals(distinct_txs: DataFrame) -> DataFrame:
+def address_received_totals(distinct_txs: DataFrame | Ledger) -> DataFrame:
     outs = outputs(distinct_txs).where(F.col("address").isNotNull())
     return outs.groupBy("address").agg(
         F.sum("value").cast("bigint").alias("received"), F.count("*").alias("outputs"),
         F.min("block_time").alias("first_time"), F.max("block_time").alias("last_time"))
 
 
-def tx_fees(distinct_txs: DataFrame) -> DataFrame:
+def tx_fees(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Fee of each transaction whose inputs all resolve to stored outputs."""
     return fees(distinct_txs).drop("block_time")
 
 
-def fees(distinct_txs: DataFrame) -> DataFrame:
+def fees(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """The same with the transaction's block time."""
-    resolved = resolve_inputs(distinct_txs)
-    per_tx = resolved.groupBy("tx_id").agg(
+    per_tx = _resolved(distinct_txs).groupBy("tx_id").agg(
+        F.first("block_time").alias("block_time"),
         F.count("*").cast("int").alias("n_in"),
         F.count("spent_amount").cast("int").alias("n_resolved"),
         F.sum("spent_amount").cast("bigint").alias("in_value"))
-    out_value = distinct_txs.select(
-        "tx_id", "block_time", F.aggregate(F.col("tx_out_list"), F.lit(0).cast("bigint"),
-                             lambda a, o: a + F.coalesce(o["value"], F.lit(0))).alias("out_value"))
-    full = per_tx.where(F.col("n_in") == F.col("n_resolved")).join(out_value, "tx_id")
+    out_value = outputs(distinct_txs).groupBy("tx_id").agg(F.sum("value").alias("out_value"))
+    full = per_tx.where(F.col("n_in") == F.col("n_resolved")).join(out_value, "tx_id", "left").withColumn(
+        "out_value", F.coalesce("out_value", F.lit(0)).cast("bigint"))
     return full.select("tx_id", "in_value", "out_value",
                        (F.col("in_value") - F.col("out_value")).alias("fee"), "n_in", "block_time")
 
 
-def transfers(distinct_txs: DataFrame) -> DataFrame:
+def transfers(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """The transfers table: one row per output, with the dominant sender and BTC amount.
 
     The sender is the input address that contributed the most resolved value

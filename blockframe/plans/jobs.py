@@ -46,11 +46,19 @@ def _decoded(spark, folder):
     return decode.decoded_distinct_blocks(_raw(spark, folder))
 
 
-def _distinct_txs(spark, folder, shared=False):
-    """Transactions once per hash; ``shared`` writes them once for jobs that read them on
-    several join sides, so the de-duplicating sort is not repeated per side."""
-    txs = A.distinct_transactions(A.transactions(_archive(spark, folder)))
-    return txs.checkpoint(eager=True) if shared else txs
+def _counted(spark, folder):
+    """Decodable blocks with their number of transactions only."""
+    return decode.decoded_distinct_blocks(_raw(spark, folder), counts_only=True)
+
+
+def _distinct_txs(spark, folder):
+    return A.distinct_transactions(A.transactions(_archive(spark, folder)))
+
+
+def _ledger(spark, folder):
+    """Inputs and outputs of all transactions in a new bucketed table, for jobs that join them."""
+    location = storage.run_folder(spark, "ledger")
+    return ledger.store_ledger(_distinct_txs(spark, folder), "ledger_" + location.rsplit("-", 1)[-1], location)
 
 
 # ---------------------------------------------------------------- scans
@@ -99,7 +107,7 @@ def decode_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def block_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return blocks.block_summary(_decoded(spark, folder))
+    return blocks.block_summary(_counted(spark, folder))
 
 
 def block_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +139,7 @@ def block_rewards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return blocks.ingest_totals(decode.decode_blocks(decode.distinct_raw_rows(_raw(spark, folder))))
+    return blocks.ingest_totals(decode.decode_blocks(decode.distinct_raw_rows(_raw(spark, folder)), counts_only=True))
 
 
 def blocks_to_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +148,7 @@ def blocks_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main_chain(spark: SparkSession, folder: str) -> DataFrame:
-    heads = _decoded(spark, folder).select("block_id", "height",
+    heads = _counted(spark, folder).select("block_id", "height",
                                            F.col("header.prev_hash").alias("prev_hash"))
     return graph.main_chain(heads)
 
@@ -190,22 +198,22 @@ def approx_distinct_receivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.resolve_inputs(_distinct_txs(spark, folder, shared=True))
+    return ledger.resolve_inputs(_ledger(spark, folder))
 
 
 def transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Fills the transfers table in a run folder and returns it."""
     path = storage.run_folder(spark, "transfers")
-    ledger.transfers(_distinct_txs(spark, folder, shared=True)).write.parquet(path)
+    ledger.transfers(_ledger(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def unspent_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.unspent_outputs(_distinct_txs(spark, folder, shared=True))
+    return ledger.unspent_outputs(_ledger(spark, folder))
 
 
 def address_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.address_balances(_distinct_txs(spark, folder, shared=True))
+    return ledger.address_balances(_ledger(spark, folder))
 
 
 def address_received_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +221,7 @@ def address_received_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tx_fees(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.tx_fees(_distinct_txs(spark, folder, shared=True))
+    return ledger.tx_fees(_ledger(spark, folder))
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,19 +230,23 @@ def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fee_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return flows.fee_rate_by_day(_distinct_txs(spark, folder, shared=True))
+    return flows.fee_rate_by_day(_ledger(spark, folder))
+
+
+def coin_days_destroyed(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.coin_days_destroyed(_ledger(spark, folder))
 
 
 def chain_balance_history(spark: SparkSession, folder: str) -> DataFrame:
-    return flows.balance_history(_distinct_txs(spark, folder, shared=True))
+    return flows.balance_history(_ledger(spark, folder))
 
 
 def entity_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return flows.entity_payments(_distinct_txs(spark, folder, shared=True))
+    return flows.entity_payments(_ledger(spark, folder))
 
 
 def trace_coins(spark: SparkSession, folder: str, address: str | None = None) -> DataFrame:
-    return flows.trace_coins(_distinct_txs(spark, folder, shared=True), address)
+    return flows.trace_coins(_ledger(spark, folder), address)
 
 
 # ---------------------------------------------------------------- archive audit
@@ -421,7 +433,7 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
         "archive_block": docs.select("id", "block_height", "block.*"),
         "archive_tx": A.distinct_transactions(txs),
         "archive_tx_out_detail": A.tx_out_detail(txs),
-        "decoded_block": blocks.block_summary(_decoded(spark, folder)),
+        "decoded_block": blocks.block_summary(_counted(spark, folder)),
         "message_record": messages.parse_messages(_log(spark, folder)),
     })
     union = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}"

@@ -18,11 +18,12 @@ def with_heights(blocks: DataFrame) -> DataFrame:
 
     Blocks that hang together through their predecessors differ in height by
     their depth below the common root, so one stated height settles them all.
+    Predecessors that form a ring tell nothing about heights.
     """
     placed = blocks.join(rooted(blocks.select(F.col("block_id").alias("node"), F.col("header.prev_hash").alias("parent"))
                                 ).withColumnRenamed("node", "block_id"), "block_id").checkpoint(eager=True)
     base = placed.groupBy("root").agg(F.max(F.col("block_height") - F.col("depth")).alias("base"))
-    return placed.join(base, "root").withColumn("height", F.coalesce("block_height", F.col("base") + F.col("depth"))
+    return placed.join(base.where(F.col("root").isNotNull()), "root", "left").withColumn("height", F.coalesce("block_height", F.col("base") + F.col("depth"))
                                                 ).drop("root", "depth", "base")
 
 

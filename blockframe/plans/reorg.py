@@ -52,7 +52,7 @@ def repair_reorgs(spark: SparkSession, archive_path: str, raw: DataFrame) -> Dat
     the expected hash. Heights without a usable document are neither filled nor
     judged, and the top of each run of heights is trusted. A second run finds
     only what the first could not replace. Raw blocks are looked up at their
-    own height and at those where a stored document names them.
+    own height and, by hash alone, at those where stored documents or other replacements name them.
     """
     stored = valid_documents(archive_read(spark, archive_path)).select(
         F.col("id").alias("height"), F.col("block.block_id").alias("block_id"),
@@ -62,6 +62,12 @@ def repair_reorgs(spark: SparkSession, archive_path: str, raw: DataFrame) -> Dat
     asked = stored.select(_down(), F.col("prev_hash").alias("block_id")).join(heads.drop("height"), "block_id")
     rivals = (heads.unionByName(asked).dropDuplicates(["height", "block_id"])
               .join(stored, ["height", "block_id"], "left_anti")).checkpoint(eager=True)
+    new = rivals  # replacements can name blocks exported under other heights in their turn
+    while not new.isEmpty():
+        named = new.select(_down(), F.col("prev_hash").alias("block_id")).join(heads.drop("height").distinct(), "block_id")
+        new = (named.distinct().join(stored, ["height", "block_id"], "left_anti")
+               .join(rivals, ["height", "block_id"], "left_anti")).checkpoint(eager=True)
+        rivals = rivals.unionByName(new).checkpoint(eager=True)
     found = rivals.select((F.col("height") + 1).alias("height"), F.col("block_id").alias("prev_hash"),
                           F.lit(True).alias("found"))
     links = (stored.unionByName(rivals).join(_successors(stored), "height").join(found, ["height", "prev_hash"], "left")

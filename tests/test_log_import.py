@@ -43,13 +43,19 @@ def test_forest_depths(spark):
     assert found == {str(i): ("1", i - 1) for i in range(1, 70)} | {"a": ("1", 5), "self": ("self", 0), "lone": ("lone", 0)}
 
 
+def test_rings_have_no_root(spark):
+    links = [("a", "b"), ("b", "a"), ("c", "a"), ("x", None), ("y", "x")] + [(f"r{i}", f"r{(i + 1) % 5}") for i in range(5)]
+    found = {r.node: (r.root, r.depth) for r in rooted(spark.createDataFrame(links, "node string, parent string")).collect()}
+    assert found == {n: (None, None) for n, _ in links} | {"x": ("x", 0), "y": ("x", 1)}
+
+
 def test_complete_missing_blocks_are_stored_once(spark):
     sent = [
         block("a", "z", 1), tx("ta", "a", 10, old=True),  # height 4 through b and c
         block("b", "a", 2), tx("tb1", "b", 1), tx("tb2", "b", 2), tx("tb2", "b", 20),  # the later message counts
         block("c", "b", 0, height=6), block("c2", "b", 0), block("c3", "b", 1),  # c and c2 compete, c3 lacks a transaction
         block("d", "c", 1, height=7), tx("td", "d", 5),  # stored already
-        block("lost", "nowhere", 0), ("block", {"tx_number": 1}), tx(None, "a", 1), tx("tx", None, 1)]
+        block("ring1", "ring2", 0), block("ring2", "ring1", 0), block("lost", "nowhere", 0), ("block", {"tx_number": 1}), tx(None, "a", 1), tx("tx", None, 1)]
     rows = [(topic, 0, i, None, bytearray(json.dumps(m).encode()), START + datetime.timedelta(seconds=i))
             for i, (topic, m) in enumerate(sent)] + [("tx", 0, 99, None, bytearray(b"\xff"), START)]
     log = spark.createDataFrame(rows + rows[:5], MESSAGE_LOG)
@@ -61,6 +67,7 @@ def test_complete_missing_blocks_are_stored_once(spark):
     assert {(r.id, r.block_height, r.tx_id) for r in transactions(stored).collect()} == {
         (4, 4, "ta"), (5, 5, "tb1"), (5, 5, "tb2")}
     problems = spark.read.parquet(root + "/p/blocks").collect()
-    assert {(r.block_id, r.reason) for r in problems} == {("c3", "incomplete"), ("lost", "no_height")}
+    assert {(r.block_id, r.reason) for r in problems} == {
+        ("c3", "incomplete"), ("lost", "no_height"), ("ring1", "no_height"), ("ring2", "no_height")}
     assert spark.read.parquet(root + "/p/messages").count() == 3
     assert run(ids.union(stored.select("id"))) == []

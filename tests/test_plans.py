@@ -46,6 +46,20 @@ def test_decoded_headers_and_audits_stay_narrow(spark, sf001):
     assert "ReadSchema: struct<id:bigint>" in _plan(jobs.archive_audit(spark, sf001))
 
 
+def test_joins_on_stored_ledgers_shuffle_nothing(spark, sf001):
+    from blockframe.operators import ledger
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        stored = jobs._ledger(spark, sf001)
+        for job in (ledger.resolve_inputs, ledger.unspent_outputs):
+            plan = _plan(job(stored))
+            assert "SortMergeJoin" in plan and "Exchange" not in plan, job.__name__
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_archive_range_prunes_buckets(spark):
     from pyspark.sql import functions as F
 

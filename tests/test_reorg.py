@@ -38,7 +38,7 @@ def walk(archive, raw):
     return sorted(found)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [1, 2, 3])
 def test_repair_equals_a_walk_down(spark, seed):
     rng = random.Random(seed)
     chains, nonce = [[("00" * 32, None)] for _ in range(3)], 0
@@ -52,7 +52,9 @@ def test_repair_equals_a_walk_down(spark, seed):
             c.append((name, prev))
             if rng.random() < 0.9:
                 exported[name] = prev
-                raw += [(h, data)] * rng.choice([1, 1, 2])
+                # with the last seed, many blocks are exported under a wrong height
+                at = rng.randrange(40) if seed == 3 and rng.random() < 0.5 else h
+                raw += [(at, data)] * rng.choice([1, 1, 2])
             else:
                 raw.append((h, data[:100]))  # cut off: its header can be read, the block can't
     archive = {h: rng.choice(chains[:2] if h % 9 else chains)[h + 1] for h in range(40) if h not in (11, 25)}

@@ -11,14 +11,19 @@ stored height gets a line in the writer's log.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blockframe.functions.wire import strict_json
 from blockframe.operators.decode import decode_blocks, distinct_raw_rows
 from blockframe.operators.fullblock import blocks_to_json, full_blocks, import_summary, one_block_per_height
 from blockframe.sinks.storage import archive_append, archive_read, with_bucket
 
+StepHook = Callable[[str, DataFrame], None]
+
 
 def candidate_raw(raw: DataFrame, stored_ids: DataFrame, stop: int | None = None) -> DataFrame:
     """Distinct raw rows at heights up to ``stop`` (inclusive) that are not stored yet.
@@ -46,28 +51,61 @@ def smallest_blocks(candidates: DataFrame, rejects_path: str | None = None) -> D
     return full_blocks(one_block_per_height(decoded.where(F.col("error").isNull()))).checkpoint(eager=True)
 
 
-def sync_archive(spark: SparkSession, raw: DataFrame, table: str, run: int, stop: int | None = None,
-                 rejects_path: str | None = None) -> DataFrame:
-    """Bring a lasting archive table up to date with an export; returns its write log.
+def resume_log(spark: SparkSession, table: str, run: int) -> None:
+    """Give each height that a stopped run stored, but had not logged yet, its line in ``<table>_log``.
 
-    ``table`` names a table made by ``catalog.create_archive``. Only heights it
-    lacks are decoded and added, so each run resumes from what is stored.
-    ``<table>_log`` gets a row per height: ``run, height, block_id, tx_number,
-    ts`` (end of the write) and ``write_ms`` (how long that write took). If a
-    run stops after its write but before the log, the heights stay stored.
+    Runs note what they are about to store in ``<table>_plan`` first. A planned
+    height without a line is looked up in the archive: if it is there, the line
+    is made from the stored document, with ``write_ms`` NULL, since nobody saw
+    how long its write took; if not, the next import stores it.
+    """
+    logged = spark.table(f"{table}_log").select("height")
+    open_ = spark.table(f"{table}_plan").select("height").distinct().join(logged, "height", "left_anti")
+    block = strict_json(F.col("block_json"), StructType.fromDDL("block struct<block_id:string, tx_number:int>"))
+    stored = spark.table(table).join(open_, F.col("id") == F.col("height")).select("height", block.alias("d"))
+    lines = stored.select(F.lit(run).alias("run"), "height", "d.block.block_id", "d.block.tx_number",
+                          F.current_timestamp().alias("ts"), F.lit(None).cast("bigint").alias("write_ms")).checkpoint(eager=True)
+    if not lines.isEmpty():
+        lines.write.insertInto(f"{table}_log")
+
+
+def store_and_log(spark: SparkSession, full: DataFrame, table: str, run: int, at_step: StepHook | None = None) -> DataFrame:
+    """Add typed blocks ``(height, block, tx)`` to an archive table: plan, documents, log lines; returns the write log.
+
+    ``at_step`` is called with ``"planned"`` before the documents are written
+    and with ``"stored"`` before their lines are, together with the rows.
     """
-    full = missing_blocks(raw, spark.table(table).select("id"), stop, rejects_path)
     if not full.isEmpty():
         rows = with_bucket(blocks_to_json(full)).repartition("height_bucket").sortWithinPartitions("id")
+        full.select(F.lit(run).alias("run"), "height").write.insertInto(f"{table}_plan")
+        if at_step:
+            at_step("planned", rows)
         started = time.monotonic()
         rows.write.insertInto(table)
         write_ms = int((time.monotonic() - started) * 1000)
+        if at_step:
+            at_step("stored", rows)
         full.select(F.lit(run).alias("run"), "height", "block.block_id", "block.tx_number",
                     F.current_timestamp().alias("ts"), F.lit(write_ms).cast("bigint").alias("write_ms")
                     ).write.insertInto(f"{table}_log")
     return spark.table(f"{table}_log")
 
 
+def sync_archive(spark: SparkSession, raw: DataFrame, table: str, run: int, stop: int | None = None,
+                 rejects_path: str | None = None, at_step: StepHook | None = None) -> DataFrame:
+    """Bring a lasting archive table up to date with an export; returns its write log.
+
+    ``table`` names a table made by ``catalog.create_archive``. Only heights it
+    lacks are decoded and added, so each run resumes from what is stored.
+    ``<table>_log`` gets exactly one row per height stored: ``run, height,
+    block_id, tx_number, ts`` (end of the write) and ``write_ms`` (how long that
+    write took). A run may stop anywhere: the next one first completes the log.
+    """
+    resume_log(spark, table, run)
+    full = missing_blocks(raw, spark.table(table).select("id"), stop, rejects_path)
+    return store_and_log(spark, full, table, run, at_step)
+
+
 def import_blocks(spark: SparkSession, raw: DataFrame, stored_ids: DataFrame, archive_path: str,
                   stop: int | None = None, rejects_path: str | None = None,
                   log_path: str | None = None) -> DataFrame:

@@ -316,9 +316,12 @@ def chain_import(spark: SparkSession, folder: str, stop: int | None = None, root
     return out
 
 
-def archive_from_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the blocks the archive lacks from topic messages, into a new archive folder."""
-    root = storage.run_folder(spark, "archive-from-log")
+def archive_from_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild the blocks the archive lacks from topic messages, into an archive folder below ``root``.
+
+    ``root`` is a new folder by default. Given the same one again, the job resumes from what it holds.
+    """
+    root = root or storage.run_folder(spark, "archive-from-log")
     ids = importer.stored_ids(spark, _archive(spark, folder), f"{root}/archive")
     return log_import.archive_from_log(spark, _log(spark, folder), ids, f"{root}/archive", f"{root}/problems")
 

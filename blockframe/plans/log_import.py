@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blockframe.operators import messages
 from blockframe.operators.fullblock import blocks_to_json, import_summary
 from blockframe.operators.graph import rooted
+from blockframe.plans.importer import resume_log, store_and_log
 from blockframe.sinks.storage import archive_append
 
 LATEST = ("timestamp", "partition", "offset")
@@ -27,16 +28,14 @@ def with_heights(blocks: DataFrame) -> DataFrame:
                                                 ).drop("root", "depth", "base")
 
 
-def archive_from_log(spark: SparkSession, log: DataFrame, stored_ids: DataFrame, archive_path: str,
-                     problems_path: str) -> DataFrame:
-    """Append each complete block of ``log`` at a height that ``stored_ids(id)`` lacks.
+def complete_blocks(log: DataFrame, stored_ids: DataFrame, problems_path: str) -> DataFrame:
+    """Typed blocks ``(height, block, tx)`` that ``log`` holds whole, at heights that ``stored_ids(id)`` lacks.
 
     Of repeated messages the latest counts. A block is complete if the log has
     exactly as many different transactions as it states; of several at one
-    height the smallest hash is stored. Bad messages go to
+    height the one with the smallest hash is returned. Bad messages go to
     ``<problems_path>/messages`` and blocks that are incomplete or have no
-    height to ``<problems_path>/blocks``, both with a reason. Returns
-    ``height, block_id, tx_number, n_outputs, total_value`` of what was stored.
+    height to ``<problems_path>/blocks``, both with a reason.
     """
     messages.quarantine(log).write.mode("append").parquet(f"{problems_path}/messages")
     latest = F.struct(*LATEST)
@@ -59,8 +58,31 @@ def archive_from_log(spark: SparkSession, log: DataFrame, stored_ids: DataFrame,
     lists = (txs.join(chosen.select("block_id"), "block_id", "left_semi")
              .groupBy("block_id", "tx_id").agg(F.max_by(record, latest).alias("t"))
              .groupBy("block_id").agg(F.collect_list("t").alias("tx")))
-    full = chosen.join(lists, "block_id", "left").select(
+    return chosen.join(lists, "block_id", "left").select(
         "height", "block", F.coalesce("tx", F.array()).alias("tx")).checkpoint(eager=True)
+
+
+def archive_from_log(spark: SparkSession, log: DataFrame, stored_ids: DataFrame, archive_path: str,
+                     problems_path: str) -> DataFrame:
+    """Append the ``complete_blocks`` of ``log`` to the archive folder ``archive_path``.
+
+    Returns ``height, block_id, tx_number, n_outputs, total_value`` of what was stored.
+    """
+    full = complete_blocks(log, stored_ids, problems_path)
     if not full.isEmpty():
         archive_append(blocks_to_json(full), archive_path)
     return import_summary(full)
+
+
+def sync_from_log(spark: SparkSession, log: DataFrame, table: str, run: int, problems_path: str) -> DataFrame:
+    """Bring a lasting archive table up to date with a growing message log; returns its write log.
+
+    ``table`` names a table made by ``catalog.create_archive``. Each run stores
+    the blocks that have become complete at heights the table still lacks, so
+    late messages complete blocks that earlier runs had to leave waiting; those
+    still waiting are listed in ``problems_path``. Stored heights stay as they
+    are.
+    """
+    resume_log(spark, table, run)
+    full = complete_blocks(log, spark.table(table).select("id"), f"{problems_path}/run={run}")
+    return store_and_log(spark, full, table, run)

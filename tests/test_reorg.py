@@ -72,6 +72,34 @@ def test_repair_equals_a_walk_down(spark, seed):
     assert again == [r for r in expected if not r[3]]
 
 
+def test_each_stored_height_has_one_line_wherever_a_run_stops(spark):
+    blocks = [made_up_block("00" * 32, n) for n in range(6)]
+    raw = spark.createDataFrame([(n, b[1]) for n, b in enumerate(blocks)], "height long, raw binary")
+    table = f"archive_{uuid.uuid4().hex[:12]}"
+    catalog.create_archive(spark, table, storage.run_folder(spark, "stop-test"))
+
+    class Stop(Exception):
+        pass
+
+    def half_written(step, rows):
+        rows.where("id % 2 = 0").write.insertInto(table)
+        raise Stop
+
+    def not_logged(step, rows):
+        if step == "stored":
+            raise Stop
+
+    for run, (top, hook) in enumerate([(4, half_written), (5, not_logged)], 1):
+        with pytest.raises(Stop):
+            importer.sync_archive(spark, raw.where(f"height < {top}"), table, run, at_step=hook)
+    for run in (3, 4):
+        log = importer.sync_archive(spark, raw, table, run).collect()
+        assert sorted((r.height, r.block_id, r.tx_number) for r in log) == [(n, b[0], 1) for n, b in enumerate(blocks)]
+        # only the last block's write was seen to its end
+        assert {r.height: r.write_ms is None for r in log} == {n: n < 5 for n in range(6)}
+    assert sorted(r.id for r in spark.table(table).collect()) == list(range(6))
+
+
 def test_archive_table_resumes_and_logs_each_write(spark):
     blocks = [made_up_block("00" * 32, n) for n in range(8)]
     raw = spark.createDataFrame([(n // 2, b[1]) for n, b in enumerate(blocks)] + [(9, b"cut")], "height long, raw binary")

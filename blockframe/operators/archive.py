@@ -99,6 +99,22 @@ def tx_out_detail(txs: DataFrame) -> DataFrame:
         F.col("block_time").alias("when"))
 
 
+def embedded_data(distinct_txs: DataFrame) -> DataFrame:
+    """What people wrote into the chain: the data of every ``OP_RETURN`` output, as bytes and, where it is text, as text.
+
+    ``distinct_txs`` needs script text. ``data`` joins all pushes of a script;
+    ``text`` is NULL if that is empty, not UTF-8, or holds control characters
+    other than tabs and line ends.
+    """
+    outs = distinct_txs.select("tx_id", "block_time", F.explode("tx_out_list").alias("o")).where(
+        F.col("o.script_pub_key").rlike(r"^\s*OP_RETURN(\s|$)"))
+    pushed = F.regexp_extract_all(F.col("o.script_pub_key"), F.lit(r"\s0[xX]([0-9a-fA-F]*)"), 1)
+    rows = outs.select("tx_id", F.col("o.vout").alias("vout"), "block_time", F.unhex(F.array_join(pushed, "")).alias("data"))
+    text = F.try_validate_utf8(F.col("data").cast("string"))
+    control = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F]"
+    return rows.withColumn("text", F.when((F.length("data") > 0) & ~text.rlike(control), text))
+
+
 def output_ids(distinct_txs: DataFrame) -> DataFrame:
     """``(id, tx_id, vout)`` with ``id = tx_id:vout`` for every distinct output."""
     flat = distinct_txs.select("tx_id", F.explode("tx_out_list.vout").alias("vout"))

@@ -38,6 +38,26 @@ def first_spends(distinct_txs: DataFrame | Ledger) -> DataFrame:
         F.min("block_time").alias("spent_time"))
 
 
+def address_retention(distinct_txs: DataFrame | Ledger) -> DataFrame:
+    """Do users come back? Addresses by the week they first appear in, and how many are active in each later week.
+
+    An address is active in a week if one of its transactions spends from it or
+    pays to it. Weeks begin on Monday, 00:00 UTC. An address is shuffled once,
+    with at most one entry per week it was active in.
+    """
+    seen = inputs(distinct_txs).select("address", "block_time").unionByName(outputs(distinct_txs).select("address", "block_time"))
+    day = F.floor(F.col("block_time") / 86400)
+    monday = (day - F.pmod(day + 3, F.lit(7))).cast("int")
+    weeks = seen.where(F.col("address").isNotNull() & F.col("block_time").isNotNull()).groupBy("address").agg(
+        F.collect_set(monday).alias("weeks"))
+    first = F.array_min("weeks")
+    active = weeks.select(first.alias("first"), F.explode("weeks").alias("week")).groupBy(
+        "first", ((F.col("week") - F.col("first")) / 7).cast("int").alias("weeks_later")).agg(F.count("*").alias("active"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return active.select(F.date_from_unix_date("first").alias("cohort"), "weeks_later", "active",
+                         (F.col("active") / size).alias("share"))
+
+
 def coin_days_destroyed(distinct_txs: DataFrame | Ledger) -> DataFrame:
     """Per UTC day: outputs spent, their value, and how long that value had lain idle.
 
@@ -152,6 +172,20 @@ SELECT day, count(*) AS outputs, CAST(sum(value) AS BIGINT) AS value,
        CASE WHEN sum(value) <> 0 THEN CAST(sum(value * age) / sum(value) AS DOUBLE) END AS mean_age
 FROM idle GROUP BY day"""
 
+ADDRESS_RETENTION_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + """
+, times AS (SELECT json_extract_string(t, '$.hash') AS tx_id,
+                   CAST(json_extract(t, '$.block_time') AS BIGINT) AS block_time FROM dtx)
+, named AS (
+  SELECT json_extract_string(o, '$.address') AS address, block_time FROM outs
+  UNION ALL SELECT json_extract_string(i.i, '$.address'), t.block_time FROM ins i JOIN times t ON t.tx_id = i.tx_id)
+, active AS (
+  SELECT DISTINCT address, CAST(date_trunc('week', to_timestamp(block_time) AT TIME ZONE 'UTC') AS DATE) AS week
+  FROM named WHERE address NOT IN ('false', '') AND block_time IS NOT NULL)
+, cohorts AS (SELECT address, min(week) AS cohort FROM active GROUP BY address)
+, sizes AS (SELECT cohort, count(*) AS n FROM cohorts GROUP BY cohort)
+SELECT c.cohort, CAST((a.week - c.cohort) // 7 AS INT) AS weeks_later, count(*) AS active, count(*) / any_value(s.n) AS share
+FROM active a JOIN cohorts c ON c.address = a.address JOIN sizes s ON s.cohort = c.cohort GROUP BY 1, 2"""
+
 FEE_RATE_BY_DAY_SQL = "WITH " + ARCHIVE_OUTPUTS_CTE + RESOLVED_CTE + """
 , paid AS (SELECT tx_id, sum(spent_amount) AS in_value FROM resolved GROUP BY tx_id HAVING bool_and(found))
 , made AS (SELECT tx_id, sum(CAST(json_extract(o, '$.value') AS BIGINT)) AS out_value FROM outs GROUP BY tx_id)

@@ -233,6 +233,14 @@ def fee_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return flows.fee_rate_by_day(_ledger(spark, folder))
 
 
+def address_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.address_retention(_distinct_txs(spark, folder))
+
+
+def embedded_data(spark: SparkSession, folder: str) -> DataFrame:
+    return A.embedded_data(A.distinct_transactions(A.transactions(_archive(spark, folder), scripts=True)))
+
+
 def coin_days_destroyed(spark: SparkSession, folder: str) -> DataFrame:
     return flows.coin_days_destroyed(_ledger(spark, folder))
 

@@ -79,22 +79,15 @@ def archive_read(spark: SparkSession, path: str, lo: int | None = None, hi: int
     return existing.select("id", "block_json")
 
 
-PRUNE_LIST_LIMIT = 10_000
-
-
 def _touched_buckets(new: DataFrame, old: DataFrame) -> DataFrame:
     """The stored rows in buckets that new documents fall in.
 
-    There is one bucket per ``width`` heights, so the distinct buckets of a
-    batch are few; when their count is within ``PRUNE_LIST_LIMIT`` they
-    become a partition filter and untouched buckets are never read.
-    Otherwise a semi-join on the bucket keeps the matching rows.
+    Only folders between the lowest and the highest such bucket are read; a
+    semi-join leaves out those in between that no new document touches.
     """
-    buckets = new.select("height_bucket").distinct()
-    if buckets.count() <= PRUNE_LIST_LIMIT:
-        values = [r[0] for r in buckets.collect()]
-        return old.where(F.col("height_bucket").isin(values))
-    return old.join(buckets, "height_bucket", "left_semi")
+    lo, hi = new.agg(F.min("height_bucket"), F.max("height_bucket")).first()
+    return old.where(F.col("height_bucket").between(lo, hi)).join(
+        new.select("height_bucket").distinct(), "height_bucket", "left_semi")
 
 
 def archive_upsert(spark: SparkSession, docs: DataFrame, path: str,

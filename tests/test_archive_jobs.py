@@ -196,3 +196,17 @@ def test_height_falls_back_to_id_and_unsigned_values_survive(spark):
     assert rows[1].header.nonce == 4294967295 and rows[1].header.bits == 486604799
     seqs = [r.sequence_no for r in A.inputs(A.transactions(archive(spark))).collect()]
     assert seqs and set(seqs) == {4294967295}
+
+
+def test_embedded_data_is_text_only_where_it_reads_as_text(spark):
+    from blockframe.operators import archive as A
+    # made-up scripts: opcode text as the archive holds it
+    scripts = ["OP_RETURN 5 0x68656c6c6f", "OP_RETURN OP_PUSHDATA1 2 0xC3A9 1 0x21", "OP_RETURN 2 0xff00", "OP_RETURN",
+               "OP_RETURN 2 0x6100", "OP_RETURN 2 0x0a09", "OP_DUP OP_HASH160 2 0x6869", "OP_RETURNED 2 0x6869", None]
+    outs = [{"script_pub_key": x, "value": 0} for x in scripts]
+    doc = json.dumps({"block": {"block_id": "b"}, "tx": [{"hash": "t", "tx_out_list": outs}]})
+    docs = spark.createDataFrame([(1, doc), (2, doc)], "id long, block_json string")
+    got = sorted((r.vout, bytes(r.data), r.text)
+                 for r in A.embedded_data(A.distinct_transactions(A.transactions(docs, scripts=True))).collect())
+    assert got == [(0, b"hello", "hello"), (1, "é!".encode(), "é!"), (2, b"\xff\0", None), (3, b"", None),
+                   (4, b"a\0", None), (5, b"\n\t", "\n\t")]

@@ -34,6 +34,7 @@ CASES = {
     "tx_fees": (jobs.tx_fees, ledger.TX_FEES_SQL),
     "address_balances": (jobs.address_balances, ledger.ADDRESS_BALANCES_SQL),
     "fee_rate_by_day": (jobs.fee_rate_by_day, flows.FEE_RATE_BY_DAY_SQL),
+    "address_retention": (jobs.address_retention, flows.ADDRESS_RETENTION_SQL),
     "coin_days_destroyed": (jobs.coin_days_destroyed, flows.COIN_DAYS_DESTROYED_SQL),
     "chain_balance_history": (jobs.chain_balance_history, flows.BALANCE_HISTORY_SQL),
     "transfers": (jobs.transfers, ledger.TRANSFERS_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockframe.operators import archive as A
-from blockframe.operators import audit, blocks, decode, flows, fullblock, graph, integrity, ledger, messages
+from blockframe.operators import audit, blocks, decode, flows, fullblock, graph, integrity, ledger, messages, rank
 from blockframe.plans import analysis, importer, log_import
 from blockframe.sinks import storage
 from blockframe.sources import archive as archive_src
@@ -253,6 +253,10 @@ def entity_payments(spark: SparkSession, folder: str) -> DataFrame:
     return flows.entity_payments(_ledger(spark, folder))
 
 
+def address_rank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    return rank.address_rank(_distinct_txs(spark, folder), damping)
+
+
 def trace_coins(spark: SparkSession, folder: str, address: str | None = None) -> DataFrame:
     return flows.trace_coins(_ledger(spark, folder), address)
 

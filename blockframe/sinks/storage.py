@@ -156,6 +156,13 @@ def write_batch(rows: DataFrame, path: str, label: str, order: Column,
      .partitionBy("_batch").parquet(path))
 
 
+def replace_batch(rows: DataFrame, path: str, label: str, slots: int = SLOTS) -> None:
+    """As ``write_batch``, for batches that can differ when written again, or hold no rows; later labels win."""
+    slot = f"slot-{_batch_number(label) % slots:04d}"
+    (rows.withColumn("_order", F.lit(0)).withColumn("_label", F.lit(label))
+     .write.mode("overwrite").parquet(f"{path}/_batch={slot}"))
+
+
 def _last_fold(spark: SparkSession, path: str) -> tuple[int, str]:
     """Number of the table's last complete fold and the label up to which it holds everything."""
     folds = try_read(spark, f"{path}-folds", "n int, until string, copy int")
@@ -222,8 +229,8 @@ def make_room(spark: SparkSession, path: str, key: list[str], label: str, slots:
 
 
 def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
-                schema=None, empty: StructType | None = None) -> DataFrame:
-    """Latest row per key across all batches.
+                schema=None, empty: StructType | None = None, before: str | None = None) -> DataFrame:
+    """Latest row per key across all batches, or those with a label below ``before``.
 
     ``empty`` names the columns of a table to which no row has been written yet.
     """
@@ -232,6 +239,8 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
         if empty is not None:
             return spark.createDataFrame([], empty).select(*key, *[c for c in columns if c not in key])
         raise FileNotFoundError(path)
+    if before is not None:
+        parts = parts[0].where(F.col("_label") < before), parts[1]
     return _current(parts, key, columns).drop("_order", "_label")
 
 

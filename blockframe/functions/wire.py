@@ -104,10 +104,20 @@ def is_json(text: Column) -> Column:
 def parse_document(block_json: Column, scripts: bool = False) -> Column:
     """Parse an archive document into a model-named ``FullBlock`` struct.
 
-    Non-JSON text yields NULL; use ``document_valid`` to tell.
+    Non-JSON text yields NULL; use ``document_valid`` to tell. An element of
+    ``tx`` that is no object spoils the typed list as a whole. The elements are
+    then parsed one by one, so that it becomes a transaction without any field.
     """
     wire, model = document_schemas(scripts)
-    return wire_to_model(strict_json(block_json, wire), model)
+
+    def with_list(doc: Column) -> Column:
+        texts = strict_json(block_json, T.StructType.fromDDL("tx array<string>"))["tx"]
+        parsed = F.transform(texts, lambda t: strict_json(F.coalesce(t, F.lit("{}")), wire["tx"].dataType.elementType))
+        fields = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in wire["tx"].dataType.elementType.fields])
+        unread = doc["tx"].isNull() & doc["block"]["block_id"].isNotNull()
+        return F.when(unread, doc.withField("tx", F.transform(parsed, lambda t: F.coalesce(t, fields)))).otherwise(doc)
+
+    return wire_to_model(F.transform(F.array(strict_json(block_json, wire)), with_list)[0], model)
 
 
 def document_valid(doc: Column) -> Column:

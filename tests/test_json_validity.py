@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockframe.functions import wire
-from blockframe.operators import ledger, messages
+from blockframe.operators import archive, ledger, messages
 from blockframe.sinks import files, storage
-from blockframe.sources.archive import json_file_scan
+from blockframe.sources.archive import archive_scan, json_file_scan
 from blockframe.streaming import ingest
 
 VALID = ['{"a":1}', '\n\t {"a":1} ', '{"b":[]}']
@@ -52,3 +52,27 @@ def test_tables_without_any_batch_are_empty(spark):
     root = storage.run_folder(spark, "test-empty")
     assert all(ingest.read_table(spark, root, n).count() == 0 for n in ("tx", "block", "tx_out_detail"))
     assert ingest.read_positions(spark, root).count() == 0 and ingest.read_ingest_rate(spark, root).count() == 0
+
+
+def test_lists_with_elements_that_are_no_objects_are_valid(spark):
+    texts = ['{"block":{"block_id":"b","header":{"hash":"b"}},"tx":[1,null,"x",{"hash":"t","tx_out_list":[{"value":7,"address":"a"}]}]}',
+             '{"block":{"block_id":"b"},"tx":{"hash":"t"}}', '{"block":{"block_id":"b"},"tx":null}', '{"block":{"block_id":"b"}}',
+             '{"block":{"block_id":"b"},"tx":[]}']
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, block_json string")
+    assert [r.valid for r in archive_scan(docs).orderBy("id").collect()] == [True, False, False, False, True]
+    assert [(r.tx_count, r.n_out) for r in archive.full_block_rows(docs).orderBy("id").collect()] == [(4, 1), (0, 0)]
+    assert [(r.tx_pos, r.vout, r.value) for r in archive.outputs(archive.transactions(docs)).collect()] == [(3, 0, 7)]
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark):
+    path = storage.run_folder(spark, "test-blocks")
+    docs = spark.range(100, 160).selectExpr("id", "if(id % 7 = 0, 'test', concat('{\"block\":{\"block_id\":\"b', id, '\"}}')) AS block_json")
+    files.json_file_export(docs, path, run_length=1000, valid_only=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        assert spark.read.text(path).select("_metadata.file_block_start").distinct().count() > 1
+        rows = json_file_scan(spark, path)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.height, r.line) for r in rows.collect()) == sorted((r.id, r.block_json) for r in docs.collect())

@@ -102,7 +102,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, tables: int
     precision; ties go to the smaller vec_id, and a query never finds its own
     id. Null or zero vectors, those with null or non-finite components, and
     null ids take no part; vectors of different lengths are not compared.
-    Repeated rows count once. Fewer, wider cells or more ``probes`` raise
+    Repeated rows count once. A query whose buckets hold fewer than ``count``
+    vectors is compared with all, so it finds fewer only if there are no more.
+    Fewer, wider cells or more ``probes`` raise
     recall and work: the defaults reach 0.9 on vectors without any clusters,
     where a query has to see most buckets, and clustered ones need far fewer.
     """
@@ -122,16 +124,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, tables: int
     first = Window.partitionBy("v").orderBy("vec_id")
     distinct = (ready(vectors).withColumn("n", F.dense_rank().over(first)).where(F.col("n") <= count + 1)
                 .groupBy("v").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
-    members = distinct.select("v", "ids", F.explode(keys(False)("v")).alias("bucket")).checkpoint()
     asked = ready(queries).dropDuplicates(["vec_id"])
-    blocks = max(1, math.ceil(asked.count() / SLICE))
-    slices = members.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices")).checkpoint()
-    spread = (members.join(slices, "bucket")
-              .withColumn("slice", F.pmod(F.xxhash64(F.col("ids")[0]), F.col("slices")))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    probing = (asked.select("vec_id", "v", F.explode(keys(True)("v")).alias("bucket")).join(slices, "bucket")
-               .withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1L)")))
-               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -149,11 +142,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, tables: int
             found.extend((query, i, -s) for s, i in heapq.nsmallest(count, near))
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    place = ["bucket", "slice", "block"]
-    pairs = (probing.select("vec_id", "v", *place).groupBy(*place)
-             .cogroup(spread.select("ids", "v", *place).groupBy(*place))
-             .applyInPandas(compare, "query_id long, vec_id long, score double"))
-    best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    def best(members: DataFrame, probing: DataFrame, n_asked: int) -> DataFrame:
+        """The nearest that queries ``(vec_id, v, bucket)`` find among the members ``(v, ids, bucket)`` of their buckets."""
+        blocks = max(1, math.ceil(n_asked / SLICE))
+        slices = members.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices")).checkpoint()
+        spread = (members.join(slices, "bucket")
+                  .withColumn("slice", F.pmod(F.xxhash64(F.col("ids")[0]), F.col("slices")))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+        probing = (probing.join(slices, "bucket")
+                   .withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1L)")))
+                   .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")))
+        place = ["bucket", "slice", "block"]
+        pairs = (probing.select("vec_id", "v", *place).groupBy(*place)
+                 .cogroup(spread.select("ids", "v", *place).groupBy(*place))
+                 .applyInPandas(compare, "query_id long, vec_id long, score double"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = best(distinct.select("v", "ids", F.explode(keys(False)("v")).alias("bucket")).checkpoint(),
+                 asked.select("vec_id", "v", F.explode(keys(True)("v")).alias("bucket")), asked.count()).checkpoint()
+    # a query whose buckets hold too few is compared with every vector of its length
+    enough = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
+    short = asked.join(enough, "vec_id", "left_anti").withColumn("bucket", F.size("v")).checkpoint()
+    if short.isEmpty():
+        return found
+    everything = distinct.select("v", "ids", F.size("v").alias("bucket")).join(short.select("bucket").distinct(), "bucket", "left_semi")
+    whole = best(everything, short, short.count())
+    return found.join(enough.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(whole)

@@ -46,7 +46,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     the corpus: of a copied text, the first copy remains whole. Every row is
     returned, with all its columns; null and empty texts stay as they are,
     empty lines stay, and null sources count as no site. Rows equal in doc_id
-    and text are treated as one document.
+    and text are treated as one document. A column ``lines_removed`` that
+    ``docs`` already has is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -69,8 +70,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     def rest(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else _drop_positions(t, c) for t, c in zip(texts, cuts)], dtype=object)
 
-    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("_d")) & (F.xxhash64(docs["text"]) == F.col("_t")), "left")
+    # the row goes along as one column, so that no name in it can clash
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    text = F.col("doc.text")
+    joined = whole.join(cuts, F.col("doc.doc_id").eqNullSafe(F.col("_d")) & (F.xxhash64(text) == F.col("_t")), "left")
     has = F.col("_cut").isNotNull()
-    new = F.when(has, rest(F.when(has, docs["text"]), F.col("_cut"))).otherwise(docs["text"])
-    return joined.select(*[(new if c == "text" else docs[c]).alias(c) for c in docs.columns],
+    new = F.when(has, rest(F.when(has, text), F.col("_cut"))).otherwise(text)
+    return joined.select(*[(new if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c.lower() != "lines_removed"],
                          F.coalesce(F.size("_cut"), F.lit(0)).cast("int").alias("lines_removed"))

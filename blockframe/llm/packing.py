@@ -38,12 +38,13 @@ def _parts(word: bytes) -> list[bytes]:
     """Runs of letters and of other characters, between which the tokenizer always cuts.
 
     Words with an apostrophe, special tokens or non-ASCII characters other than
-    letters stay whole, as the tokenizer has rules of its own for them.
+    letters stay whole, as the tokenizer has rules of its own for them. It
+    lower-cases first, which can turn a letter into a letter and a mark.
     """
     if b"'" in word or b"<|" in word:
         return [word]
     parts = PARTS.findall(word)
-    if not word.isascii() and not all(p.isascii() or p.decode("utf-8", "replace").isalpha() for p in parts):
+    if not word.isascii() and not all(p.isascii() or p.decode("utf-8", "replace").lower().isalpha() for p in parts):
         return [word]
     return parts
 

@@ -17,20 +17,29 @@ MIN_QUALITY = 0.7
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labelled ones, accepts."""
+    """Documents that the quality classifier, trained on the labelled ones, accepts.
+
+    Null and empty texts are scored like any other; repeated rows share their score.
+    """
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality.score(F.col("text"), model) >= MIN_QUALITY)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without boilerplate lines; ``n_chars`` follows the new text."""
+    """Documents without boilerplate lines; ``n_chars`` follows the new text.
+
+    Every row stays, whatever is null or repeated in it.
+    """
     clean = lines.remove_boilerplate(docs)
     changed = F.when(F.col("lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
+    """One document of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows that share a doc_id stay or go together. Rows without one always stay.
+    """
     groups = simhash.near_duplicates(docs)
     surplus = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)

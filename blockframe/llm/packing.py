@@ -12,41 +12,36 @@ once its waste shows that it can't beat the incumbent.
 from __future__ import annotations
 
 import os
-import re
-import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable
 from functools import lru_cache
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockframe.llm.batches import portions
+from blockframe.llm.vocabulary import WordIds, joined, strings
 from blockframe.session import bound_arrow_batches, ship_package
 from blockframe.sinks.storage import run_folder
 
-CACHED_WORDS = 500_000
+PORTION_BYTES = 12 << 20
+NO_LETTERS = r"([^a-zA-Z\x{80}-\x{10ffff}]+)"
 
 
-PARTS = re.compile(rb"[a-z\x80-\xff]+|[^a-z\x80-\xff]+")
-
-
-def _parts(word: bytes) -> list[bytes]:
-    """Runs of letters and of other characters, between which the tokenizer always cuts.
+@lru_cache(maxsize=1)
+def _uncut() -> str:
+    """Pattern of what words hold that can't be cut at their letters.
 
-    Words with an apostrophe, special tokens or non-ASCII characters other than
-    letters stay whole, as the tokenizer has rules of its own for them. It
-    lower-cases first, which can turn a letter into a letter and a mark.
+    The tokenizer has rules of its own for apostrophes, special tokens and
+    marks, and some letters become a letter and a mark when it normalises them.
     """
-    if b"'" in word or b"<|" in word:
-        return [word]
-    parts = PARTS.findall(word)
-    if not word.isascii() and not all(p.isascii() or p.decode("utf-8", "replace").lower().isalpha() for p in parts):
-        return [word]
-    return parts
+    split = [c for c in map(chr, range(128, 0x30000)) if c.isalpha() and not normalize("NFC", c).lower().isalpha()]
+    return rf"'|<\||[{''.join(split)}]|[^\x00-\x7f\pL]"
 
 
 class WordEncoder:
@@ -61,38 +56,35 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each UTF-8 text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the model
+        self.shown = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(shown)))}
+        self.words = WordIds(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A word of small letters needs no normalising and no cuts, so it goes straight to the model."""
+        merge, ids, others = self.tokenizer.model.tokenize, {}, []
+        for word in words:
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.shown)
+                ids[word] = [token.id for token in merge(shown)]
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids.update((word, e.ids) for word, e in zip(others, found))
+        return pa.array([ids[word] for word in words], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Unsigned 32-bit ids of each string."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary
         # the tokenizer lower-cases anyway; only its special tokens are told apart by case
-        split = [[w if b"<|" in w else w.lower() for w in x.split()] if b"<|" in x else x.lower().split() for x in texts]
-        words = set().union(*split)
-        mixed = {w: _parts(w) for w in words if not w.isalpha()}
-        new = list(words.difference(mixed, self.known).union(*mixed.values()).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(some, found))
-        known = self.known
-        ids = {w: known[w] for w in words.difference(mixed)}
-        ids.update((w, b"".join([known[x] for x in p])) for w, p in mixed.items())
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
-
-
-def portions(texts: Iterable, size: int = 8_000_000):
-    """Consecutive texts of about ``size`` characters together, to bound the memory that their words take."""
-    some, total = [], 0
-    for text in texts:
-        some.append(text)
-        total += len(text)
-        if total >= size:
-            yield some
-            some, total = [], 0
-    if some:
-        yield some
+        words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
+        cut = pc.replace_substring_regex(words, NO_LETTERS, r" \1 ")
+        parts = pc.split_pattern(pc.if_else(pc.match_substring_regex(words, _uncut()), words, cut), " ")
+        known = self.words.of(parts.values)
+        ids = pa.ListArray.from_arrays(known.offsets.take(parts.offsets), known.values)
+        return joined(ids, coded.indices, split.offsets)
 
 
 @lru_cache(maxsize=1)
@@ -115,12 +107,12 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, en
 
     def cut(batches):
         encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-        for batch in batches:
+        for batch in portions(batches, size=PORTION_BYTES):
             rows = []
-            texts = [x or b"" for x in batch.column(1).to_pylist()]
-            coded = (ids for some in portions(texts) for ids in encoder.encode(some))
-            for doc, ids in zip(batch.column(0).to_pylist(), coded):
-                ids += end
+            coded = encoder.encode(strings(batch.column("text")))
+            data, ends = coded.values.to_numpy().astype("<u4").tobytes(), (4 * coded.offsets.to_numpy()).tolist()
+            for doc, first, last in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
+                ids = data[first:last] + end
                 for i in range(0, len(ids), 4 * length):
                     part = ids[i:i + 4 * length]
                     rows.append((doc, i // (4 * length), i // 4, len(part) // 4, zlib.crc32(part)))

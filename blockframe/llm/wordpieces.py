@@ -16,20 +16,20 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from functools import lru_cache
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockframe.llm.packing import portions
+from blockframe.llm.batches import portions
+from blockframe.llm.vocabulary import WordIds, joined, strings
 
 MARK = "▁"
-SPACED = re.compile(r" *[^ \n]+| +|\n")
-CACHED_WORDS = 250_000
+SPACED = r"( *[^ \n]+| +)"
+KEPT_PAIRS = 400_000
+PORTION_BYTES = 8 << 20
 
 
 class PieceModel:
@@ -49,10 +49,12 @@ class PieceModel:
             else:
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.text.append(piece.replace(MARK, " ").encode())
+        self.text = pa.array(self.text, pa.binary())
         self.longest = max(map(len, self.ids), default=1)
         self.joined = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.parts = WordIds(self._encode_parts)
+        self.words = WordIds(self._encode_words)
 
     def merge(self, text: str) -> list[str]:
         """Pieces left after merging neighbours, the best-ranked pair first, from the left among equals."""
@@ -85,18 +87,19 @@ class PieceModel:
             self.follows[key] = self.merge(left + piece) == [x for x in key if x]
         return self.follows[key]
 
-    def _piece_ids(self, pieces: list[str]) -> bytes:
+    def _piece_ids(self, pieces: list[str]) -> list[int]:
         ids = []
         for piece in pieces:
             found = self.ids.get(piece)
             ids.extend([found] if found is not None else [self.byte[b] for b in piece.encode()])
-        return np.array(ids, dtype="<i4").tobytes()
+        return ids
 
-    def _learn(self, words: set[str]) -> None:
+    def _encode_sorted(self, words: list[str]) -> dict[str, list[int]]:
         """Encode distinct words with at most one mark, sorted, sharing the steps of common prefixes."""
+        known = {}
         last = [""]  # last[i]: final piece of the encoding of the first i characters
         previous = ""
-        for word in sorted(words):
+        for word in words:
             same = len(os.path.commonprefix([previous, word]))
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
@@ -109,8 +112,17 @@ class PieceModel:
             while at:
                 pieces.append(last[at])
                 at -= len(last[at])
-            self.known[word] = self._piece_ids(pieces[::-1])
+            known[word] = self._piece_ids(pieces[::-1])
             previous = word
+        return known
+
+    def _encode_parts(self, parts: list[str]) -> pa.ListArray:
+        if len(self.follows) > KEPT_PAIRS:
+            self.follows = {}
+        runs = [p for p in parts if p.startswith(MARK * 2)]  # their marks merge last, so prefixes say little
+        known = self._encode_sorted(sorted(set(parts).difference(runs)))
+        known.update((p, self._piece_ids(self.merge(p))) for p in runs)
+        return pa.array([known[p] for p in parts], pa.list_(pa.int32()))
 
     def _parts(self, word: str) -> list[str]:
         """Cut a word between characters that no piece holds side by side: nothing merges across."""
@@ -124,26 +136,27 @@ class PieceModel:
         parts.append(word[at:])
         return parts
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if len(self.follows) > CACHED_WORDS:
-            self.follows = {}
-        split = [SPACED.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
-        parts = {w: self._parts(w.replace(" ", MARK)) for w in set().union(*split)}
-        new = set().union(*parts.values()) - self.known.keys()
-        runs = {w for w in new if w.startswith(MARK * 2)}  # their marks merge last, so prefixes say little
-        self._learn(new - runs)
-        for word in runs:
-            self.known[word] = self._piece_ids(self.merge(word))
-        known = self.known
-        ids = {w: known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for w, p in parts.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
-
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.text.__getitem__, ids.tolist()))
-        return text.removeprefix(b" ").decode("utf-8", "replace")
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        parts = pa.array([self._parts(w.replace(" ", MARK)) for w in words], pa.list_(pa.string()))
+        known = self.parts.of(parts.values)
+        return pa.ListArray.from_arrays(known.offsets.take(parts.offsets), known.values)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """32-bit ids of each string."""
+        marked = pc.binary_join_element_wise("", pc.replace_substring(texts, MARK, " "), " ")
+        # each word now ends with a line break, so an empty word stands for a line break of the text
+        lines = pc.binary_slice(pc.replace_substring_regex(marked, SPACED, "\\1\n").cast(pa.binary()), 0, -1)
+        split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, lines.cast(pa.string())), "\n")
+        coded = split.values.dictionary_encode()
+        words = pc.if_else(pc.equal(coded.dictionary, ""), "\n", coded.dictionary)
+        return joined(self.words.of(words), coded.indices, split.offsets)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        taken = self.text.take(ids.values)
+        ends = pa.Array.from_buffers(pa.int32(), len(taken) + 1, [None, taken.buffers()[1]]).take(ids.offsets)
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, ends.buffers()[1], taken.buffers()[2]])
+        return pc.replace_substring_regex(strings(texts), r"\A ", "")
 
 
 @lru_cache(maxsize=1)
@@ -152,19 +165,16 @@ def _model(path: str | None) -> PieceModel:
     return PieceModel(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-PORTION = 1_000_000  # characters whose words are held at once
-
-
-def _coded(texts: pa.Array, model: PieceModel) -> tuple[pa.Array, pa.Array]:
+def _coded(texts: pa.Array, model: PieceModel) -> pa.Array:
     """The ids of each text, and whether they decode to it."""
-    data, sizes, same = [], [0], []
-    for some in portions((t.as_py() or "" for t in texts), PORTION):
-        for text, ids in zip(some, model.encode(some)):
-            data.append(ids)
-            sizes.append(len(ids) // 4)
-            same.append(model.decode(np.frombuffer(ids, dtype="<i4")) == text.replace(MARK, " "))
-    values = pa.array(np.frombuffer(b"".join(data), dtype="<i4"), pa.int32())
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values), pa.array(same, pa.bool_())
+    kind = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
+    found = []
+    for some in portions([pa.record_batch({"text": texts.cast(pa.binary())})], size=PORTION_BYTES):
+        text = strings(some.column("text"))
+        ids = model.encode(text)
+        same = pc.equal(model.decode(ids), pc.replace_substring(text, MARK, " "))
+        found.append(pa.StructArray.from_arrays([ids, same], fields=list(kind)))
+    return pa.concat_arrays(found) if found else pa.array([], kind)
 
 
 def encode(text: Column, model: str | None = None) -> Column:
@@ -177,15 +187,16 @@ def encode(text: Column, model: str | None = None) -> Column:
     """
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def udf(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_coded(texts, _model(model)), ["ids", "round_trip"])
+        return _coded(texts, _model(model))
 
     return udf(text)
 
 
 def decode(ids: Column, model: str | None = None) -> Column:
     """The text of piece ids; a space mark in the original comes back as a space. Null stays null."""
-    @F.pandas_udf("string")
-    def udf(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda x: None if x is None else _model(model).decode(x))
+    @F.arrow_udf("string")
+    def udf(rows: pa.Array) -> pa.Array:
+        whole = pa.array([], rows.type) if not len(rows) else pa.concat_arrays([rows.fill_null([])])
+        return pc.if_else(rows.is_valid(), _model(model).decode(whole), None)
 
     return udf(ids)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, Ledger, inputs, outputs
 from blockframe.operators.graph import address_owners
 from blockframe.operators.ledger import RESOLVED_CTE, fees, spent_flags
+from blockframe.sinks.storage import run_folder
 
 
 def utc_day(epoch_seconds):
@@ -131,23 +132,31 @@ def trace_coins(distinct_txs: DataFrame | Ledger, address: str | None = None) ->
     The default is the address that received most. Outputs to the address have
     ``hops`` 0; spending a reached output reaches all outputs of the spending
     transaction. The search goes one transaction further per round, until a
-    round finds no new one, so rounds equal the largest ``hops``.
+    round finds no new one, so rounds equal the largest ``hops``. A round
+    writes only what it newly reached, and what earlier ones reached is read
+    but neither written again nor, while a round finds little, shuffled.
     """
+    spark = inputs(distinct_txs).sparkSession
     start = address if address is not None else richest_receiver(distinct_txs)
     outs = spent_flags(distinct_txs).checkpoint()
     spends = inputs(distinct_txs).select(F.col("tx_id").alias("to_tx"), "previous_tx_hash", "output_tx_id")
     own = F.coalesce(F.col("address") == F.lit(start), F.lit(False))
     steps = outs.where("spent").join(spends, (F.col("tx_id") == F.col("previous_tx_hash"))
                                      & (F.col("vout").cast("bigint") == F.col("output_tx_id")))
-    steps = steps.groupBy("tx_id", "to_tx").agg(F.max(own).alias("own")).checkpoint()
-    hops = 1
-    found = steps.where("own").select(F.col("to_tx").alias("tx_id")).distinct().withColumn("hops", F.lit(hops)).checkpoint()
-    reached = found
-    while not found.isEmpty():
+    folder = run_folder(spark, "traced-coins")
+    steps.groupBy("tx_id", "to_tx").agg(F.max(own).alias("own")).write.parquet(f"{folder}/steps")
+    steps = spark.read.schema("tx_id string, to_tx string, own boolean").parquet(f"{folder}/steps")
+    found = steps.where("own").select(F.col("to_tx").alias("tx_id")).distinct()
+    hops = 0
+    while True:
         hops += 1
-        ahead = found.select("tx_id").join(steps, "tx_id").select(F.col("to_tx").alias("tx_id")).distinct()
-        found = ahead.join(reached, "tx_id", "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
-        reached = reached.unionByName(found).checkpoint()
+        found.write.parquet(f"{folder}/reached/hops={hops}")
+        reached = spark.read.schema("tx_id string, hops int").parquet(f"{folder}/reached")
+        newest = spark.read.schema("tx_id string").parquet(f"{folder}/reached/hops={hops}")
+        if newest.isEmpty():
+            break
+        ahead = steps.join(newest, "tx_id", "left_semi").select(F.col("to_tx").alias("tx_id")).distinct().checkpoint()
+        found = ahead.join(reached.join(ahead, "tx_id", "left_semi").select("tx_id"), "tx_id", "left_anti")
     fewest = F.when(own, F.lit(0)).otherwise(F.col("hops"))
     return outs.join(reached, "tx_id", "left").withColumn("hops", fewest).where(F.col("hops").isNotNull()).select(
         "tx_id", "vout", "address", "value", "hops", "spent")

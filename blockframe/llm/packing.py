@@ -110,7 +110,8 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, en
         for batch in portions(batches, size=PORTION_BYTES):
             rows = []
             coded = encoder.encode(strings(batch.column("text")))
-            data, ends = coded.values.to_numpy().astype("<u4").tobytes(), (4 * coded.offsets.to_numpy()).tolist()
+            data = coded.values.to_numpy().astype("<u4").tobytes()
+            ends = (4 * coded.offsets.to_numpy().astype(np.int64)).tolist()
             for doc, first, last in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
                 ids = data[first:last] + end
                 for i in range(0, len(ids), 4 * length):

@@ -40,7 +40,8 @@ class WordIds:
         places = pc.index_in(coded.dictionary, self.words)
         if places.null_count:
             new = coded.dictionary.filter(places.is_null())
-            places = pc.replace_with_mask(places, places.is_null(), pa.array(range(len(self.words), len(self.words) + len(new)), pa.int32()))
+            added = pa.array(range(len(self.words), len(self.words) + len(new)), pa.int32())
+            places = pc.replace_with_mask(places, places.is_null(), added)
             self.words = pa.concat_arrays([self.words, new])
             self.ids = pa.concat_arrays([self.ids, self.encode(new.to_pylist())])
         return self.ids.take(places.take(coded.indices))

@@ -136,6 +136,13 @@ def test_block_rewards_pay_the_coinbase(spark, sf001):
     assert rewards == {r.block_id: (r.reward, r.payee) for r in cb.collect()}
 
 
+def test_size_estimates_stay_real_over_many_rounds(spark):
+    found = graph.connected_components(spark.range(200).selectExpr("id AS a", "id + 1 AS b"))
+    # a join's estimate is the product of its sides; carried on from round to round it gets thousands of bits
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 100
+    assert found.where("component = 0").count() == 201
+
+
 def test_components_of_a_long_path_take_few_rounds(spark):
     rng = random.Random(3)
     order = list(range(4096))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blockframe.operators.archive import ARCHIVE_OUTPUTS_CTE, Ledger, inputs, outputs
 from blockframe.operators.graph import address_owners
 from blockframe.operators.ledger import RESOLVED_CTE, fees, spent_flags
-from blockframe.sinks.storage import run_folder
+from blockframe.sinks.storage import run_folder, stored
 
 
 def utc_day(epoch_seconds):
@@ -106,7 +106,7 @@ def entity_payments(distinct_txs: DataFrame | Ledger) -> DataFrame:
     change and left out, as are transactions without an input address.
     """
     spenders = inputs(distinct_txs).select("tx_id", "address").where(F.col("address").isNotNull())
-    owners = address_owners(spenders).checkpoint()
+    owners = stored(address_owners(spenders), "owners")
     first = spenders.groupBy("tx_id").agg(F.min("address").alias("node"))
     payers = first.join(owners, "node").select("tx_id", F.col("component").alias("payer"))
     paid = outputs(distinct_txs).where(F.col("address").isNotNull()).groupBy("tx_id", "address").agg(

@@ -39,6 +39,11 @@ def test_entity_payments(txs):
     assert got == {k: (len(t), v) for k, (t, v) in paid.items()}
 
 
+def test_owners_are_found_without_growing_estimates(txs):
+    found = flows.entity_payments(txs)
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 1000
+
+
 def test_trace_coins(txs):
     by_tx = _lists(txs)
     outs = {(tx, v): (address, value) for tx, (_, made) in by_tx.items() for v, value, address in made}

@@ -59,3 +59,16 @@ def test_repeated_and_null_ids(spark, documents):
         [(3, 3, True), (3, 3, True), (None, 3, False), (9, 9, True), (None, None, True)],
         "doc_id long, component_id long, kept boolean").collect()]))
     assert minhash.near_duplicates(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("limits", [{"trees": 1}, {"trees": 1, "most_rows": 4, "levels": 0}])
+def test_links_that_trees_miss_are_found(spark, documents, limits):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(150):  # pairs at the limit: 92 shingles in common of 108
+        words = [f"w{rng.randrange(10**6)}" for _ in range(102)]
+        rows += [" ".join(words), " ".join([*words[:-8], *(f"v{rng.randrange(10**6)}" for _ in range(8))])]
+    rows = list(enumerate(rows))
+    got = minhash.near_duplicates(documents([(i, t, "s") for i, t in rows]), 3, 85, **limits).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _components(rows, 3, 85)
+    assert sum(r.kept for r in got) == 150

@@ -7,7 +7,8 @@ high if the walker is often there.
 Payers and receivers of a transaction are never paired for the walk. What its
 payers hand on is added up per transaction and then given to each receiver, so
 a round costs as many rows as there are addresses in transactions, however
-many payers and receivers meet in one.
+many payers and receivers meet in one. Rounds name addresses and transactions
+by numbers, which take a fraction of the room of their texts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockframe.operators.archive import Ledger, inputs, outputs
+from blockframe.sinks.storage import stored
 
 
 def _roles(distinct_txs: DataFrame | Ledger) -> DataFrame:
@@ -61,28 +63,32 @@ def address_rank(distinct_txs: DataFrame | Ledger, damping: float = 0.85, tolera
     ``tolerance`` of itself; later rounds then add less each. Addresses that no
     chain of the current length reaches are finished and leave the rounds.
     """
-    roles = _roles(distinct_txs).checkpoint()
-    spends, receipts = roles.where("pays = 1").select("tx_id", "address"), roles.where("paid = 1").select("tx_id", "address")
+    keep = lambda df: stored(df, "rank")
+    roles = keep(_roles(distinct_txs))
     weight = F.sum(F.col("pays") * (F.col("fan") - F.col("paid")))
     nodes = roles.groupBy("address").agg(weight.alias("weight"), F.sum(F.col("pays") * F.col("paid")).alias("change"))
+    nodes = keep(nodes.join(_payers(roles), "address", "left").withColumn("node", F.monotonically_increasing_id()))
+    txs = keep(roles.select("tx_id").distinct().withColumn("tx", F.monotonically_increasing_id()))
+    numbered = keep(roles.join(txs, "tx_id").join(nodes.select("address", "node"), "address").select("tx", "node", "pays", "paid"))
+    spends, receipts = numbered.where("pays = 1").select("tx", "node"), numbered.where("paid = 1").select("tx", "node")
     one = F.lit(1.0)
-    live = nodes.join(_payers(roles), "address", "left").select(
-        "address", F.coalesce("payers", F.lit(0)).alias("payers"), "weight", "change", one.alias("total"), one.alias("added")).checkpoint()
+    live = nodes.select("node", F.coalesce("payers", F.lit(0)).alias("payers"), "weight", "change", one.alias("total"), one.alias("added"))
     finished = []
     share = F.when(F.col("weight") > 0, F.col("added") / F.col("weight")).otherwise(0.0)
     while (live.agg(F.max(F.col("added") / F.col("total"))).first()[0] or 0) > tolerance:
-        handed = spends.join(live.where("weight > 0").select("address", share.alias("share")), "address").groupBy("tx_id").agg(
+        handed = spends.join(live.where("weight > 0").select("node", share.alias("share")), "node").groupBy("tx").agg(
             F.sum("share").alias("share"))
-        arrived = receipts.join(handed, "tx_id").groupBy("address").agg(F.sum("share").alias("arrived"))
+        arrived = receipts.join(handed, "tx").groupBy("node").agg(F.sum("share").alias("arrived"))
         # what an address would hand to itself arrived as well
         others = F.greatest(F.col("arrived") - F.col("change") * share, F.lit(0.0))
         added = F.coalesce(F.when(F.col("payers") > 0, damping * others), F.lit(0.0))
-        step = live.join(arrived, "address", "left").select("address", "payers", "weight", "change", "total", added.alias("added"))
-        step = step.withColumn("total", F.col("total") + F.col("added")).checkpoint()
+        step = live.join(arrived, "node", "left").select("node", "payers", "weight", "change", "total", added.alias("added"))
+        step = keep(step.withColumn("total", F.col("total") + F.col("added")))
         finished.append(step.where("added = 0"))
         live = step.where("added > 0")
-    ranked = live.select("address", "payers", "total")
+    ranked = live.select("node", "payers", "total")
     for part in finished:
-        ranked = ranked.unionByName(part.select("address", "payers", "total"))
+        ranked = ranked.unionByName(part.select("node", "payers", "total"))
     whole = ranked.agg(F.sum("total")).first()[0]
-    return ranked.select("address", F.col("payers").cast("bigint").alias("payers"), (F.col("total") / F.lit(whole)).alias("rank"))
+    return ranked.join(nodes.select("node", "address"), "node").select(
+        "address", F.col("payers").cast("bigint").alias("payers"), (F.col("total") / F.lit(whole)).alias("rank"))

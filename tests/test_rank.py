@@ -56,3 +56,13 @@ def test_rings_change_and_repeated_addresses(spark, seed):
 
 def test_no_transactions(spark):
     assert rank.address_rank(spark.createDataFrame([], KIND)).collect() == []
+
+
+def test_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    kept = []
+    keep = rank.stored
+    monkeypatch.setattr(rank, "stored", lambda df, label: kept.append(df.schema) or keep(df, label))
+    txs = spark.createDataFrame([(1, 0, "t1", 0, [(0, 5, "b")], [("t0", 0, 0, "a")]), (2, 0, "t2", 0, [(0, 5, "c")], [("t1", 0, 0, "b")])], KIND)
+    rank.address_rank(txs)
+    rounds = [schema for schema in kept if "added" in schema.names]
+    assert rounds and all(field.dataType.typeName() != "string" for schema in rounds for field in schema)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from blockframe.llm import minhash
@@ -72,3 +73,26 @@ def test_links_that_trees_miss_are_found(spark, documents, limits):
     got = minhash.near_duplicates(documents([(i, t, "s") for i, t in rows]), 3, 85, **limits).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _components(rows, 3, 85)
     assert sum(r.kept for r in got) == 150
+
+
+def test_parity_codes_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size, more, other in [(0, 1, 0), (1, 0, 0), (300, 0, 0), (300, 40, 30), (250, 20, 3), (1000, 300, 30), (40, 4000, 1)]:
+        common, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (size, more, other))
+        found = minhash.least_difference(minhash.parity(np.append(common, a)), minhash.parity(np.append(common, b)))
+        assert found <= more + other
+        assert found >= 0.8 * (more + other) or more > size
+
+
+def test_sets_that_differ_a_little_too_much_are_not_brought_together(spark, documents):
+    rng = random.Random(6)
+    rows = []
+    for changed in [12] * 40 + [8]:  # 300 words; each change leaves out three shingles, so 36 of 298 are too many
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        other = [f"v{i}" if i % 20 == 10 and i // 20 < changed else w for i, w in enumerate(words)]
+        rows += [" ".join(words), " ".join(other)]
+    rows = minhash.described(documents([(i, t, "s") for i, t in enumerate(rows)]), 3)
+    placed = rows.selectExpr("row", "row as component")
+    none = spark.createDataFrame([], "group bigint, row bigint")
+    near = minhash.between_groups(rows, placed, none, 3, 85).join(rows, "row").select("doc_id").collect()
+    assert sorted(r.doc_id for r in near) == [80, 81]

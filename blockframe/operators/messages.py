log_archive_sync: messages are parsed in one pass, only new blocks take a second

Symptom: Each run read and parsed the whole message log up to four times: for bad messages, for blocks, for transaction counts and for transaction lists. Looking for bad messages also shuffled every message.
Evidence: For three runs over a log of 9,328 messages, 176,803 rows were read, 52 MB shuffled, and 2,169 JVM CPU seconds spent per GB of input.
Fix: One pass classifies the log and stores the records without inputs and outputs, with bad, block and transaction records in separate files. Transactions are parsed again only for blocks that are to be stored, from their first message on.
Effect: at 1 GB of input CPU 1111 -> 1040 s, shuffle 4.69 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 3.81 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 3987 -> 2953 s, shuffle 31.82 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 41.64 -> 23.36 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1067 -> 899 s, shuffle 5.06 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 3.80 GB, longest task 6 -> 17 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -36,8 +36,10 @@ def classify(log: DataFrame) -> DataFrame:
     ``reason`` is NULL for usable records, else 'null', 'not_json' or 'no_id'.
     ``dialect`` is 'current' or 'legacy' for JSON objects, usable or without
     an id ('unknown' for a block message with neither a height nor a
-    difficulty in its header).
+    difficulty in its header). Rows that have these columns are returned as they are.
     """
+    if {"tx", "block", "reason", "msg_id", "dialect"} <= set(log.columns):
+        return log
     text = F.try_validate_utf8(F.col("value").cast("string"))
     rows = log.withColumn("text", text)
     braced = F.col("text").rlike(r"^[ \t\r\n]*\{")

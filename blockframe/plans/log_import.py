@@ -9,7 +9,8 @@ from blockframe.operators import messages
 from blockframe.operators.fullblock import blocks_to_json, import_summary
 from blockframe.operators.graph import rooted
 from blockframe.plans.importer import resume_log, store_and_log
-from blockframe.sinks.storage import archive_append
+from blockframe.schemas import ANY_TX_MESSAGE
+from blockframe.sinks.storage import archive_append, run_folder
 
 LATEST = ("timestamp", "partition", "offset")
 
@@ -28,6 +29,24 @@ def with_heights(blocks: DataFrame) -> DataFrame:
                                                 ).drop("root", "depth", "base")
 
 
+def without_lists(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bad, block and tx records of ``log``, classified in one pass and stored in files of their own.
+
+    Transactions come without their inputs and outputs, which are most of a
+    log, and only bad records keep the value that they were parsed from.
+    """
+    bad = F.col("reason").isNotNull()
+    tx = F.col("tx")
+    for name in ("tx_in_list", "tx_out_list", "inputs", "outputs"):
+        tx = tx.withField(name, F.lit(None).cast(ANY_TX_MESSAGE[name].dataType))
+    rows = (messages.classify(log).drop("key", "text").withColumn("tx", tx).withColumn("value", F.when(bad, F.col("value")))
+            .withColumn("kind", F.when(bad, "bad").otherwise(F.col("topic"))))
+    path = run_folder(log.sparkSession, "messages")
+    rows.write.partitionBy("kind").parquet(path)
+    parsed = log.sparkSession.read.schema(rows.schema).parquet(path)
+    return parsed.where("kind = 'bad'"), parsed.where("kind = 'block'"), parsed.where("kind = 'tx'")
+
+
 def complete_blocks(log: DataFrame, stored_ids: DataFrame, problems_path: str) -> DataFrame:
     """Typed blocks ``(height, block, tx)`` that ``log`` holds whole, at heights that ``stored_ids(id)`` lacks.
 
@@ -37,13 +56,14 @@ def complete_blocks(log: DataFrame, stored_ids: DataFrame, problems_path: str) -
     ``<problems_path>/messages`` and blocks that are incomplete or have no
     height to ``<problems_path>/blocks``, both with a reason.
     """
-    messages.quarantine(log).write.mode("append").parquet(f"{problems_path}/messages")
+    bad, block_messages, tx_messages = without_lists(log)
+    messages.quarantine(bad).write.mode("append").parquet(f"{problems_path}/messages")
     latest = F.struct(*LATEST)
     fields = F.struct("block_height", "tx_number", "difficulty", "header")
-    blocks = (messages.block_records(log).groupBy("block_id").agg(F.max_by(fields, latest).alias("b"))
+    blocks = (messages.block_records(block_messages).groupBy("block_id").agg(F.max_by(fields, latest).alias("b"))
               .select("block_id", "b.*").checkpoint(eager=True))
-    txs = messages.tx_records(log).where(F.col("block_id").isNotNull())
-    counts = txs.groupBy("block_id").agg(F.count_distinct("tx_id").alias("found"))
+    counts = messages.tx_records(tx_messages).where(F.col("block_id").isNotNull()).groupBy("block_id").agg(
+        F.count_distinct("tx_id").alias("found"), F.min(F.unix_micros("timestamp")).alias("since"))
     judged = with_heights(blocks).join(counts, "block_id", "left").withColumn("found", F.coalesce("found", F.lit(0)))
     reason = (F.when(~F.col("found").eqNullSafe(F.col("tx_number")), "incomplete")
               .when(F.col("height").isNull(), "no_height"))
@@ -52,8 +72,11 @@ def complete_blocks(log: DataFrame, stored_ids: DataFrame, problems_path: str) -
      .write.mode("append").parquet(f"{problems_path}/blocks"))
     block = F.struct("block_id", F.col("height").alias("block_height"), "tx_number", "difficulty", "header")
     chosen = (judged.where("reason is null").join(stored_ids.select(F.col("id").alias("height")), "height", "left_anti")
-              .groupBy("height").agg(F.min_by(block, "block_id").alias("block"))
+              .groupBy("height").agg(F.min_by(block, "block_id").alias("block"), F.min("since").alias("since"))
               .withColumn("block_id", F.col("block.block_id")).checkpoint(eager=True))
+    # only messages from the first one of these blocks on are parsed again
+    since = F.timestamp_micros(F.lit(chosen.agg(F.min("since")).first()[0]).cast("bigint"))
+    txs = messages.tx_records(log.where(F.col("timestamp").isNull() | (F.col("timestamp") >= since)))
     record = F.struct(*[c for c in txs.columns if c not in messages.POSITION and c != "timestamp"])
     lists = (txs.join(chosen.select("block_id"), "block_id", "left_semi")
              .groupBy("block_id", "tx_id").agg(F.max_by(record, latest).alias("t"))

@@ -3,6 +3,8 @@
 import datetime
 import json
 
+from pyspark.sql import functions as F
+
 from blockframe.operators.archive import transactions
 from blockframe.operators.graph import rooted
 from blockframe.plans import jobs, log_import
@@ -71,3 +73,26 @@ def test_complete_missing_blocks_are_stored_once(spark):
         ("c3", "incomplete"), ("lost", "no_height"), ("ring1", "no_height"), ("ring2", "no_height")}
     assert spark.read.parquet(root + "/p/messages").count() == 3
     assert run(ids.union(stored.select("id"))) == []
+
+
+def test_only_new_blocks_take_a_second_pass_over_the_log(spark):
+    sent = [block("a", "z", 2, height=3), tx("t1", "a", 10), tx("t2", "a", 5, old=True), tx("t1", "a", 7), block("b", "a", 1), tx(None, "b", 1)]
+    rows = [(topic, 0, i, None, bytearray(json.dumps(m).encode()), START + datetime.timedelta(seconds=i)) for i, (topic, m) in enumerate(sent)]
+    rows[2] = (*rows[2][:5], None)  # a record without a time still counts
+    rows += [rows[1], ("tx", 0, 90, None, None, START), ("block", 0, 91, None, bytearray(b"["), START), ("", 0, 92, None, bytearray(b"{}"), START)]
+    rows += rows[-3:]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    log = spark.createDataFrame(rows, MESSAGE_LOG).withColumn("value", F.udf(counted, "binary").asNondeterministic()("value"))
+    path = storage.run_folder(spark, "log-passes")
+    full = log_import.complete_blocks(log, spark.createDataFrame([], "id long"), path).collect()
+    assert [(r.height, r.block.block_id, sorted((t.tx_id, t.tx_out_list[0].value) for t in r.tx)) for r in full] == [(3, "a", [("t1", 7), ("t2", 5)])]
+    assert {tuple(r) for r in spark.read.parquet(path + "/messages").collect()} == {
+        ("tx", 0, 5, "no_id", len(rows[5][4])), ("tx", 0, 90, "null", None), ("block", 0, 91, "not_json", 1), ("", 0, 92, "no_id", 2)}
+    assert read.value == 2 * len(rows)
+    assert log_import.complete_blocks(log, spark.createDataFrame([(3,)], "id long"), path).isEmpty()
+    assert read.value == 3 * len(rows)

@@ -30,13 +30,13 @@ def hex_block_scan(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select("path", F.col("content").cast("string").alias("text")))
-    body = F.regexp_replace(F.col("text"), r'^\s*"?\s*|\s*"?\s*$', "")
-    is_hex = body.rlike(r"^([0-9a-fA-F]{2})*$")
+    # one match over the whole text; what is not quoted hex stays as it is, which unhex turns into NULL
+    body = F.regexp_replace("text", r'^\s*"?\s*([0-9a-fA-F]*+)\s*"?\s*$', "$1")
     from_folder = F.regexp_extract("path", r"height=(\d+)", 1)
     from_name = F.regexp_extract(F.regexp_extract("path", r"([^/]*)$", 1), r"(\d+)\D*$", 1)
     height = F.when(from_folder != "", from_folder).when(from_name != "", from_name)
     return files.select(height.cast("bigint").alias("height"),
-                        F.when(is_hex, F.unhex(body)).alias("raw"))
+                        F.when(F.octet_length(body) % 2 == 0, F.unhex(body)).alias("raw"))
 
 
 def block_file_scan(spark: SparkSession, path: str, lo: int | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from blockframe.operators import blocks, decode, fullblock
 from blockframe.operators import archive as A
+from blockframe.sources.raw import hex_block_scan
 
 H = bytes.fromhex("62e907b15cbf27d5425399ebf6f0fb50ebb88f18")
 
@@ -95,3 +96,15 @@ def test_block_files_scan_by_height(spark):
             fh.write(body)
     got = sorted((r.height, bytes(r.raw)) for r in block_file_scan(spark, root, 8, 9).collect())
     assert got == [(8, raw), (9, raw[:50])]
+
+
+def test_hex_text_is_unquoted_in_one_match(spark, tmp_path):
+    # texts made up for the test, some of them deliberately broken
+    texts = [('"00ff"\n', b"\x00\xff"), ('00FF', b"\x00\xff"), (' \t" 0aB1 " \r\n', b"\x0a\xb1"), ('"0a', b"\x0a"), (" ", b""), ('""', b""), ('"', b""),
+             ('"0"', None), ('"0g"', None), ('"00 ff"', None), ('""00"', None), ('"00\n"\n"', None), ("00\u0085", None), ("$1", None), ("\ufffd", None)]
+    for height, (text, _) in enumerate(texts):
+        (tmp_path / f"block-{height}.txt").write_bytes(text.encode())
+    (tmp_path / "block-99.txt").write_bytes(b'"\xff"')
+    found = hex_block_scan(spark, str(tmp_path))
+    assert {r.height: r.raw for r in found.collect()} == {h: raw for h, (_, raw) in enumerate(texts)} | {99: None}
+    assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -96,3 +96,25 @@ def test_sets_that_differ_a_little_too_much_are_not_brought_together(spark, docu
     none = spark.createDataFrame([], "group bigint, row bigint")
     near = minhash.between_groups(rows, placed, none, 3, 85).join(rows, "row").select("doc_id").collect()
     assert sorted(r.doc_id for r in near) == [80, 81]
+
+
+def test_groups_are_completed_one_after_the_other():
+    """A group that is complete takes no part in later comparisons, so its links come in one run."""
+    rng = np.random.default_rng(5)
+    chains = [[np.arange(100 * c + s, 100 * c + s + 40, dtype=np.uint64) for s in range(0, 20, 2)] for c in range(4)]
+    sets = [s for chain in chains for s in chain] + [np.arange(5000, 5001, dtype=np.uint64), np.arange(40, dtype=np.uint64)]
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+
+    def merged(pairs):
+        label = list(range(len(sets)))
+        for i, j in pairs:
+            label = [label[i] if x == label[j] else x for x in label]
+        return [label.index(x) for x in label]
+
+    near = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))]
+    links = minhash.confirm(sets, 85)
+    groups = merged(near)
+    assert merged(links) == groups and len(links) == len(sets) - len(set(groups))
+    order = [groups[i] for i, _ in links]
+    assert order == sorted(order) and len(set(order)) == 4
+    assert minhash.confirm(sets[:1], 85) == []
